@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from listingkit.plans import history_jobs as HJ
 from listingkit.plans import listing_jobs as LJ
 
 JOBS = {
@@ -21,4 +22,17 @@ JOBS = {
     "report_names": LJ.report_names,
     "delivery_manifest": LJ.delivery_manifest,
     "task_link_explode": LJ.task_link_explode,
+    "client_gap_history": HJ.client_gap_history,
+    "dealer_stock_history": HJ.dealer_stock_history,
+    "new_and_gone_ads": HJ.new_and_gone_ads,
+    "ad_price_changes": HJ.ad_price_changes,
+    "dealer_market_share": HJ.dealer_market_share,
+    "market_price_quantiles": HJ.market_price_quantiles,
+    "market_distinct_ads": HJ.market_distinct_ads,
+    "listing_quality_audit": HJ.listing_quality_audit,
+    "dealer_name_variants": HJ.dealer_name_variants,
+    "latest_contact": HJ.latest_contact,
+    "listing_history_scan": HJ.listing_history_scan,
+    "pending_contact_links": HJ.pending_contact_links,
+    "contact_report": HJ.contact_report,
 }
