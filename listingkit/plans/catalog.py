@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from listingkit.plans import history_jobs as HJ
 from listingkit.plans import listing_jobs as LJ
+from listingkit.plans import page_jobs as PJ
 
 JOBS = {
     "listing_clean": LJ.listing_clean,
@@ -35,4 +36,24 @@ JOBS = {
     "listing_history_scan": HJ.listing_history_scan,
     "pending_contact_links": HJ.pending_contact_links,
     "contact_report": HJ.contact_report,
+    "page_status": PJ.page_status,
+    "page_routing": PJ.page_routing,
+    "local_page_cutoff": PJ.local_page_cutoff,
+    "page_totals_extract": PJ.page_totals_extract,
+    "mark_count_extract": PJ.mark_count_extract,
+    "category_link_extract": PJ.category_link_extract,
+    "description_extract": PJ.description_extract,
+    "sale_attribute_unpack": PJ.sale_attribute_unpack,
+    "ad_spec_columns": PJ.ad_spec_columns,
+    "card_promotions": PJ.card_promotions,
+    "contact_extract": PJ.contact_extract,
+    "goods_extract": PJ.goods_extract,
+    "ad_link_extract": PJ.ad_link_extract,
+    "capture_status_summary": PJ.capture_status_summary,
+    "snapshot_completeness": PJ.snapshot_completeness,
+    "market_size_report": PJ.market_size_report,
+    "market_mark_counts": PJ.market_mark_counts,
+    "market_size_trend": PJ.market_size_trend,
+    "goods_price_report": PJ.goods_price_report,
+    "oversized_search_split": PJ.oversized_search_split,
 }

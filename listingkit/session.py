@@ -65,3 +65,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of a named job."""
     path = os.path.join(work_dir(spark), name, uuid.uuid4().hex)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    The package is zipped once per application and added with
+    ``addPyFile``, which distributes it through Spark's own file server.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="listingkit-pkg-")
+    archive = shutil.make_archive(os.path.join(target, "listingkit"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
