@@ -141,13 +141,17 @@ SALE_SCHEMA = T.StructType([T.StructField("sale-data-attributes", T.StructType([
     T.StructField("year", I)]))])
 
 
-def unpack_sale_attributes(raw_json: Column) -> list[Column]:
-    """Fields of the sale attributes JSON; invalid JSON gives NULL in all."""
+def sale_attribute_map(raw_json: Column) -> dict[str, Column]:
+    """Fields of the sale attributes JSON by output name; invalid JSON gives
+    NULL in all, a missing or mistyped field NULL in that one."""
     attrs = F.from_json(raw_json, SALE_SCHEMA).getField("sale-data-attributes")
-    return [attrs.getField("markName").alias("mark"), attrs.getField("modelName").alias("model"),
-            attrs.getField("price").alias("price"), attrs.getField("power").alias("power"),
-            attrs.getField("transmission").alias("transmission"),
-            attrs.getField("engine-type").alias("engine_type"), attrs.getField("year").alias("year")]
+    names = {"mark": "markName", "model": "modelName", "price": "price", "power": "power",
+             "transmission": "transmission", "engine_type": "engine-type", "year": "year"}
+    return {out: attrs.getField(src) for out, src in names.items()}
+
+
+def unpack_sale_attributes(raw_json: Column) -> list[Column]:
+    return [c.alias(n) for n, c in sale_attribute_map(raw_json).items()]
 
 
 def _sale(rec: dict) -> Iterable[dict]:
@@ -171,16 +175,15 @@ def _specs(rec: dict) -> Iterable[dict]:
     yield {"page_id": rec["page_id"], **{k: strip(v) for k, v in cells.items()}}
 
 
-def spec_columns(raw: DataFrame) -> list[Column]:
-    """Typed specification columns from the raw labelled texts."""
+def spec_column_map() -> dict[str, Column]:
+    """Typed specification columns from the raw labelled texts, by name."""
     first_word = F.get(F.split(F.col("engine"), " "), 0)
-    return [
-        "body", "engine",
-        first_word.try_cast("double").alias("volume"),
-        "drive", "color", "vin", "complectation",
-        tx.all_digits_long("run_text").alias("run"),
-        *[tx.all_digits_long(f"{c}_text").alias(c) for c in DISCOUNT_FIELDS],
-    ]
+    cols = {c: F.col(c) for c in ("body", "engine")}
+    cols["volume"] = first_word.try_cast("double")
+    cols.update({c: F.col(c) for c in ("drive", "color", "vin", "complectation")})
+    cols["run"] = tx.all_digits_long("run_text")
+    cols.update({c: tx.all_digits_long(f"{c}_text") for c in DISCOUNT_FIELDS})
+    return cols
 
 
 SPEC_RAW = schema_of(("page_id", L), *[(c, S) for c in SPEC_FIELDS], ("run_text", S),
@@ -190,7 +193,7 @@ SPEC_RAW = schema_of(("page_id", L), *[(c, S) for c in SPEC_FIELDS], ("run_text"
 def ad_spec_columns(pages: DataFrame) -> DataFrame:
     chosen = PG.ok_pages(pages).where(F.col("url").contains("/sale/"))
     raw = map_pages(chosen, _specs, SPEC_RAW)
-    return raw.select("page_id", *spec_columns(raw))
+    return raw.select("page_id", *[c.alias(n) for n, c in spec_column_map().items()])
 
 
 def _contact(rec: dict) -> Iterable[dict]:

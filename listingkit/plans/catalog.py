@@ -56,4 +56,11 @@ JOBS = {
     "market_size_trend": PJ.market_size_trend,
     "goods_price_report": PJ.goods_price_report,
     "oversized_search_split": PJ.oversized_search_split,
+    "autoru_card_extract": PJ.autoru_card_extract,
+    "autoru_commercial_extract": PJ.autoru_commercial_extract,
+    "avito_card_extract": PJ.avito_card_extract,
+    "avito_car_extract": PJ.avito_car_extract,
+    "autoru_detail_extract": PJ.autoru_detail_extract,
+    "competitor_report_from_pages": PJ.competitor_report_from_pages,
+    "ad_details_report": PJ.ad_details_report,
 }

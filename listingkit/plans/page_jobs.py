@@ -141,3 +141,70 @@ def oversized_search_split(spark: SparkSession, base: str, cap: int = P.SPLIT_CA
     captures = last_ok.join(totals, "page_id", "left")
     links = E.category_link_extract(categories)
     return M.oversized_search_split(roots, captures, links, cap)
+
+
+# -- ad records from pages ------------------------------------------------------
+
+def _routed_ok(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    pages = _pages(spark, base).where(F.col("snapshot_id").isNotNull())
+    routed = pages.where(PG.extractor_expr(F.col("site"), F.col("url")) == F.lit(kind))
+    return PG.ok_pages(routed)
+
+
+def autoru_card_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Raw ad rows of auto-site car listing pages."""
+    from listingkit.operators import cards as CD
+
+    return CD.autoru_cards(_routed_ok(spark, base, "autoru_cards"), commercial=False)
+
+
+def autoru_commercial_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Raw ad rows of auto-site commercial listing pages."""
+    from listingkit.operators import cards as CD
+
+    return CD.autoru_cards(_routed_ok(spark, base, "autoru_commercial"), commercial=True)
+
+
+def avito_card_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Raw ad rows of board commercial-vehicle search pages."""
+    from listingkit.operators import cards as CD
+
+    return CD.avito_cards(_routed_ok(spark, base, "avito_cards"))
+
+
+def avito_car_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Raw ad rows of board car ad pages."""
+    from listingkit.operators import cards as CD
+
+    pages = _routed_ok(spark, base, "avito_cars").where(F.col("page_no").isNull())
+    return CD.avito_car_ads(pages)
+
+
+def autoru_detail_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Twenty-two fields per auto-site ad page, with its link."""
+    from listingkit.operators import cards as CD
+
+    return CD.autoru_details(PG.ok_pages(_pages(spark, base).where(F.col("url").contains("/sale/"))))
+
+
+def competitor_report_from_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The competitor report computed from captured search pages."""
+    from listingkit.operators import cards as CD
+    from listingkit.operators import listing as L
+    from listingkit.operators import offers as O
+    from listingkit.operators import report as R
+
+    t = Tables(spark, base)
+    raw = CD.ads_from_pages(t.page_captures)
+    listing = L.listing_clean(raw, t.search_snapshots)
+    return R.competitor_report(O.dealer_offers(listing), J.fan_out_to_clients(t.report_jobs, t.search_snapshots))
+
+
+def ad_details_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per active detail task, the details of every ad reached from its start links."""
+    from listingkit.operators import cards as CD
+
+    t = Tables(spark, base)
+    report = CD.ad_details_report(t.detail_tasks, t.page_captures)
+    w = Window.partitionBy("job_id").orderBy("_order")
+    return report.withColumn("row_no", F.row_number().over(w).cast("long")).drop("_order")
