@@ -53,7 +53,7 @@ def _slashes(*parts: Column) -> Column:
 # -- auto-site result cards --------------------------------------------------
 
 AUTO_RAW = E.schema_of(
-    ("page_id", L), ("snapshot_id", S), ("source_no", I), ("page_no", I), ("captured_at", E.T.TimestampType()),
+    ("page_id", L), ("snapshot_id", S), ("source_no", I), ("page_no", I), ("captured_at", E.T.TimestampNTZType()),
     ("card_no", I), ("link", S), ("mark_model", S), ("first_cells", ARR), ("second_cells", ARR),
     ("commercial", B), ("year", S), ("prices", ARR), ("with_nds", B), ("km_age", S), ("stock", S),
     ("dealer", S), ("place_html", S), ("tags", ARR), ("more_text", S), ("slides", I), ("error", S))
@@ -105,7 +105,7 @@ def autoru_cards(pages: DataFrame, commercial: bool = False) -> DataFrame:
 # -- board commercial cards --------------------------------------------------
 
 BOARD_CARD_RAW = E.schema_of(
-    ("page_id", L), ("snapshot_id", S), ("source_no", I), ("page_no", I), ("captured_at", E.T.TimestampType()),
+    ("page_id", L), ("snapshot_id", S), ("source_no", I), ("page_no", I), ("captured_at", E.T.TimestampNTZType()),
     ("card_no", I), ("title", S), ("params", S), ("dealer", S), ("price_text", S), ("badge", S), ("href", S),
     ("link_title", S), ("error", S))
 

@@ -26,7 +26,7 @@ S, L, I, B, D = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType(),
 ARR = T.ArrayType(T.StringType())
 
 _ARROW = {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
-          T.BooleanType: pa.bool_(), T.DoubleType: pa.float64(), T.TimestampType: pa.timestamp("us", tz="UTC")}
+          T.BooleanType: pa.bool_(), T.DoubleType: pa.float64(), T.TimestampNTZType: pa.timestamp("us")}
 
 
 def _arrow_type(dtype: T.DataType) -> pa.DataType:
@@ -199,21 +199,26 @@ def ad_spec_columns(pages: DataFrame) -> DataFrame:
 def _contact(rec: dict) -> Iterable[dict]:
     c = X.contact(parse(rec["html"])) if rec["status"] == "ok" else {"has_button": None, "phone_text": None}
     yield {"page_id": rec["page_id"], "link": rec["url"], "status_in": rec["status"], **c,
-           "phone_text": strip(c["phone_text"])}
+           "phone_text": strip(c["phone_text"]), "captured_at": rec["captured_at"]}
 
 
-def contact_extract(pages: DataFrame) -> DataFrame:
-    """Phone, sold or failed look-up from captured ad pages."""
+def contact_records(pages: DataFrame) -> DataFrame:
+    """Phone, sold or failed look-up from captured ad pages, with capture time."""
     chosen = PG.with_status(pages.where(F.col("url").contains("/sale/")))
     raw = map_pages(chosen, _contact, schema_of(("page_id", L), ("link", S), ("status_in", S),
-                                                ("has_button", B), ("phone_text", S)),
-                    columns=("page_id", "url", "html", "status"))
+                                                ("has_button", B), ("phone_text", S),
+                                                ("captured_at", T.TimestampNTZType())),
+                    columns=("page_id", "url", "html", "status", "captured_at"))
     status = (F.when(F.col("status_in") != "ok", F.lit("error"))
               .when(~F.col("has_button"), F.lit("sold"))
               .when(F.col("phone_text").isNotNull(), F.lit("ok"))
               .otherwise(F.lit("error")))
     return raw.select("page_id", "link", F.when(status == "ok", F.col("phone_text")).alias("phone"),
-                      status.alias("status"))
+                      status.alias("status"), "captured_at")
+
+
+def contact_extract(pages: DataFrame) -> DataFrame:
+    return contact_records(pages).drop("captured_at")
 
 
 # -- listing cards -----------------------------------------------------------

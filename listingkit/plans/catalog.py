@@ -5,6 +5,7 @@ from __future__ import annotations
 from listingkit.plans import history_jobs as HJ
 from listingkit.plans import listing_jobs as LJ
 from listingkit.plans import page_jobs as PJ
+from listingkit.plans import stateful_jobs as SJ
 
 JOBS = {
     "listing_clean": LJ.listing_clean,
@@ -63,4 +64,11 @@ JOBS = {
     "autoru_detail_extract": PJ.autoru_detail_extract,
     "competitor_report_from_pages": PJ.competitor_report_from_pages,
     "ad_details_report": PJ.ad_details_report,
+    "listing_stream_ingest": SJ.listing_stream_ingest,
+    "incremental_page_ingest": SJ.incremental_page_ingest,
+    "incremental_contact_capture": SJ.incremental_contact_capture,
+    "listing_history_append": SJ.listing_history_append,
+    "details_csv_export": SJ.details_csv_export,
+    "report_column_widths": SJ.report_column_widths,
+    "localized_export": SJ.localized_export,
 }
