@@ -196,34 +196,34 @@ def autoru_cards(root: Node, commercial: bool) -> list[dict]:
     if box is None:
         return []
     out = []
-    for card in box.find_all(by_class(CARD)):
-        title = card.find(lambda n: n.tag == "a" and n.has_class(CARD_TITLE))
-        columns = card.find_all(by_class(SPEC_COLUMN))
-        first = _cell_texts(columns[0] if columns else None)
-        second = _cell_texts(columns[1] if len(columns) > 1 else None)
-        price_boxes = card.find_all(by_class("ListingItem__price"))
+    for card in box.index().all(CARD):
+        ix = card.index()
+        title = ix.first(CARD_TITLE, "a")
+        columns = ix.all(SPEC_COLUMN)
+        first = [c.text() for c in columns[0].index().all(SPEC_CELL)] if columns else []
+        second = [c.text() for c in columns[1].index().all(SPEC_CELL)] if len(columns) > 1 else []
+        price_boxes = ix.all("ListingItem__price")
         prices = [p.text() for p in price_boxes]
         if len(price_boxes) == 1:
             inner = [p.text() for p in price_boxes[0].children if isinstance(p, Node)]
             prices = inner or prices
-        place = card.find(by_class(PLACE_BLOCK))
-        more = card.find(by_class("BrazzersMore__text"))
+        place = ix.first(PLACE_BLOCK)
         out.append({
             "link": title.get("href") if title is not None else None,
             "mark_model": text_of(title),
             "first_cells": first,
             "second_cells": second,
             "commercial": commercial,
-            "year": text_of(card.find(by_class("ListingItem__year"))),
+            "year": text_of(ix.first("ListingItem__year")),
             "prices": prices,
-            "with_nds": card.find(by_class("ListingItem__withNds")) is not None,
-            "km_age": text_of(card.find(by_class("ListingItem__kmAge"))),
-            "stock": text_of(card.find(by_class("ListingItem__stock"))),
-            "dealer": text_of(card.find(lambda n: n.tag == "a" and n.has_class("ListingItem__salonName"))),
+            "with_nds": ix.first("ListingItem__withNds") is not None,
+            "km_age": text_of(ix.first("ListingItem__kmAge")),
+            "stock": text_of(ix.first("ListingItem__stock")),
+            "dealer": text_of(ix.first("ListingItem__salonName", "a")),
             "place_html": place.outer_html() if place is not None else "",
-            "tags": [b.text() for b in card.find_all(by_class("Badge"))],
-            "more_text": text_of(more),
-            "slides": len(card.find_all(by_class("Brazzers__page"))),
+            "tags": [b.text() for b in ix.all("Badge")],
+            "more_text": text_of(ix.first("BrazzersMore__text")),
+            "slides": len(ix.all("Brazzers__page")),
         })
     return out
 

@@ -74,6 +74,10 @@ class Node:
                 return n
         return None
 
+    def index(self) -> "Index":
+        """Descendants grouped by class token and by tag, in document order."""
+        return Index(self)
+
     # -- content ----------------------------------------------------------
     def text(self) -> str:
         parts: list[str] = []
@@ -103,6 +107,30 @@ class Node:
             out.append(f"</{self.tag}>")
 
 
+class Index:
+    """One walk over a subtree, answering class and tag lookups afterwards."""
+
+    __slots__ = ("by_class", "by_tag")
+
+    def __init__(self, node: Node):
+        self.by_class: dict[str, list[Node]] = {}
+        self.by_tag: dict[str, list[Node]] = {}
+        for n in node.iter():
+            if n is node:
+                continue
+            self.by_tag.setdefault(n.tag, []).append(n)
+            for tok in n.cls.split():
+                self.by_class.setdefault(tok, []).append(n)
+
+    def all(self, cls: str, tag: str | None = None) -> list[Node]:
+        found = self.by_class.get(cls, [])
+        return found if tag is None else [n for n in found if n.tag == tag]
+
+    def first(self, cls: str, tag: str | None = None) -> Node | None:
+        found = self.all(cls, tag)
+        return found[0] if found else None
+
+
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)

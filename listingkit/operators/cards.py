@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingkit.functions import extractors as X
@@ -20,6 +20,7 @@ from listingkit.functions.html import parse
 from listingkit.operators import extract as E
 from listingkit.operators import pages as PG
 from listingkit.operators.market import url_prefixes
+from listingkit.session import work_dir
 
 S, L, I, B, ARR = E.S, E.L, E.I, E.B, E.ARR
 
@@ -71,11 +72,14 @@ def _auto_reader(commercial: bool):
 def autoru_cards(pages: DataFrame, commercial: bool = False) -> DataFrame:
     """Raw ads of auto-site listing pages (car or commercial layout)."""
     raw = E.map_pages(pages, _auto_reader(commercial), AUTO_RAW, columns=PAGE_COLUMNS)
+    return compose_auto_cards(raw, F.lit(commercial))
+
+
+def compose_auto_cards(raw: DataFrame, commercial: Column) -> DataFrame:
+    """Stored-ad columns from the raw texts of auto-site cards."""
     first, second = F.col("first_cells"), F.col("second_cells")
-    if commercial:
-        modification = F.array_join(first, " / ")
-    else:
-        modification = F.lower(_slashes(F.get(first, 2), F.get(first, 0), F.get(first, 1), F.get(second, 0)))
+    modification = F.when(commercial, F.array_join(first, " / ")).otherwise(
+        F.lower(_slashes(F.get(first, 2), F.get(first, 0), F.get(first, 1), F.get(second, 0))))
     ok = F.col("error").isNull()
 
     def content(c: Column) -> Column:
@@ -119,7 +123,11 @@ def _board_card_reader(rec: dict) -> Iterable[dict]:
 
 def avito_cards(pages: DataFrame) -> DataFrame:
     """Raw ads of board commercial-vehicle search pages."""
-    raw = E.map_pages(pages, _board_card_reader, BOARD_CARD_RAW, columns=PAGE_COLUMNS)
+    return compose_board_cards(E.map_pages(pages, _board_card_reader, BOARD_CARD_RAW, columns=PAGE_COLUMNS))
+
+
+def compose_board_cards(raw: DataFrame) -> DataFrame:
+    """Stored-ad columns from the raw texts of board commercial cards."""
     params = F.coalesce(F.col("params"), F.lit(""))
     hours = params.contains(ENGINE_HOURS)
     pieces = F.split(params, ",", -1)
@@ -169,7 +177,12 @@ def _board_car_reader(rec: dict) -> Iterable[dict]:
 
 def avito_car_ads(pages: DataFrame) -> DataFrame:
     """One raw ad per board car ad page, keyed by the page URL as ``link``."""
-    raw = E.map_pages(pages, _board_car_reader, BOARD_CAR_RAW, columns=("page_id", "url", "html"))
+    return compose_board_car_ads(E.map_pages(pages, _board_car_reader, BOARD_CAR_RAW,
+                                             columns=("page_id", "url", "html")))
+
+
+def compose_board_car_ads(raw: DataFrame) -> DataFrame:
+    """Stored-ad columns (without position) from the raw texts of board car ad pages."""
     generation = F.trim(F.substring_index(F.coalesce(F.col("generation"), F.lit("")), "(", 1))
     model = F.get(F.split(F.col("title"), ",", -1), 0)
     power = F.regexp_extract(F.coalesce(F.col("engine"), F.lit("")), r"\((.*?)\)", 1)
@@ -190,51 +203,95 @@ def avito_car_ads(pages: DataFrame) -> DataFrame:
     )
 
 
-def avito_car_listing(search_pages: DataFrame, ad_pages: DataFrame) -> DataFrame:
-    """Raw ads of board car searches: each link of a search page, in order,
-    with the fields of its captured ad page (an error row when the ad page is
-    missing or unusable)."""
-    links = E.ad_link_extract(search_pages).join(
-        search_pages.select("page_id", "snapshot_id", "source_no", "page_no", "captured_at"), "page_id")
-    ads = avito_car_ads(ad_pages)
-    ads = ads.join(ad_pages.select("page_id", "snapshot_id"), "page_id").drop("page_id")
+# One pass over all routed pages: every page yields its end flag, and ok
+# pages also yield their records, tagged by kind.
+PASS_SCHEMA = E.schema_of(
+    ("kind", S), ("page_id", L), ("snapshot_id", S), ("source_no", I), ("page_no", I),
+    ("captured_at", E.T.TimestampNTZType()), ("is_end", B), ("card_no", I), ("commercial", B),
+    *[(f.name, f.dataType) for f in AUTO_RAW.fields if f.name not in
+      ("page_id", "snapshot_id", "source_no", "page_no", "captured_at", "card_no", "commercial")],
+    *[(f.name, f.dataType) for f in BOARD_CARD_RAW.fields if f.name not in
+      ("page_id", "snapshot_id", "source_no", "page_no", "captured_at", "card_no", "dealer", "error")],
+    *[(f.name, f.dataType) for f in BOARD_CAR_RAW.fields if f.name not in
+      ("page_id", "title", "price_text", "dealer", "badge", "year")],
+    ("link_no", I),
+)
+
+
+def _page_pass(rec: dict) -> Iterable[dict]:
+    root = parse(rec["html"])
+    meta = {k: rec[k] for k in ("page_id", "snapshot_id", "source_no", "page_no", "captured_at")}
+    yield {"kind": "page", **meta, "is_end": X.is_end_page(root)}
+    if rec["status"] != "ok":
+        return
+    kind = rec["extractor"]
+    if kind in ("autoru_cards", "autoru_commercial"):
+        commercial = kind == "autoru_commercial"
+        for i, card in enumerate(X.autoru_cards(root, commercial), start=1):
+            error = None if card["link"] is not None else "card without title link"
+            yield {"kind": "auto_card", **meta, "card_no": i, **card, "error": error}
+    elif kind == "avito_cards":
+        for i, card in enumerate(X.avito_cards(root), start=1):
+            error = None if card["title"] is not None and card["price_text"] is not None else "card without title or price"
+            yield {"kind": "board_card", **meta, "card_no": i, **card, "error": error}
+    elif kind == "avito_cars" and rec["page_no"] is not None:
+        for i, href in enumerate(X.ad_hrefs(root, rec["url"] or ""), start=1):
+            yield {"kind": "board_link", **meta, "link_no": i, "href": href}
+    elif kind == "avito_cars":
+        fields = X.avito_car(root)
+        if fields is not None:
+            yield {"kind": "board_ad", **meta, "url": rec["url"], **fields}
+
+
+def ads_from_pages(pages: DataFrame) -> DataFrame:
+    """Raw ads of every routed snapshot.
+
+    One Python pass parses each routed page once, yielding its end flag and,
+    for ok pages, its records.  The local cut-off is then a window over these
+    narrow rows per (snapshot, source), and board car links are matched to
+    their ad pages with an equi-join on the extracted records; no HTML is
+    shuffled and no page is parsed twice.  Ranking happens later on the union.
+    """
+    routed = (pages.where(F.col("snapshot_id").isNotNull())
+              .withColumn("extractor", PG.extractor_expr(F.col("site"), F.col("url")))
+              .where(F.col("extractor").isNotNull())
+              .withColumn("status", PG.page_status_expr(F.col("site"), F.col("url"), F.col("html"))))
+    work_dir(pages.sparkSession)
+    # The pass output (records only, no HTML) feeds several branches; it is
+    # checkpointed to the shared folder so pages are parsed exactly once.
+    rows = E.map_pages(routed, _page_pass, PASS_SCHEMA,
+                       columns=(*PAGE_COLUMNS, "extractor", "status")).checkpoint(eager=True)
+    first_end = F.min(F.when((F.col("kind") == "page") & F.col("is_end"), F.col("page_no"))).over(
+        Window.partitionBy("snapshot_id", "source_no"))
+    kept = (rows.withColumn("_first_end", first_end)
+            .where((F.col("kind") != "page")
+                   & (F.col("_first_end").isNull() | F.col("page_no").isNull()
+                      | (F.col("page_no") <= F.col("_first_end")))))
+    auto = compose_auto_cards(kept.where(F.col("kind") == "auto_card"), F.col("commercial"))
+    board = compose_board_cards(kept.where(F.col("kind") == "board_card"))
+    links = kept.where(F.col("kind") == "board_link").select(
+        "snapshot_id", "source_no", "page_no", "link_no", "captured_at",
+        PG.absolute_board_link(F.col("href")).alias("link"))
+    board_ads = kept.where(F.col("kind") == "board_ad")
+    ads = compose_board_car_ads(board_ads).join(board_ads.select("page_id", "snapshot_id"), "page_id").drop("page_id")
+    cars = _match_board_links(links, ads)
+    return auto.select(*RAW_AD_COLUMNS).unionByName(board.select(*RAW_AD_COLUMNS)).unionByName(cars)
+
+
+def _match_board_links(links: DataFrame, ads: DataFrame) -> DataFrame:
+    """Each board search link, in order, with its ad page's fields; an error
+    row when the ad page is missing or unusable."""
     joined = links.join(ads, ["snapshot_id", "link"], "left")
     missing = F.col("mark_model").isNull() & F.col("dealer").isNull()
-    cols = [c for c in RAW_AD_COLUMNS if c not in ("snapshot_id", "seq", "error", "ingested_at", "link")]
     return joined.select(
         "snapshot_id", card_seq(F.col("source_no"), F.col("page_no"), F.col("link_no")).alias("seq"),
-        *[F.when(~missing, F.col(c)).alias(c) for c in cols[:8]],
-        F.when(~missing, F.col("link")).alias("link"),
-        *[F.when(~missing, F.col(c)).alias(c) for c in cols[8:]],
+        *[F.when(~missing, F.col(c)).alias(c) for c in RAW_AD_COLUMNS
+          if c not in ("snapshot_id", "seq", "error", "ingested_at")],
         F.when(missing, F.lit("ad page missing or unusable")).alias("error"),
         F.col("captured_at").alias("ingested_at"),
     ).select(*RAW_AD_COLUMNS)
 
 
-def ads_from_pages(pages: DataFrame) -> DataFrame:
-    """Raw ads of every routed snapshot: status test, local cut-off, then the
-    extractor the route names; ranking happens later on the union."""
-    searches = pages.where(F.col("snapshot_id").isNotNull())
-    routed = searches.withColumn("extractor", PG.extractor_expr(F.col("site"), F.col("url")))
-    kept = E.local_page_cutoff(searches).select("page_id")
-    usable = PG.ok_pages(routed).join(kept, "page_id", "left_semi")
-    by_kind = {k: usable.where(F.col("extractor") == k) for k in
-               ("autoru_cards", "autoru_commercial", "avito_cards", "avito_cars")}
-    board_cars = by_kind["avito_cars"]
-    parts = [
-        autoru_cards(by_kind["autoru_cards"], commercial=False).select(*RAW_AD_COLUMNS),
-        autoru_cards(by_kind["autoru_commercial"], commercial=True).select(*RAW_AD_COLUMNS),
-        avito_cards(by_kind["avito_cards"]).select(*RAW_AD_COLUMNS),
-        avito_car_listing(board_cars.where(F.col("page_no").isNotNull()),
-                          PG.ok_pages(routed.where((F.col("extractor") == "avito_cars")
-                                                   & F.col("page_no").isNull()))),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # -- auto-site ad detail pages -----------------------------------------------
 
 DETAIL_RAW = E.schema_of(

@@ -57,7 +57,18 @@ def map_pages(pages: DataFrame, reader: Callable[[dict], Iterable[dict]], schema
                         out[n].append(rec.get(n))
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    return pages.select(*columns).mapInArrow(stage, schema)
+    return spread(pages.select(*columns)).mapInArrow(stage, schema)
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over every core when the input arrives in fewer splits
+    than the cluster runs tasks (a few large files).  Inputs already split
+    at least that finely are left as they are, so their HTML is not
+    shuffled."""
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= parallelism:
+        return pages
+    return pages.repartition(parallelism)
 
 
 # -- search and category pages ---------------------------------------------

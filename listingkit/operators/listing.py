@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingkit.functions import text as tx
-from listingkit.operators.ranking import bucketed_row_number
+from listingkit.operators.ranking import MAX_ROWS_PER_TASK, Position, largest_group, with_plain_positions, with_positions
 
 CONFIG = ["mark_model", "complectation", "modification", "year"]
 GROUP = ["snapshot_id", *CONFIG]
@@ -26,33 +26,51 @@ LISTING_COLUMNS = [
 
 
 def distinct_ads(ads: DataFrame) -> DataFrame:
-    """One row per (snapshot_id, seq): rows sharing both are copies.
+    """One row per (snapshot_id, seq).
 
-    Map-side partial aggregation collapses a large group of copies before
-    the shuffle.
+    Rows sharing both are exact copies, so any of them is the row; the
+    hash aggregation's map-side partial step collapses a large group of
+    copies before the shuffle.
     """
-    return ads.dropDuplicates(["snapshot_id", "seq"])
+    rest = [c for c in ads.columns if c not in ("snapshot_id", "seq")]
+    return ads.groupBy("snapshot_id", "seq").agg(F.max(F.struct(*rest)).alias("_row")).select(
+        "snapshot_id", "seq", *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
-def with_position_total(ads: DataFrame) -> DataFrame:
-    """Position in the whole snapshot by ``seq``, counting failed rows too."""
-    return bucketed_row_number(ads, ["snapshot_id"], "seq", "position_total")
+RAW_TRIM = "_raw_trim"
 
 
-def ranked_rows(ads: DataFrame) -> DataFrame:
-    """Distinct stored rows with their snapshot position, failures included."""
-    return with_position_total(distinct_ads(ads))
+def ranked_rows(ads: DataFrame, max_rows_per_task: int | None = MAX_ROWS_PER_TASK) -> DataFrame:
+    """Distinct stored rows with both search positions.
+
+    position_total counts every row of the snapshot, failures included;
+    position_actual counts the snapshot's ads sharing the raw configuration
+    texts (a missing trim read as ''), and is NULL on failed rows.
+
+    The largest snapshot is measured first: within ``max_rows_per_task``
+    rows, both positions are plain windows over one exchange on the
+    snapshot, which later steps keyed by snapshot reuse; beyond it, the
+    bucketed positions split the snapshot over many tasks.  ``None`` always
+    takes the bucketed path.
+    """
+    rows = distinct_ads(ads).withColumn(RAW_TRIM, F.coalesce(F.col("complectation"), F.lit("")))
+    ok = F.col("error").isNull()
+    positions = [
+        Position("position_total", ("snapshot_id",)),
+        Position("position_actual", ("snapshot_id", "mark_model", RAW_TRIM, "modification", "year"), ok),
+    ]
+    small = max_rows_per_task is not None and largest_group(ads, "snapshot_id") <= max_rows_per_task
+    ranked = with_plain_positions(rows, "seq", positions) if small else with_positions(rows, "seq", positions)
+    return ranked.drop(RAW_TRIM)
 
 
 def clean_listing(ranked: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Typed listing from ranked rows: ads only, ranked within their
-    configuration on the raw texts, then cleaned, with the search region."""
-    ads = ranked.where(F.col("error").isNull()).withColumn(
-        "complectation", F.coalesce(F.col("complectation"), F.lit("")))
-    ads = bucketed_row_number(ads, ["snapshot_id", "mark_model", "complectation", "modification", "year"],
-                              "seq", "position_actual")
+    """Typed listing from ranked rows: ads only, then cleaned, with the
+    search region."""
+    ads = ranked.where(F.col("error").isNull())
     cleaned = ads.select(
-        "snapshot_id", "seq", "mark_model", "complectation",
+        "snapshot_id", "seq", "mark_model",
+        F.coalesce(F.col("complectation"), F.lit("")).alias("complectation"),
         tx.drop_thin_spaces("modification").alias("modification"),
         tx.text_int("year").alias("year"),
         "dealer",

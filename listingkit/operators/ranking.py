@@ -7,38 +7,94 @@ snapshot may hold a third of all ads.  Instead the order column is cut into
 fixed-width buckets: because ``seq`` is unique within a snapshot, a bucket
 holds at most ``width`` rows whatever the group size.  Per-bucket counts are
 pre-aggregated, turned into running offsets over the (much smaller) bucket
-table, joined back, and the final row number runs over one bucket at a time.
+table, joined back, and the final row numbers run within one bucket.
+
+Several positions over groups that all contain the snapshot share one
+exchange on (snapshot_id, bucket): every window partitioned by a superset
+of those columns is satisfied by it.
+
+When the largest group is known to be small (``largest_group`` measures it
+with one partial aggregation), plain windows over one exchange on the
+snapshot are cheaper and just as safe; ``with_positions`` is the path for
+data where one snapshot is too large for one task.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
+BUCKET = "_rank_bucket"
+# Largest snapshot (in stored rows) that one task may sort on its own.
+MAX_ROWS_PER_TASK = 2_000_000
+
+
+@dataclass(frozen=True)
+class Position:
+    """A row number named ``out`` within ``keys`` (which start with the
+    snapshot column), counting only rows where ``where`` holds."""
+
+    out: str
+    keys: tuple[str, ...]
+    where: Column | None = None
+
+
+def _offsets(df: DataFrame, pos: Position, order_col: str, tag: str) -> DataFrame:
+    rows = df if pos.where is None else df.where(pos.where)
+    counts = rows.groupBy(*pos.keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*pos.keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(
+        *[F.col(k).alias(f"_{tag}_k{i}") for i, k in enumerate(pos.keys)],
+        F.col(BUCKET).alias(f"_{tag}_b"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(f"_{tag}_offset"))
+
+
+def with_positions(df: DataFrame, order_col: str, positions: list[Position],
+                   width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add each position as a 1-based long column (NULL where its ``where``
+    does not hold).  ``order_col`` is integral and unique per snapshot;
+    NULL key values form groups of their own."""
+    out = df.withColumn(BUCKET, F.expr(f"`{order_col}` div {int(width)}"))
+    base = out
+    for i, pos in enumerate(positions):
+        tag = f"p{i}"
+        offs = _offsets(base, pos, order_col, tag)
+        cond = [out[k].eqNullSafe(offs[f"_{tag}_k{j}"]) for j, k in enumerate(pos.keys)]
+        cond.append(out[BUCKET] == offs[f"_{tag}_b"])
+        out = out.join(offs, cond, "left" if pos.where is not None else "inner")
+    for i, pos in enumerate(positions):
+        tag = f"p{i}"
+        flag = [] if pos.where is None else [pos.where]
+        w = Window.partitionBy(pos.keys[0], BUCKET, *pos.keys[1:], *flag).orderBy(order_col)
+        number = (F.row_number().over(w) + F.col(f"_{tag}_offset")).cast("long")
+        out = out.withColumn(pos.out, number if pos.where is None else F.when(pos.where, number))
+    helpers = [c for c in out.columns if c == BUCKET or c.startswith("_p") and "_" in c[1:]]
+    return out.drop(*helpers)
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Row count of the largest group of ``key`` (0 for no rows).
+
+    One aggregation over the key column alone; only a single number reaches
+    the driver.
+    """
+    top = df.groupBy(key).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
 
 
-def bucketed_row_number(df: DataFrame, keys: list[str], order_col: str, out: str,
-                        width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``out``: the 1-based row number within ``keys`` ordered by ``order_col``.
+def with_plain_positions(df: DataFrame, order_col: str, positions: list[Position]) -> DataFrame:
+    """The same positions as ``with_positions`` with plain windows.
 
-    ``order_col`` must be an integral column whose values are unique within
-    each group; NULL keys form groups of their own.
+    The first position must be over the snapshot alone, so its exchange
+    (on the snapshot column) also serves every later, finer window.
     """
-    bucket = "_rank_bucket"
-    with_bucket = df.withColumn(bucket, F.expr(f"`{order_col}` div {int(width)}"))
-    counts = with_bucket.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_rank_n"))
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    renamed = [f"_rank_k{i}" for i in range(len(keys))]
-    offsets = counts.select(
-        *[F.col(k).alias(r) for k, r in zip(keys, renamed)],
-        F.col(bucket).alias("_rank_b"),
-        F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_offset"),
-    )
-    cond: list[Column] = [with_bucket[k].eqNullSafe(offsets[r]) for k, r in zip(keys, renamed)]
-    cond.append(with_bucket[bucket] == offsets["_rank_b"])
-    joined = with_bucket.join(offsets, cond, "inner")
-    within = Window.partitionBy(*keys, bucket).orderBy(order_col)
-    return (joined
-            .withColumn(out, (F.row_number().over(within) + F.col("_rank_offset")).cast("long"))
-            .drop(bucket, "_rank_b", "_rank_offset", *renamed))
+    out = df
+    for pos in positions:
+        flag = [] if pos.where is None else [pos.where]
+        w = Window.partitionBy(*pos.keys, *flag).orderBy(order_col)
+        number = F.row_number().over(w).cast("long")
+        out = out.withColumn(pos.out, number if pos.where is None else F.when(pos.where, number))
+    return out
