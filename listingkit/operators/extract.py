@@ -65,6 +65,8 @@ def spread(pages: DataFrame) -> DataFrame:
     than the cluster runs tasks (a few large files).  Inputs already split
     at least that finely are left as they are, so their HTML is not
     shuffled."""
+    if pages.isStreaming:
+        return pages
     parallelism = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() >= parallelism:
         return pages

@@ -28,14 +28,16 @@ def listing_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stored ad rows streamed into an ads table holding one copy of each ad."""
     folder = run_folder(spark, "listing_stream_ingest")
     table = os.path.join(folder, "ads")
-    S.ingest_ads(spark, table_path(base, "listing_ads"), table, os.path.join(folder, "checkpoint")).awaitTermination()
+    S.ingest_ads(spark, table_path(base, "listing_ads"), table, os.path.join(folder, "checkpoint"),
+                  single_file=True).awaitTermination()
     return S.read_ads_table(spark, table)
 
 
 def incremental_page_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Captured pages streamed into a per-page status report and raw ad records."""
     folder = run_folder(spark, "incremental_page_ingest")
-    S.ingest_pages(spark, table_path(base, "page_captures"), folder, os.path.join(folder, "checkpoint")).awaitTermination()
+    S.ingest_pages(spark, table_path(base, "page_captures"), folder, os.path.join(folder, "checkpoint"),
+                  single_file=True).awaitTermination()
     return spark.read.parquet(os.path.join(folder, "pages")).select("page_id", "snapshot_id", "status", "extractor")
 
 
@@ -43,7 +45,8 @@ def incremental_contact_capture(spark: SparkSession, base: str) -> DataFrame:
     """Captured ad pages streamed into the contact log, each page once."""
     folder = run_folder(spark, "incremental_contact_capture")
     log = os.path.join(folder, "contact_log")
-    S.capture_contacts(spark, table_path(base, "page_captures"), log, os.path.join(folder, "checkpoint")).awaitTermination()
+    S.capture_contacts(spark, table_path(base, "page_captures"), log, os.path.join(folder, "checkpoint"),
+                  single_file=True).awaitTermination()
     return spark.read.parquet(log).select("page_id", "link", "phone", "status", "logged_at")
 
 

@@ -31,18 +31,21 @@ from listingkit.sources.tables import LISTING_ADS, PAGE_CAPTURES
 AD_KEY = ["snapshot_id", "seq"]
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """A file stream over a folder of Parquet files, or over one file.
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None,
+                single_file: bool = False) -> DataFrame:
+    """A file stream over a folder of Parquet files (new files are picked up
+    by later runs), or over one Parquet file when ``single_file`` is set.
 
     A single file is addressed through a one-file glob with its folder as the
     base path, since file streams list folders.
     """
-    parent, name = os.path.split(path.rstrip("/"))
-    pattern = os.path.join(parent, f"{name[:-1]}[{name[-1]}]")
-    reader = spark.readStream.schema(schema).option("basePath", parent)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(pattern)
+    if not single_file:
+        return reader.parquet(path)
+    parent, name = os.path.split(path.rstrip("/"))
+    return reader.option("basePath", parent).parquet(os.path.join(parent, f"{name[:-1]}[{name[-1]}]"))
 
 
 def _existing(spark: SparkSession, table: str, batch_id: int, columns: list[str]) -> DataFrame | None:
@@ -58,7 +61,7 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def ingest_ads(spark: SparkSession, source: str, table: str, checkpoint: str,
-               max_files: int | None = None) -> StreamingQuery:
+               max_files: int | None = None, single_file: bool = False) -> StreamingQuery:
     """Stream stored ad rows into ``table``, keeping one copy of each
     (snapshot_id, seq); runs until the source holds nothing new."""
 
@@ -69,7 +72,7 @@ def ingest_ads(spark: SparkSession, source: str, table: str, checkpoint: str,
             fresh = fresh.join(seen, AD_KEY, "left_anti")
         _write_batch(fresh, table, batch_id)
 
-    return (file_stream(spark, source, LISTING_ADS, max_files).writeStream
+    return (file_stream(spark, source, LISTING_ADS, max_files, single_file).writeStream
             .foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
@@ -79,7 +82,7 @@ def read_ads_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def ingest_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
-                 max_files: int | None = None) -> StreamingQuery:
+                 max_files: int | None = None, single_file: bool = False) -> StreamingQuery:
     """Stream captured pages: a status row per page, and the raw ad records of
     ok routed search pages (unranked: a snapshot can span batches)."""
     report_table = os.path.join(out, "pages")
@@ -103,16 +106,16 @@ def ingest_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
         ads = CD.avito_car_ads(board).join(board.select("page_id", "snapshot_id", "captured_at"), "page_id")
         _write_batch(ads, board_table, batch_id)
 
-    return (file_stream(spark, source, PAGE_CAPTURES, max_files).writeStream
+    return (file_stream(spark, source, PAGE_CAPTURES, max_files, single_file).writeStream
             .foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def capture_contacts(spark: SparkSession, source: str, log_table: str, checkpoint: str,
-                     max_files: int | None = None) -> StreamingQuery:
+                     max_files: int | None = None, single_file: bool = False) -> StreamingQuery:
     """Stream captured ad pages into the contact log: one row per page with
     the page's capture time as the log time."""
-    pages = file_stream(spark, source, PAGE_CAPTURES, max_files)
+    pages = file_stream(spark, source, PAGE_CAPTURES, max_files, single_file)
     rows = E.contact_records(pages).withColumnRenamed("captured_at", "logged_at")
     return (rows.writeStream.format("parquet").option("path", log_table)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
