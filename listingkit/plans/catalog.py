@@ -71,4 +71,5 @@ JOBS = {
     "details_csv_export": SJ.details_csv_export,
     "report_column_widths": SJ.report_column_widths,
     "localized_export": SJ.localized_export,
+    "localized_market_export": SJ.localized_market_export,
 }

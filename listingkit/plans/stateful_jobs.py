@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from listingkit.operators import export as X
 from listingkit.operators import jobs as J
@@ -91,7 +92,10 @@ def details_csv_export(spark: SparkSession, base: str, run_date: dt.date = P.RUN
     path = os.path.join(run_folder(spark, "details_csv"), "details")
     details = PJ.ad_details_report(spark, base).withColumn("run_date", F.lit(run_date))
     sinks.write_details_csv(details, path, ["job_id", "run_date"], ["row_no"])
-    return spark.read.option("header", True).option("sep", ";").option("multiLine", True).csv(path)
+    written = StructType([StructField(c, StringType()) for c in details.columns if c not in ("job_id", "run_date")]
+                         + [StructField("job_id", LongType()), StructField("run_date", DateType())])
+    return (spark.read.schema(written).option("header", True).option("sep", ";").option("multiLine", True)
+            .csv(path))
 
 
 def report_column_widths(spark: SparkSession, base: str) -> DataFrame:
