@@ -116,7 +116,9 @@ def _marks(rec: dict) -> Iterable[dict]:
 
 def mark_count_extract(pages: DataFrame) -> DataFrame:
     """One row per make listed with its count on a category page."""
-    raw = map_pages(PG.ok_pages(pages), _marks,
+    # Only pages holding a make row can yield rows; others never reach Python.
+    listed = PG.ok_pages(pages).where(F.col("html").contains("popular-rubricator/links/row"))
+    raw = map_pages(listed, _marks,
                     schema_of(("page_id", L), ("row_no", I), ("mark", S), ("count_text", S)))
     return raw.select("page_id", "row_no", "mark",
                       tx.first_number(F.coalesce(F.col("count_text"), F.lit(""))).alias("count"))
@@ -174,7 +176,7 @@ def _sale(rec: dict) -> Iterable[dict]:
 
 
 def sale_attribute_unpack(pages: DataFrame) -> DataFrame:
-    chosen = PG.ok_pages(pages).where(F.col("url").contains("/sale/"))
+    chosen = PG.ok_pages(pages).where(F.col("url").contains("/sale/") & F.col("html").contains("sale-data-attributes"))
     raw = map_pages(chosen, _sale, schema_of(("page_id", L), ("sale_json", S)))
     return raw.select("page_id", *unpack_sale_attributes(F.col("sale_json")))
 
@@ -265,7 +267,7 @@ def _promotions(rec: dict) -> Iterable[dict]:
 def card_promotions(pages: DataFrame) -> DataFrame:
     routed = PG.ok_pages(pages).where(
         PG.extractor_expr(F.col("site"), F.col("url")).isin("autoru_cards", "autoru_commercial")
-        & F.col("snapshot_id").isNotNull())
+        & F.col("snapshot_id").isNotNull() & F.col("html").contains(X.CARD))
     raw = map_pages(routed, _promotions, schema_of(("page_id", L), ("card_no", I), ("link", S), ("place_html", S),
                                                    ("tags", ARR), ("more_text", S), ("slides", I)))
     return raw.select("page_id", "card_no", "link", promotions(F.col("place_html")).alias("services"), "tags",
@@ -278,7 +280,8 @@ def _goods(rec: dict) -> Iterable[dict]:
 
 
 def goods_extract(pages: DataFrame) -> DataFrame:
-    chosen = PG.ok_pages(pages).where(F.col("url").contains("zapchasti_i_aksessuary"))
+    chosen = PG.ok_pages(pages).where(F.col("url").contains("zapchasti_i_aksessuary")
+                                      & F.col("html").contains("data-marker"))
     raw = map_pages(chosen, _goods, schema_of(("page_id", L), ("item_no", I), ("title", S), ("dealer", S),
                                               ("price_text", S), ("geo", S), ("href", S), ("description", S)))
     return raw.select(
@@ -295,8 +298,11 @@ def _links(rec: dict) -> Iterable[dict]:
 def ad_link_extract(pages: DataFrame) -> DataFrame:
     """Ordered ad links of cabinet, auto-site listing and board car-search pages."""
     u = F.col("url")
-    chosen = PG.ok_pages(pages).where(u.contains("cabinet") | u.contains("agency") | u.contains("avtomobili")
-                                      | u.contains("/cars/"))
+    h = F.col("html")
+    holds_links = (h.contains("OfferSnippetRoyalSpec__title") | h.contains("iva-item-sliderLink")
+                   | h.contains(X.CARD_TITLE))
+    chosen = PG.ok_pages(pages).where((u.contains("cabinet") | u.contains("agency") | u.contains("avtomobili")
+                                       | u.contains("/cars/")) & holds_links)
     raw = map_pages(chosen, _links, schema_of(("page_id", L), ("link_no", I), ("href", S)))
     board = raw.join(chosen.select("page_id", "url"), "page_id")
     is_board = (F.col("url").startswith(PG.BOARD_HOST) & F.col("url").contains("avtomobili")

@@ -19,6 +19,8 @@ NOT_FOUND_HEADING = "Такой страницы"
 LOGIN_TEXT = "Войдите, чтобы пользоваться сервисом дальше"
 WITHDRAWN_TEXT = "Объявление снято с публикации"
 CHALLENGE_WORDS = ("капча", "captcha")
+# Characters at the end of a page inspected for its closing tag.
+TAIL_CHARS = 4096
 
 
 def title_text(html: Column) -> Column:
@@ -29,11 +31,15 @@ def page_status_expr(site: Column, url: Column, html: Column) -> Column:
     """ok, not_found, challenge, login_wall, withdrawn or truncated: the first
     rule that holds, in that order of precedence after not_found."""
     title = title_text(html)
-    heading = html.rlike(r"(?i)<h1\b[^>]*>(?:<[^>]*>)*" + NOT_FOUND_HEADING)
+    # The heading pattern only runs on pages that contain an h1 tag at all.
+    has_h1 = html.contains("<h1") | html.contains("<H1")
+    heading = has_h1 & html.rlike(r"(?i)<h1\b[^>]*>(?:<[^>]*>)*" + NOT_FOUND_HEADING)
     lowered = F.lower(title)
     challenge = lowered.contains(CHALLENGE_WORDS[0]) | lowered.contains(CHALLENGE_WORDS[1])
     login = site.isin(*AUTO_SITES) & (url.contains("auth") | html.contains(LOGIN_TEXT))
-    complete = F.lower(html).rlike(r"</html>\s*$")
+    # Only the end of the page decides whether it is complete.
+    tail = F.substring(html, -TAIL_CHARS, TAIL_CHARS)
+    complete = F.lower(tail).rlike(r"</html>\s*$")
     return (F.when(title.startswith("404") | heading, F.lit("not_found"))
             .when(challenge, F.lit("challenge"))
             .when(login, F.lit("login_wall"))
