@@ -74,6 +74,11 @@ def mark_rows(root: Node) -> list[dict]:
     return rows
 
 
+def model_hrefs(root: Node) -> list[str | None]:
+    """Model links of an auto-site make page, in document order."""
+    return [n.get("href") for n in root.find_all(by_class("ListingPopularMMM__itemName"))]
+
+
 def category_hrefs(root: Node) -> list[str | None]:
     return [a.get("href") for a in root.find_all(
         lambda n: n.tag == "a" and n.get("data-marker") == "popular-rubricator/link")]

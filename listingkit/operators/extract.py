@@ -139,6 +139,26 @@ def category_link_extract(pages: DataFrame) -> DataFrame:
         F.when(F.col("pos").isNull(), F.col("url")).otherwise(PG.absolute_board_link(F.col("href"))).alias("link"))
 
 
+def _models(rec: dict) -> Iterable[dict]:
+    yield {"page_id": rec["page_id"], "url": rec["url"], "hrefs": X.model_hrefs(parse(rec["html"]))}
+
+
+def model_link_extract(pages: DataFrame) -> DataFrame:
+    """Ordered model searches of auto-site make pages; a make page without
+    model links stands for itself.  Model links take the make search's query
+    and ask for the list view."""
+    from listingkit.functions.links import model_search_link
+
+    chosen = PG.ok_pages(pages).where(F.col("site").isin(*PG.AUTO_SITES) & F.col("url").contains("/cars/")
+                                      & ~F.col("url").contains("/sale/"))
+    raw = map_pages(chosen, _models, schema_of(("page_id", L), ("url", S), ("hrefs", ARR)))
+    exploded = raw.select("page_id", "url", F.posexplode_outer("hrefs").alias("pos", "href"))
+    return exploded.select(
+        "page_id", (F.coalesce(F.col("pos"), F.lit(0)) + 1).cast("int").alias("link_no"),
+        F.when(F.col("pos").isNull(), F.col("url")).otherwise(model_search_link(F.col("href"), F.col("url")))
+        .alias("link"))
+
+
 # -- ad pages ----------------------------------------------------------------
 
 def _description(rec: dict) -> Iterable[dict]:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingkit.functions import links
+
 # Site labels of the auto site and the board site.
 AUTO_SITES = ("авто.ру", "автору")
 BOARD_SITE = "авито"
@@ -89,6 +91,4 @@ def keep_local_pages(flags: DataFrame) -> DataFrame:
             .select("page_id", "snapshot_id", "source_no", "page_no"))
 
 
-def absolute_board_link(href: Column) -> Column:
-    """Board links made absolute: a site-relative href gains the host."""
-    return F.when(href.startswith("/"), F.concat(F.lit(BOARD_HOST), href)).otherwise(href)
+absolute_board_link = links.absolute_board_link
