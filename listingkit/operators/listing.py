@@ -93,12 +93,27 @@ def extraction_rejects(ranked: DataFrame) -> DataFrame:
     return ranked.where(F.col("error").isNotNull()).select("snapshot_id", "seq", "position_total", "error")
 
 
-def listing_row_order(listing: DataFrame) -> DataFrame:
+def listing_row_order(listing: DataFrame, split: bool = False) -> DataFrame:
     """Display order of the listing sheet: by configuration, then search order.
 
-    Ordering a snapshot's sheet is per-snapshot work; the sheet itself is
-    what gets printed, so one snapshot is one sort.
+    With ``split`` the order is assembled without sorting a whole snapshot in
+    one task: each configuration's offset comes from pre-aggregated counts,
+    and the rank inside a configuration uses bucketed positions.
     """
-    w = Window.partitionBy("snapshot_id").orderBy(
-        *[F.col(c).asc_nulls_last() for c in (*CONFIG, "position_actual", "position_total")])
-    return listing.select("snapshot_id", "seq", F.row_number().over(w).cast("long").alias("row_no"))
+    order = [F.col(c).asc_nulls_last() for c in (*CONFIG, "position_actual", "position_total")]
+    if not split:
+        w = Window.partitionBy("snapshot_id").orderBy(*order)
+        return listing.select("snapshot_id", "seq", F.row_number().over(w).cast("long").alias("row_no"))
+    # Rank inside a configuration by (position_actual, position_total), packed
+    # into one integral key; position_total is unique in the snapshot.
+    key = F.col("position_actual") * F.lit(1 << 32) + F.col("position_total")
+    rows = listing.select("snapshot_id", "seq", *CONFIG, key.alias("_key"))
+    within = with_positions(rows, "_key", [Position("_in_cfg", ("snapshot_id", *CONFIG))])
+    counts = listing.groupBy("snapshot_id", *CONFIG).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy("snapshot_id").orderBy(*[F.col(c).asc_nulls_last() for c in CONFIG])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*[F.col(c).alias(f"_o_{c}") for c in ("snapshot_id", *CONFIG)],
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = [within[c].eqNullSafe(offsets[f"_o_{c}"]) for c in ("snapshot_id", *CONFIG)]
+    return within.join(offsets, cond).select(
+        "snapshot_id", "seq", (F.col("_offset") + F.col("_in_cfg")).cast("long").alias("row_no"))

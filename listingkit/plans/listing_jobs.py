@@ -15,6 +15,7 @@ from listingkit.operators import jobs as J
 from listingkit.operators import listing as L
 from listingkit.operators import offers as O
 from listingkit.operators import report as R
+from listingkit.operators.ranking import MAX_ROWS_PER_TASK, largest_group
 from listingkit.plans import params as P
 from listingkit.sources.tables import Tables
 
@@ -32,7 +33,9 @@ def extraction_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_row_order(spark: SparkSession, base: str) -> DataFrame:
     """Display order of each snapshot's listing sheet."""
-    return L.listing_row_order(listing_clean(spark, base))
+    t = Tables(spark, base)
+    split = largest_group(t.listing_ads, "snapshot_id") > MAX_ROWS_PER_TASK
+    return L.listing_row_order(L.listing_clean(t.listing_ads, t.search_snapshots), split=split)
 
 
 def dealer_offers(spark: SparkSession, base: str) -> DataFrame:

@@ -106,3 +106,14 @@ def test_ranks_run_one_to_n_and_offers_are_unique(spark):
     assert len(keys) == len(set(keys))
     ranks = sorted(r.position_price for r in rows if r.mark_model == "M1")
     assert ranks == [1, 2, 3, 4]
+
+
+def test_split_sheet_order_matches_plain(spark):
+    from tests.conftest import data_dir
+    from listingkit.sources.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.01"))
+    listing = L.listing_clean(t.listing_ads, t.search_snapshots)
+    plain = sorted(L.listing_row_order(listing).collect())
+    split = sorted(L.listing_row_order(listing, split=True).collect())
+    assert plain == split and len(plain) > 1000
