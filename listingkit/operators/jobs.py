@@ -1,15 +1,15 @@
 """Job tables: which searches to process, for whom, and what to call the files.
 
-Job tables are a few rows each (one per client request), so joins against
-them broadcast the job side; the size check is Spark's broadcast threshold,
-and adaptive execution falls back to a shuffle join beyond it.
+Job tables hold one row per client request.  Joins against them are plain
+equi-joins: adaptive execution broadcasts the job side when its measured
+size is under the broadcast threshold and keeps a shuffle join otherwise.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingkit.functions import text as tx
@@ -18,9 +18,9 @@ SEARCH_KEY = ["site", "region", "mark", "search_url"]
 
 # Subject of a mail carrying several comparison files.
 MANY_FILES_SUBJECT = "Сравнительные таблицы"
-# File name stems: comparison per client and site, ad details per task.
-COMPARISON_STEM = "Сравнение {client} ({site}) {date}"
-DETAILS_STEM = "Объявления {name} {date}"
+# Leading words of file name stems: comparison per client and site, ad details per task.
+COMPARISON_WORD = "Сравнение"
+DETAILS_WORD = "Объявления"
 
 
 def active_jobs(jobs: DataFrame, mode: str | None = None) -> DataFrame:
@@ -46,6 +46,11 @@ def fan_out_to_clients(report_jobs: DataFrame, snapshots: DataFrame) -> DataFram
             .select("job_id", "snapshot_id", "client_dealer", "captured_at"))
 
 
+def comparison_stem(day: Column) -> Column:
+    """``Сравнение <client> (<site>) <dd.MM.yyyy>``."""
+    return F.concat(F.lit(COMPARISON_WORD + " "), F.col("client"), F.lit(" ("), F.col("site"), F.lit(") "), day)
+
+
 def _date_text(run_date: dt.date) -> str:
     return run_date.strftime("%d.%m.%Y")
 
@@ -55,10 +60,10 @@ def report_names(report_jobs: DataFrame, detail_tasks: DataFrame, run_date: dt.d
     day = F.lit(_date_text(run_date))
     comparison = report_jobs.select(
         F.lit("comparison").alias("kind"), "job_id",
-        F.concat(F.lit("Сравнение "), F.col("client"), F.lit(" ("), F.col("site"), F.lit(") "), day).alias("stem"))
+        comparison_stem(day).alias("stem"))
     details = detail_tasks.select(
         F.lit("details").alias("kind"), "job_id",
-        F.concat(F.lit("Объявления "), F.col("name"), F.lit(" "), day).alias("stem"))
+        F.concat(F.lit(DETAILS_WORD + " "), F.col("name"), F.lit(" "), day).alias("stem"))
     return comparison.unionByName(details)
 
 
@@ -72,7 +77,7 @@ def delivery_manifest(report_jobs: DataFrame, produced_jobs: DataFrame, run_date
     day = _date_text(run_date)
     jobs = active_jobs(report_jobs).where(F.col("emails").isNotNull())
     produced = produced_jobs.select("job_id").distinct().withColumn("_produced", F.lit(True))
-    stem = F.concat(F.lit("Сравнение "), F.col("client"), F.lit(" ("), F.col("site"), F.lit(") "), F.lit(day))
+    stem = comparison_stem(F.lit(day))
     per_job = jobs.join(produced, "job_id", "left").select(
         "emails", F.coalesce("_produced", F.lit(False)).alias("_produced"), stem.alias("_stem"))
     agg = per_job.groupBy("emails").agg(
