@@ -72,4 +72,6 @@ JOBS = {
     "report_column_widths": SJ.report_column_widths,
     "localized_export": SJ.localized_export,
     "localized_market_export": SJ.localized_market_export,
+    "client_rank_summary": LJ.client_rank_summary,
+    "dealer_discount_depth": HJ.dealer_discount_depth,
 }

@@ -105,3 +105,8 @@ def contact_report(spark: SparkSession, base: str) -> DataFrame:
     return C.contact_report(listing_history_scan(spark, base), latest_contact(spark, base))
 
 
+
+
+def dealer_discount_depth(spark: SparkSession, base: str) -> DataFrame:
+    """Per snapshot and dealer: how often and how deeply list prices are discounted."""
+    return T.dealer_discount_depth(_listing(Tables(spark, base)))

@@ -109,3 +109,9 @@ def delivery_manifest(spark: SparkSession, base: str, run_date: dt.date = P.RUN_
 def task_link_explode(spark: SparkSession, base: str) -> DataFrame:
     """One row per start link of each active detail task."""
     return J.task_link_explode(Tables(spark, base).detail_tasks)
+
+
+def client_rank_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per job and snapshot: configurations the client offers, leads on price, is undercut in."""
+    fan_out = client_search_fan_out(spark, base)
+    return R.client_rank_summary(R.competitor_report(dealer_offers(spark, base), fan_out), fan_out)
