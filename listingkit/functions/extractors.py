@@ -116,7 +116,7 @@ def goods_items(root: Node) -> list[dict]:
             "title": text_of(item.find(by_tag("h3", itemprop="name"))),
             "dealer": text_of(seller),
             "price_text": text_of(item.find(by_attr("data-marker", "item-price"))),
-            "geo": text_of(item.find(lambda n: n.class_starts("geo-root"))),
+            "geo": text_of(item.find(lambda n: n.cls.startswith("geo-root"))),
             "href": link.get("href") if link is not None else None,
             "description": meta.get("content") if meta is not None else None,
         })

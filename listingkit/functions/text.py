@@ -37,7 +37,7 @@ def all_digits_long(c: str | Column) -> Column:
 def first_number(c: str | Column) -> Column:
     """The first number in a text, where digit groups may be split by spaces
     or U+00A0; 0 when the text has no digit.  ``1 234 567 ads`` gives 1234567."""
-    found = F.regexp_extract(col(c), "[0-9]+(?:[ \u00a0\u2009]+[0-9]+)*", 0)
+    found = F.regexp_extract(col(c), "[0-9]+(?:[ \u00a0]+[0-9]+)*", 0)
     return F.coalesce(all_digits_long(found), F.lit(0).cast("long"))
 
 

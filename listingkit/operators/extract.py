@@ -212,7 +212,7 @@ def _specs(rec: dict) -> Iterable[dict]:
 
 def spec_column_map() -> dict[str, Column]:
     """Typed specification columns from the raw labelled texts, by name."""
-    first_word = F.get(F.split(F.col("engine"), " "), 0)
+    first_word = F.get(F.split(F.col("engine"), "[ \t\n\u00a0\u2009]+"), 0)
     cols = {c: F.col(c) for c in ("body", "engine")}
     cols["volume"] = first_word.try_cast("double")
     cols.update({c: F.col(c) for c in ("drive", "color", "vin", "complectation")})
