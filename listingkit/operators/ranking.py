@@ -75,14 +75,22 @@ def with_positions(df: DataFrame, order_col: str, positions: list[Position],
     return out.drop(*helpers)
 
 
+_MEASURED: dict[tuple[str, int, str], int] = {}
+
+
 def largest_group(df: DataFrame, key: str) -> int:
     """Row count of the largest group of ``key`` (0 for no rows).
 
     One aggregation over the key column alone; only a single number reaches
-    the driver.
+    the driver.  The result is remembered per application and plan: it only
+    chooses between plans that give the same rows, so a stale value can cost
+    speed but never change a result.
     """
-    top = df.groupBy(key).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key)
+    if memo not in _MEASURED:
+        top = df.groupBy(key).count().agg(F.max("count")).first()[0]
+        _MEASURED[memo] = int(top or 0)
+    return _MEASURED[memo]
 
 
 def with_plain_positions(df: DataFrame, order_col: str, positions: list[Position]) -> DataFrame:
@@ -98,3 +106,25 @@ def with_plain_positions(df: DataFrame, order_col: str, positions: list[Position
         number = F.row_number().over(w).cast("long")
         out = out.withColumn(pos.out, number if pos.where is None else F.when(pos.where, number))
     return out
+
+
+def numbered_by_groups(df: DataFrame, sheet: list[str], groups: list[str], within: list[Column],
+                       out: str) -> DataFrame:
+    """Row numbers per ``sheet`` ordered by ``groups`` (NULLs last), then by
+    ``within``, without sorting a whole sheet in one task.
+
+    Each group's offset comes from pre-aggregated group counts, and the rank
+    inside a group is a window over that group alone.
+    """
+    inside = Window.partitionBy(*sheet, *groups).orderBy(*within)
+    ranked = df.withColumn("_in_group", F.row_number().over(inside))
+    counts = df.groupBy(*sheet, *groups).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*sheet).orderBy(*[F.col(g).asc_nulls_last() for g in groups])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    keys = [*sheet, *groups]
+    offsets = counts.select(*[F.col(k).alias(f"_g_{i}") for i, k in enumerate(keys)],
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_group_offset"))
+    cond = [ranked[k].eqNullSafe(offsets[f"_g_{i}"]) for i, k in enumerate(keys)]
+    return (ranked.join(offsets, cond)
+            .withColumn(out, (F.col("_group_offset") + F.col("_in_group")).cast("long"))
+            .drop("_in_group", "_group_offset", *[f"_g_{i}" for i in range(len(keys))]))

@@ -34,8 +34,7 @@ def extraction_rejects(spark: SparkSession, base: str) -> DataFrame:
 def listing_row_order(spark: SparkSession, base: str) -> DataFrame:
     """Display order of each snapshot's listing sheet."""
     t = Tables(spark, base)
-    split = largest_group(t.listing_ads, "snapshot_id") > MAX_ROWS_PER_TASK
-    return L.listing_row_order(L.listing_clean(t.listing_ads, t.search_snapshots), split=split)
+    return L.listing_row_order(L.listing_clean(t.listing_ads, t.search_snapshots), split=_oversized(t))
 
 
 def dealer_offers(spark: SparkSession, base: str) -> DataFrame:
@@ -59,9 +58,15 @@ def distinct_searches(spark: SparkSession, base: str) -> DataFrame:
     return J.distinct_searches(Tables(spark, base).report_jobs)
 
 
+def _oversized(t: Tables) -> bool:
+    """Whether the largest snapshot is too large for one task."""
+    return largest_group(t.listing_ads, "snapshot_id") > MAX_ROWS_PER_TASK
+
+
 def competitor_report(spark: SparkSession, base: str) -> DataFrame:
     """Comparison with each active job's client over all snapshots of its search."""
-    return R.competitor_report(dealer_offers(spark, base), client_search_fan_out(spark, base))
+    t = Tables(spark, base)
+    return R.competitor_report(dealer_offers(spark, base), client_search_fan_out(spark, base), split=_oversized(t))
 
 
 def comparison_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +86,9 @@ def dealer_price_ranges(spark: SparkSession, base: str) -> DataFrame:
 
 def price_range_report(spark: SparkSession, base: str) -> DataFrame:
     """Each job's dealer price ranges where its client also sells."""
-    return R.price_range_report(dealer_price_ranges(spark, base), client_search_fan_out(spark, base))
+    t = Tables(spark, base)
+    return R.price_range_report(dealer_price_ranges(spark, base), client_search_fan_out(spark, base),
+                                split=_oversized(t))
 
 
 def repeat_suppression(spark: SparkSession, base: str) -> DataFrame:

@@ -117,3 +117,24 @@ def test_split_sheet_order_matches_plain(spark):
     plain = sorted(L.listing_row_order(listing).collect())
     split = sorted(L.listing_row_order(listing, split=True).collect())
     assert plain == split and len(plain) > 1000
+
+
+def test_split_report_numbering_matches_plain(spark):
+    from collections import Counter
+
+    from tests.compare import rows_of_spark
+    from tests.conftest import data_dir
+    from listingkit.operators import jobs as J
+    from listingkit.operators import report as R
+    from listingkit.sources.tables import Tables
+
+    def bag(df):
+        return Counter(rows_of_spark(df)[1])
+
+    t = Tables(spark, data_dir("sf0.01"))
+    listing = L.listing_clean(t.listing_ads, t.search_snapshots)
+    fan_out = J.fan_out_to_clients(t.report_jobs, t.search_snapshots)
+    offers = O.dealer_offers(listing)
+    assert bag(R.competitor_report(offers, fan_out)) == bag(R.competitor_report(offers, fan_out, split=True))
+    ranges = O.dealer_price_ranges(listing)
+    assert bag(R.price_range_report(ranges, fan_out)) == bag(R.price_range_report(ranges, fan_out, split=True))
