@@ -3,6 +3,7 @@
     python -m listingkit list
     python -m listingkit run competitor_report /data/tables --out /data/out/competitor_report
     python -m listingkit run competitor_report /data/tables --show 20
+    python -m listingkit daily /data/tables /data/out
 
 Without ``--out`` or ``--show`` the job runs to completion and prints its
 row count.
@@ -27,12 +28,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
+    daily = sub.add_parser("daily", help="write every scheduled report of a run")
+    daily.add_argument("tables", help="folder holding the input tables")
+    daily.add_argument("out", help="output folder; reruns replace their own partitions")
+    daily.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             doc = (JOBS[name].__doc__ or "").strip().splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
+    if args.command == "daily":
+        from listingkit.plans.runs import run_daily
+
+        spark = build_session(master=args.master, app_name="listingkit-daily")
+        for name, path in run_daily(spark, args.tables, args.out).items():
+            print(f"{name}: {path}")
+        return 0
     spark = build_session(master=args.master, app_name=f"listingkit-{args.job}")
     df = JOBS[args.job](spark, args.tables)
     if args.out:

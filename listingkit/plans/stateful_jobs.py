@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from listingkit.operators import export as X
-from listingkit.operators import jobs as J
-from listingkit.operators import listing as L
-from listingkit.operators import offers as O
-from listingkit.operators import report as R
 from listingkit.plans import page_jobs as PJ
 from listingkit.plans import params as P
 from listingkit.session import run_folder
@@ -67,25 +63,6 @@ def listing_history_append(spark: SparkSession, base: str) -> DataFrame:
     return H.read_history(spark, path)
 
 
-def run_competitor_reports(spark: SparkSession, base: str, out: str) -> dict[str, str]:
-    """The full competitor-report run: store each matched snapshot's listing
-    in the history, write one ordered comparison per job and capture date
-    (a rerun replaces it), and keep failed extractions apart."""
-    t = Tables(spark, base)
-    fan_out = J.fan_out_to_clients(t.report_jobs, t.search_snapshots)
-    ads = t.listing_ads.join(fan_out.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
-    ranked = L.ranked_rows(ads)
-    paths = {k: os.path.join(out, k) for k in ("history", "comparison", "rejects")}
-    H.append_history(ads, ads, t.search_snapshots, paths["history"])
-    listing = L.clean_listing(ranked, t.search_snapshots)
-    report = R.competitor_report(O.dealer_offers(listing), fan_out)
-    dated = report.join(fan_out.select("job_id", "snapshot_id", F.to_date("captured_at").alias("capture_date")),
-                        ["job_id", "snapshot_id"])
-    sinks.write_reports(dated, paths["comparison"], ["job_id", "capture_date"], ["snapshot_id", "row_no"])
-    sinks.write_reports(L.extraction_rejects(ranked), paths["rejects"], ["snapshot_id"], ["seq"])
-    return paths
-
-
 def details_csv_export(spark: SparkSession, base: str, run_date: dt.date = P.RUN_DATE) -> DataFrame:
     """Each active detail task's ad details written as a semicolon CSV per
     task and run date; returns the written rows as read back."""
