@@ -243,24 +243,29 @@ def _page_pass(rec: dict) -> Iterable[dict]:
             yield {"kind": "board_ad", **meta, "url": rec["url"], **fields}
 
 
-def ads_from_pages(pages: DataFrame) -> DataFrame:
-    """Raw ads of every routed snapshot.
+def routed_pages(pages: DataFrame) -> DataFrame:
+    """Search pages of known sites with their extractor and status."""
+    return (pages.where(F.col("snapshot_id").isNotNull())
+            .withColumn("extractor", PG.extractor_expr(F.col("site"), F.col("url")))
+            .where(F.col("extractor").isNotNull())
+            .withColumn("status", PG.page_status_expr(F.col("site"), F.col("url"), F.col("html"))))
+
+
+def page_pass(pages: DataFrame) -> DataFrame:
+    """One Python pass over routed search pages: every page yields its end
+    flag (kind ``page``), and ok pages also yield their records (kinds
+    ``auto_card``, ``board_card``, ``board_link`` and ``board_ad``)."""
+    return E.map_pages(routed_pages(pages), _page_pass, PASS_SCHEMA,
+                       columns=(*PAGE_COLUMNS, "extractor", "status"))
 
-    One Python pass parses each routed page once, yielding its end flag and,
-    for ok pages, its records.  The local cut-off is then a window over these
-    narrow rows per (snapshot, source), and board car links are matched to
-    their ad pages with an equi-join on the extracted records; no HTML is
-    shuffled and no page is parsed twice.  Ranking happens later on the union.
+
+def ads_from_pass_rows(rows: DataFrame) -> DataFrame:
+    """Raw ads from the records of a page pass.
+
+    The local cut-off is a window over these narrow rows per (snapshot,
+    source), and board car links are matched to their ad pages with an
+    equi-join on the extracted records.  Ranking happens later on the union.
     """
-    routed = (pages.where(F.col("snapshot_id").isNotNull())
-              .withColumn("extractor", PG.extractor_expr(F.col("site"), F.col("url")))
-              .where(F.col("extractor").isNotNull())
-              .withColumn("status", PG.page_status_expr(F.col("site"), F.col("url"), F.col("html"))))
-    work_dir(pages.sparkSession)
-    # The pass output (records only, no HTML) feeds several branches; it is
-    # checkpointed to the shared folder so pages are parsed exactly once.
-    rows = E.map_pages(routed, _page_pass, PASS_SCHEMA,
-                       columns=(*PAGE_COLUMNS, "extractor", "status")).checkpoint(eager=True)
     first_end = F.min(F.when((F.col("kind") == "page") & F.col("is_end"), F.col("page_no"))).over(
         Window.partitionBy("snapshot_id", "source_no"))
     kept = (rows.withColumn("_first_end", first_end)
@@ -278,6 +283,16 @@ def ads_from_pages(pages: DataFrame) -> DataFrame:
     return auto.select(*RAW_AD_COLUMNS).unionByName(board.select(*RAW_AD_COLUMNS)).unionByName(cars)
 
 
+def ads_from_pages(pages: DataFrame) -> DataFrame:
+    """Raw ads of every routed snapshot, parsing each page exactly once.
+
+    The pass output (records only, no HTML) feeds several branches, so it is
+    checkpointed to the shared folder first; no HTML is shuffled.
+    """
+    work_dir(pages.sparkSession)
+    return ads_from_pass_rows(page_pass(pages).checkpoint(eager=True))
+
+
 def _match_board_links(links: DataFrame, ads: DataFrame) -> DataFrame:
     """Each board search link, in order, with its ad page's fields; an error
     row when the ad page is missing or unusable."""

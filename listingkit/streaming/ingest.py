@@ -83,11 +83,13 @@ def read_ads_table(spark: SparkSession, table: str) -> DataFrame:
 
 def ingest_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
                  max_files: int | None = None, single_file: bool = False) -> StreamingQuery:
-    """Stream captured pages: a status row per page, and the raw ad records of
-    ok routed search pages (unranked: a snapshot can span batches)."""
+    """Stream captured pages: a status row per page (``pages``), and the
+    records of one parse of every routed search page (``records``: end
+    flags, cards, board links and board ads).  Ranking is left to a later
+    batch job over the stored records, because a snapshot can span several
+    micro-batches; ``raw_ads_from_records`` builds its input."""
     report_table = os.path.join(out, "pages")
-    cards_table = os.path.join(out, "raw_cards")
-    board_table = os.path.join(out, "raw_board_ads")
+    records_table = os.path.join(out, "records")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = batch.withColumn(
@@ -96,21 +98,18 @@ def ingest_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
                                PG.page_status_expr(F.col("site"), F.col("url"), F.col("html")).alias("status"),
                                "extractor")
         _write_batch(report, report_table, batch_id)
-        usable = PG.ok_pages(routed)
-        cards = (CD.autoru_cards(usable.where(F.col("extractor") == "autoru_cards"), commercial=False)
-                 .unionByName(CD.autoru_cards(usable.where(F.col("extractor") == "autoru_commercial"), commercial=True))
-                 .unionByName(CD.avito_cards(usable.where(F.col("extractor") == "avito_cards")))
-                 .select(*CD.RAW_AD_COLUMNS))
-        _write_batch(cards, cards_table, batch_id)
-        board = usable.where((F.col("extractor") == "avito_cars") & F.col("page_no").isNull())
-        ads = CD.avito_car_ads(board).join(board.select("page_id", "snapshot_id", "captured_at"), "page_id")
-        _write_batch(ads, board_table, batch_id)
+        _write_batch(CD.page_pass(batch), records_table, batch_id)
 
     return (file_stream(spark, source, PAGE_CAPTURES, max_files, single_file).writeStream
             .foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def raw_ads_from_records(spark: SparkSession, out: str) -> DataFrame:
+    """Raw ads (stored-ad schema) from the records kept by ``ingest_pages``."""
+    return CD.ads_from_pass_rows(spark.read.parquet(os.path.join(out, "records")).drop("batch_id"))
+
+
 def capture_contacts(spark: SparkSession, source: str, log_table: str, checkpoint: str,
                      max_files: int | None = None, single_file: bool = False) -> StreamingQuery:
     """Stream captured ad pages into the contact log: one row per page with

@@ -111,3 +111,28 @@ def test_details_csv_round_trip(spark, scratch_dir):
     assert len(files) == 1
     back = spark.read.option("header", True).option("sep", ";").option("multiLine", True).csv(path).collect()
     assert [(r.volume, r.description, r.tags) for r in back] == [("1,5", "первая\nвторая", "a | b")]
+
+
+def test_page_stream_records_give_the_same_ads(spark, scratch_dir):
+    from collections import Counter
+
+    from listingkit.operators import cards as CD
+    from listingkit.sources.tables import Tables
+    from tests.compare import rows_of_spark
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.01")
+    landing = os.path.join(scratch_dir, "landing")
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    pages = Tables(spark, base).page_captures.orderBy("page_id").collect()
+    half = len(pages) // 2
+    write_file(spark, [tuple(r) for r in pages[:half]], PAGE_CAPTURES, landing, "part1")
+    S.ingest_pages(spark, landing, out, checkpoint).awaitTermination()
+    write_file(spark, [tuple(r) for r in pages[half:]], PAGE_CAPTURES, landing, "part2")
+    S.ingest_pages(spark, landing, out, checkpoint).awaitTermination()
+    S.ingest_pages(spark, landing, out, checkpoint).awaitTermination()
+    report = spark.read.parquet(os.path.join(out, "pages"))
+    assert report.count() == len(pages) == report.select("page_id").distinct().count()
+    streamed = Counter(rows_of_spark(S.raw_ads_from_records(spark, out))[1])
+    batch = Counter(rows_of_spark(CD.ads_from_pages(Tables(spark, base).page_captures))[1])
+    assert streamed == batch and sum(batch.values()) > 1000
