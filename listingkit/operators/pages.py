@@ -21,8 +21,8 @@ NOT_FOUND_HEADING = "Такой страницы"
 LOGIN_TEXT = "Войдите, чтобы пользоваться сервисом дальше"
 WITHDRAWN_TEXT = "Объявление снято с публикации"
 CHALLENGE_WORDS = ("капча", "captcha")
-# Characters at the end of a page inspected for its closing tag.
-TAIL_CHARS = 4096
+# White space removed from the end of a page before looking for its closing tag.
+TRAILING_SPACE = " \t\n\r\f\u000b"
 
 
 def title_text(html: Column) -> Column:
@@ -39,9 +39,10 @@ def page_status_expr(site: Column, url: Column, html: Column) -> Column:
     lowered = F.lower(title)
     challenge = lowered.contains(CHALLENGE_WORDS[0]) | lowered.contains(CHALLENGE_WORDS[1])
     login = site.isin(*AUTO_SITES) & (url.contains("auth") | html.contains(LOGIN_TEXT))
-    # Only the end of the page decides whether it is complete.
-    tail = F.substring(html, -TAIL_CHARS, TAIL_CHARS)
-    complete = F.lower(tail).rlike(r"</html>\s*$")
+    # Complete: with trailing white space removed, the page ends with </html>.
+    # Trimming works from the end of the text without decoding all of it.
+    trimmed = F.rtrim(html, F.lit(TRAILING_SPACE))
+    complete = F.lower(F.right(trimmed, F.lit(len("</html>")))) == F.lit("</html>")
     return (F.when(title.startswith("404") | heading, F.lit("not_found"))
             .when(challenge, F.lit("challenge"))
             .when(login, F.lit("login_wall"))
