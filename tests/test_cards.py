@@ -126,3 +126,50 @@ def test_export_views(spark):
                    "В наличии": "", "Ссылка": "https://x.example/1", "Цена со скидками": "2000000"}
     widths = {r.column: r.width for r in EX.column_widths(df, ["job_id"]).collect()}
     assert widths == {"mark_model": 10, "with_nds": 13, "tags": 7, "stock": 13, "link": 20, "price_with_discount": 13}
+
+
+def test_ad_details_report_follows_start_links(spark):
+    tasks = spark.createDataFrame([(1, "да", "Склад А", "https://auto.example/cabinet/sales/?dealer=1, https://auto.example/diler/x/"),
+                                   (2, "нет", "Склад Б", "https://auto.example/cabinet/sales/?dealer=1")],
+                                  "job_id long, active string, name string, links string")
+    cabinet = ('<div class="Listing__item"><a class="OfferSnippetRoyalSpec__title" href="https://auto.example/cars/new/sale/a/{0}/">A</a></div>')
+    ad = ('<div id="sale-data-attributes" data-bem=\'{{"sale-data-attributes": {{"markName": "Aster", "modelName": "M{0}",'
+          ' "price": {0}00000}}}}\'></div>')
+    pg = pages(spark,
+               (1, None, "авто.ру", "https://auto.example/cabinet/sales/?dealer=1&page=1", None, 1, T0,
+                doc(cabinet.format(1) + cabinet.format(2))),
+               (2, None, "авто.ру", "https://auto.example/cabinet/sales/?dealer=1&page=2", None, 2, T0,
+                doc(cabinet.format(1) + cabinet.format(3))),
+               (3, None, "авто.ру", "https://auto.example/cars/new/sale/a/1/", None, None, T0, doc(ad.format(1))),
+               (4, None, "авто.ру", "https://auto.example/cars/new/sale/a/2/", None, None, T0, doc(ad.format(2))),
+               (5, None, "авто.ру", "https://auto.example/cars/new/sale/a/3/", None, None, T0, doc(ad.format(3), title="404")))
+    rows = CD.ad_details_report(tasks, pg).orderBy("_order").collect()
+    assert [(r.job_id, r.model, r.price) for r in rows] == [(1, "M1", 100000), (1, "M2", 200000)]
+
+
+def test_market_size_chain(spark):
+    jobs = spark.createDataFrame([(1, "да", "Город", "Транспорт", "Автобусы", None, "https://board.example/c/g/bus"),
+                                  (2, "Нет", "Город", "Транспорт", "Прицепы", None, "https://board.example/c/g/trailer"),
+                                  (3, "да", "Город", "Транспорт", "Грузовики", "Самосвал", "https://board.example/c/g/none")],
+                                 "job_id long, active string, region string, goods_type string, type_of_vehicle string, "
+                                 "body_type string, url string")
+    row = ('<div data-marker="popular-rubricator/links/row"><a data-marker="popular-rubricator/link" href="/c/g/bus/{0}">{0}</a>'
+           '<span data-marker="popular-rubricator/count">{1}</span></div>')
+    pg = pages(spark,
+               (1, None, "авито", "https://board.example/c/g/bus", None, None, T0,
+                doc('<span data-marker="page-title/count">1 000</span>' + row.format("Aster", "600") + row.format("Brenna", "400"))),
+               (2, None, "авито", "https://board.example/c/g/bus", None, None, T0 + dt.timedelta(days=7),
+                doc('<span data-marker="page-title/count">1 100</span>')),
+               (3, None, "авито", "https://board.example/c/g/bus", None, None, T0 + dt.timedelta(days=8),
+                doc("x", title="404")),
+               (4, None, "авито", "https://board.example/c/g/trailer", None, None, T0, doc('<span data-marker="page-title/count">5</span>')))
+    from listingkit.operators import pages as PG
+
+    statuses = PG.with_status(pg).select("page_id", "url", "captured_at", "status")
+    report = M.market_size_report(jobs, statuses, E.page_totals_extract(pg))
+    assert sorted((r.job_id, r.page_id, r.total_count) for r in report.collect()) == [(1, 1, 1000), (1, 2, 1100)]
+    marks = M.market_mark_counts(report, E.mark_count_extract(pg)).collect()
+    assert sorted((r.page_id, r.row_no, r.mark, r["count"], r.total_count) for r in marks) == [
+        (1, 1, "Aster", 600, 1000), (1, 2, "Brenna", 400, 1000)]
+    trend = sorted((r.page_id, r.previous_total, r.change) for r in M.market_size_trend(report).collect())
+    assert trend == [(1, None, None), (2, 1000, 100)]
