@@ -5,7 +5,7 @@ WITH r AS (
     SELECT job_id, snapshot_id, mark_model, complectation, modification, year,
            bool_or(dealer = client_dealer) AS has_client,
            bool_or(dealer = client_dealer AND position_price = 1) AS cheapest,
-           bool_or(dealer IS DISTINCT FROM client_dealer AND price_with_discount_difference < 0) AS undercut,
+           bool_or(dealer <> client_dealer AND price_with_discount_difference < 0) AS undercut,
            bool_or(dealer = client_dealer AND price_with_discount IS NULL) AS unpriced
     FROM r GROUP BY ALL
 )
