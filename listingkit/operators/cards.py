@@ -47,8 +47,9 @@ def card_seq(source_no: Column, page_no: Column, item_no: Column) -> Column:
 
 
 def _slashes(*parts: Column) -> Column:
-    """Parts joined with '/', every '/' then padded with spaces."""
-    return F.replace(F.concat_ws("/", *parts), F.lit("/"), F.lit(" / "))
+    """Parts joined with '/', every '/' then set off by exactly one space on
+    each side (a part that already holds ' / ' keeps single spaces)."""
+    return F.regexp_replace(F.concat_ws("/", *parts), "[ \u00a0\u2009]*/[ \u00a0\u2009]*", " / ")
 
 
 # -- auto-site result cards --------------------------------------------------

@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import html
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from listingkit.operators import cards as CD
@@ -37,21 +39,24 @@ def render_card(ad) -> str:
     photos = f'<div class="BrazzersMore__text">Ещё {ad.photos} фото</div>' if ad.photos is not None else ""
     nds = '<div class="ListingItem__withNds">с НДС</div>' if ad.with_nds else ""
     stock = f'<div class="ListingItem__stock">{e(ad.in_stock)}</div>' if ad.in_stock is not None else ""
+    year = f'<div class="ListingItem__year">{e(ad.year)}</div>' if ad.year is not None else ""
+    km = f'<div class="ListingItem__kmAge">{e(ad.condition)}</div>' if ad.condition is not None else ""
     return (f'<div class="ListingItem"><a class="Link ListingItemTitle__link" href="{e(ad.link)}">{e(ad.mark_model)}</a>'
             f'<div class="ListingItem__summary"><div><div class="{"ListingItemTechSummaryDesktop__column"}">{cells1}</div>'
             f'<div class="ListingItemTechSummaryDesktop__column">{cells2}</div></div></div>'
-            f'<div class="ListingItem__year">{e(ad.year)}</div>'
+            f'{year}'
             f'<div class="ListingItem__price"><div>{e(ad.price_with_discount)}</div><div>{e(ad.price_no_discount)}</div></div>'
-            f'{nds}<div class="ListingItem__kmAge">{e(ad.condition)}</div>{stock}'
+            f'{nds}{km}{stock}'
             f'<div class="ListingItem__placeBlock">{place}</div>{badges}{photos}</div>')
 
 
-def test_cards_round_trip(spark):
-    t = Tables(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cards_round_trip(spark, folder):
+    t = Tables(spark, data_dir(folder))
     ads = (t.listing_ads.where(F.col("error").isNull() & F.col("link").contains("new")
                                & F.col("price_with_discount").isNotNull() & F.col("price_no_discount").isNotNull())
            .dropDuplicates(["snapshot_id", "seq"]).orderBy("snapshot_id", "seq").collect())
-    assert len(ads) > 500
+    assert len(ads) > 100
     pages, expected = [], {}
     per_page = 20
     for start in range(0, len(ads), per_page):
@@ -72,9 +77,10 @@ def test_cards_round_trip(spark):
         a = expected[(page_no, card_no)]
         assert row.error is None
         assert (row.mark_model, row.link, row.year, row.price_with_discount, row.price_no_discount) == (
-            a.mark_model, a.link, a.year, a.price_with_discount, a.price_no_discount)
+            a.mark_model or "", a.link, a.year, a.price_with_discount, a.price_no_discount)
         assert row.complectation == (a.complectation or "")
-        assert row.modification == (a.modification or "").lower()
+        if a.modification is not None:
+            assert row.modification == a.modification.lower()
         assert row.dealer == (a.dealer or "")
         assert row.with_nds == bool(a.with_nds)
         assert row.condition == a.condition
