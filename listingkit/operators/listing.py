@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingkit.functions import text as tx
-from listingkit.operators.ranking import MAX_ROWS_PER_TASK, Position, largest_group, with_plain_positions, with_positions
+from listingkit.operators.ranking import (DEFAULT_BUCKET_WIDTH, MAX_ROWS_PER_TASK, Position, largest_group,
+                                          with_plain_positions, with_positions)
 
 CONFIG = ["mark_model", "complectation", "modification", "year"]
 GROUP = ["snapshot_id", *CONFIG]
@@ -40,7 +41,8 @@ def distinct_ads(ads: DataFrame) -> DataFrame:
 RAW_TRIM = "_raw_trim"
 
 
-def ranked_rows(ads: DataFrame, max_rows_per_task: int | None = MAX_ROWS_PER_TASK) -> DataFrame:
+def ranked_rows(ads: DataFrame, max_rows_per_task: int | None = MAX_ROWS_PER_TASK,
+                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Distinct stored rows with both search positions.
 
     position_total counts every row of the snapshot, failures included;
@@ -60,7 +62,8 @@ def ranked_rows(ads: DataFrame, max_rows_per_task: int | None = MAX_ROWS_PER_TAS
         Position("position_actual", ("snapshot_id", "mark_model", RAW_TRIM, "modification", "year"), ok),
     ]
     small = max_rows_per_task is not None and largest_group(ads, "snapshot_id") <= max_rows_per_task
-    ranked = with_plain_positions(rows, "seq", positions) if small else with_positions(rows, "seq", positions)
+    ranked = (with_plain_positions(rows, "seq", positions) if small
+              else with_positions(rows, "seq", positions, width=bucket_width))
     return ranked.drop(RAW_TRIM)
 
 

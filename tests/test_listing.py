@@ -138,3 +138,17 @@ def test_split_report_numbering_matches_plain(spark):
     assert bag(R.competitor_report(offers, fan_out)) == bag(R.competitor_report(offers, fan_out, split=True))
     ranges = O.dealer_price_ranges(listing)
     assert bag(R.price_range_report(ranges, fan_out)) == bag(R.price_range_report(ranges, fan_out, split=True))
+
+
+def test_bucketed_positions_with_many_buckets(spark):
+    from collections import Counter
+
+    from tests.compare import rows_of_spark
+    from tests.conftest import data_dir
+    from listingkit.sources.tables import Tables
+
+    ads = Tables(spark, data_dir("sf0.01")).listing_ads
+    plain = L.ranked_rows(ads).select("snapshot_id", "seq", "position_total", "position_actual", "error")
+    # Width 7 splits every snapshot into hundreds of buckets.
+    split = L.ranked_rows(ads, None, bucket_width=7).select(*plain.columns)
+    assert Counter(rows_of_spark(plain)[1]) == Counter(rows_of_spark(split)[1])
