@@ -55,15 +55,23 @@ def ranked_rows(ads: DataFrame, max_rows_per_task: int | None = MAX_ROWS_PER_TAS
     bucketed positions split the snapshot over many tasks.  ``None`` always
     takes the bucketed path.
     """
-    rows = distinct_ads(ads).withColumn(RAW_TRIM, F.coalesce(F.col("complectation"), F.lit("")))
     ok = F.col("error").isNull()
-    positions = [
-        Position("position_total", ("snapshot_id",)),
-        Position("position_actual", ("snapshot_id", "mark_model", RAW_TRIM, "modification", "year"), ok),
-    ]
+    actual = Position("position_actual", ("snapshot_id", "mark_model", RAW_TRIM, "modification", "year"), ok)
     small = max_rows_per_task is not None and largest_group(ads, "snapshot_id") <= max_rows_per_task
-    ranked = (with_plain_positions(rows, "seq", positions) if small
-              else with_positions(rows, "seq", positions, width=bucket_width))
+    if small:
+        # Every snapshot, copies included, fits one task: one exchange on the
+        # snapshot and one sort by seq give the position among distinct rows
+        # (dense_rank) and mark repeated copies (same seq as the row before).
+        by_seq = Window.partitionBy("snapshot_id").orderBy("seq")
+        rows = (ads.withColumn("position_total", F.dense_rank().over(by_seq).cast("long"))
+                .withColumn("_copy", F.coalesce(F.lag("seq").over(by_seq) == F.col("seq"), F.lit(False)))
+                .where(~F.col("_copy")).drop("_copy")
+                .withColumn(RAW_TRIM, F.coalesce(F.col("complectation"), F.lit(""))))
+        ranked = with_plain_positions(rows, "seq", [actual])
+    else:
+        rows = distinct_ads(ads).withColumn(RAW_TRIM, F.coalesce(F.col("complectation"), F.lit("")))
+        ranked = with_positions(rows, "seq", [Position("position_total", ("snapshot_id",)), actual],
+                                width=bucket_width)
     return ranked.drop(RAW_TRIM)
 
 
