@@ -85,10 +85,21 @@ def end_flags(pages: DataFrame) -> DataFrame:
 
 
 def local_page_cutoff(pages: DataFrame) -> DataFrame:
+    """Search pages up to and including each search's first end page.
+
+    A page whose HTML holds none of the end-marker class names cannot be an
+    end page, so only pages holding one are parsed; the rest are known not
+    to end the results without leaving the JVM.
+    """
     searches = pages.where(F.col("snapshot_id").isNotNull())
-    flags = end_flags(searches)
+    html = F.col("html")
+    may_end = F.lit(False)
+    for marker in (*X.END_MARKERS, *X.NEXT_BUTTONS):
+        may_end = may_end | html.contains(marker)
+    flags = end_flags(searches.where(may_end))
     meta = searches.select("page_id", "snapshot_id", "source_no", "page_no")
-    return PG.keep_local_pages(meta.join(flags, "page_id"))
+    marked = meta.join(flags, "page_id", "left").withColumn("is_end", F.coalesce("is_end", F.lit(False)))
+    return PG.keep_local_pages(marked)
 
 
 def _totals(rec: dict) -> Iterable[dict]:
