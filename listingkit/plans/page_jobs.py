@@ -92,7 +92,9 @@ def capture_status_summary(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Stored ads of each snapshot against the site's advertised count."""
     t = Tables(spark, base)
-    return M.snapshot_completeness(t.listing_ads, t.page_captures, E.page_totals_extract(t.page_captures))
+    # Only pages of a snapshot can carry its advertised count.
+    search_pages = t.page_captures.where(F.col("snapshot_id").isNotNull())
+    return M.snapshot_completeness(t.listing_ads, search_pages, E.page_totals_extract(search_pages))
 
 
 def market_size_report(spark: SparkSession, base: str) -> DataFrame:
