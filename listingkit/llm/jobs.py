@@ -93,7 +93,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page after a round trip through WARC archives in the work folder."""
     path = run_folder(spark, "warc")
     warc.write_warc(warc.with_revisits(read(spark, folder, "pages")), path)
-    captures = warc.assemble(warc.read_records(spark, path))
+    records = warc.read_records(spark, path)
+    # Only the metadata is looked into, so the pages themselves stay out of the joins.
+    captures = warc.assemble(records.withColumn("payload", F.when(F.col("type") == "metadata", F.col("payload"))))
     field = lambda name: F.regexp_extract(F.decode("metadata.payload", "UTF-8"), rf"(?m)^{name}: (-?\d+)", 1)
     return captures.select(
         F.nullif(field("page_id"), F.lit("")).cast("long").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
