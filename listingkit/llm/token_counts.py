@@ -33,10 +33,12 @@ PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 #: A block ends at this many characters or documents.
 BLOCK_CHARACTERS = 12_000_000
 BLOCK_DOCUMENTS = 1 << 16
+#: Places whose pieces are added up before they are sent on.
+PLACES = 3_000_000
 #: Longer texts are split into parts at a space after a word.
 PART = 1_000_000
 
-BLOCKS = "block string, token string, places binary, doc_ids array<long>, n_bytes array<long>, n_tokens array<long>"
+BLOCKS = "block string, token string, places binary, pieces binary, doc_ids array<long>, n_bytes array<long>, n_tokens array<long>"
 
 
 def settled(text: str) -> bool:
@@ -135,8 +137,8 @@ class Block:
         one = lambda values: pa.array([values] + [None] * n, pa.list_(pa.int64()))
         return pa.RecordBatch.from_arrays([
             pa.array([name] * (n + 1)), pa.concat_arrays([pa.nulls(1, pa.string()), distinct.take(pa.array(code[starts])).cast(pa.string())]),
-            pa.concat_arrays([pa.nulls(1, pa.binary()), places]), one(self.doc_ids), one(self.n_bytes), one(n_tokens.tolist())],
-            ["block", "token", "places", "doc_ids", "n_bytes", "n_tokens"])
+            pa.concat_arrays([pa.nulls(1, pa.binary()), places]), pa.nulls(n + 1, pa.binary()), one(self.doc_ids), one(self.n_bytes), one(n_tokens.tolist())],
+            ["block", "token", "places", "pieces", "doc_ids", "n_bytes", "n_tokens"])
 
 
 def blocks(docs: DataFrame, path: str) -> DataFrame:
@@ -167,6 +169,7 @@ def count_pieces(rows: DataFrame, path: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, last, last_pieces = pieces(path), None, 0
+        held, size = [], 0
         for batch in batches:
             documents = batch.filter(pc.is_null(batch["token"]))
             if len(documents):
@@ -179,26 +182,32 @@ def count_pieces(rows: DataFrame, path: str) -> DataFrame:
             fresh = counter.count(tokens[tokens[0] == last:])
             found = np.concatenate([[last_pieces], fresh]) if tokens[0] == last else fresh
             last, last_pieces = tokens[-1], found[-1]
-            yield from per_place(batch, found[coded.indices.to_numpy()])
+            held.append((batch["block"], batch["places"], found[coded.indices.to_numpy()]))
+            size += pc.sum(pc.binary_length(batch["places"])).as_py() // 2
+            if size >= PLACES:
+                yield per_place(held)
+                held, size = [], 0
+        if held:
+            yield per_place(held)
 
     return rows.mapInArrow(work, BLOCKS)
 
 
-def per_place(batch: pa.RecordBatch, n_pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per block in the batch: places, and the pieces found at each."""
-    coded = batch["block"].dictionary_encode()
-    sizes = pc.binary_length(batch["places"]).to_numpy() // 2
-    place = np.frombuffer(b"".join(batch["places"].to_pylist()), np.uint16).astype(np.int64)
+def per_place(held: list[tuple[pa.Array, pa.Array, np.ndarray]]) -> pa.RecordBatch:
+    """One row per block: its places, and the pieces found at each."""
+    coded = pa.chunked_array([block for block, _, _ in held]).combine_chunks().dictionary_encode()
+    sizes = np.concatenate([pc.binary_length(places).to_numpy() for _, places, _ in held]) // 2
+    place = np.frombuffer(b"".join(p for _, places, _ in held for p in places.to_pylist()), np.uint16)
     key, at = np.unique(np.repeat(coded.indices.to_numpy().astype(np.int64), sizes) << 16 | place, return_inverse=True)
-    total = np.bincount(at, np.repeat(n_pieces, sizes)).astype(np.int64)
+    total = np.bincount(at, np.repeat(np.concatenate([n for _, _, n in held]), sizes)).astype(np.int64)
     starts = np.flatnonzero(np.diff(key >> 16, prepend=-1))
-    ends = np.append(starts[1:], len(key))
-    empty = pa.nulls(len(starts), pa.list_(pa.int64()))
-    yield pa.RecordBatch.from_arrays([
-        coded.dictionary.take(pa.array(key[starts] >> 16)), pa.nulls(len(starts), pa.string()),
-        pa.array([(key[a:b] & 0xFFFF).astype(np.uint16).tobytes() for a, b in zip(starts, ends)], pa.binary()),
-        empty, empty, pa.array([total[a:b] for a, b in zip(starts, ends)], pa.list_(pa.int64()))],
-        ["block", "token", "places", "doc_ids", "n_bytes", "n_tokens"])
+    parts = list(zip(starts, np.append(starts[1:], len(key))))
+    binary = lambda values: pa.array([values[a:b].tobytes() for a, b in parts], pa.binary())
+    empty = pa.nulls(len(parts), pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([
+        coded.dictionary.take(pa.array(key[starts] >> 16)), pa.nulls(len(parts), pa.string()),
+        binary((key & 0xFFFF).astype(np.uint16)), binary(total), empty, empty, empty],
+        ["block", "token", "places", "pieces", "doc_ids", "n_bytes", "n_tokens"])
 
 
 def _documents(block: pd.DataFrame) -> pd.DataFrame:
@@ -206,8 +215,8 @@ def _documents(block: pd.DataFrame) -> pd.DataFrame:
     whole = block["places"].isna()
     head = block[whole].iloc[0]
     total = np.array(head["n_tokens"], np.int64)
-    for places, n_tokens in zip(block.loc[~whole, "places"], block.loc[~whole, "n_tokens"]):
-        total[np.frombuffer(places, np.uint16)] += n_tokens
+    for places, found in zip(block.loc[~whole, "places"], block.loc[~whole, "pieces"]):
+        total[np.frombuffer(places, np.uint16)] += np.frombuffer(found, np.int64)
     return pd.DataFrame({"doc_id": pd.array(head["doc_ids"], "Int64"), "n_bytes": head["n_bytes"], "n_tokens": total})
 
 
