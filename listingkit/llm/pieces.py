@@ -27,7 +27,7 @@ from listingkit.session import ship_package
 
 SPACE = "▁"
 #: Characters of text that are encoded together.
-BATCH_CHARACTERS = 12_000_000
+BATCH_CHARACTERS = 3_000_000
 #: Sorts after every character, and is in no piece.
 _END = 0x110000
 
