@@ -38,7 +38,7 @@ PLACES = 3_000_000
 #: Longer texts are split into parts at a space after a word.
 PART = 1_000_000
 
-BLOCKS = "block string, token string, places binary, pieces binary, doc_ids array<long>, n_bytes array<long>, n_tokens array<long>"
+BLOCKS = "block string, token string, places binary, pieces binary, documents binary"
 
 
 def settled(text: str) -> bool:
@@ -134,11 +134,11 @@ class Block:
         offsets = np.append(starts, len(code)).astype(np.int32) * 2
         places = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(place)])
         n = len(starts)
-        one = lambda values: pa.array([values] + [None] * n, pa.list_(pa.int64()))
+        documents = np.array([[i is not None for i in self.doc_ids], [i or 0 for i in self.doc_ids], self.n_bytes, n_tokens], np.int64)
         return pa.RecordBatch.from_arrays([
             pa.array([name] * (n + 1)), pa.concat_arrays([pa.nulls(1, pa.string()), distinct.take(pa.array(code[starts])).cast(pa.string())]),
-            pa.concat_arrays([pa.nulls(1, pa.binary()), places]), pa.nulls(n + 1, pa.binary()), one(self.doc_ids), one(self.n_bytes), one(n_tokens.tolist())],
-            ["block", "token", "places", "pieces", "doc_ids", "n_bytes", "n_tokens"])
+            pa.concat_arrays([pa.nulls(1, pa.binary()), places]), pa.nulls(n + 1, pa.binary()),
+            pa.array([documents.tobytes()] + [None] * n, pa.binary())], ["block", "token", "places", "pieces", "documents"])
 
 
 def blocks(docs: DataFrame, path: str) -> DataFrame:
@@ -203,21 +203,20 @@ def per_place(held: list[tuple[pa.Array, pa.Array, np.ndarray]]) -> pa.RecordBat
     starts = np.flatnonzero(np.diff(key >> 16, prepend=-1))
     parts = list(zip(starts, np.append(starts[1:], len(key))))
     binary = lambda values: pa.array([values[a:b].tobytes() for a, b in parts], pa.binary())
-    empty = pa.nulls(len(parts), pa.list_(pa.int64()))
     return pa.RecordBatch.from_arrays([
         coded.dictionary.take(pa.array(key[starts] >> 16)), pa.nulls(len(parts), pa.string()),
-        binary((key & 0xFFFF).astype(np.uint16)), binary(total), empty, empty, empty],
-        ["block", "token", "places", "pieces", "doc_ids", "n_bytes", "n_tokens"])
+        binary((key & 0xFFFF).astype(np.uint16)), binary(total), pa.nulls(len(parts), pa.binary())],
+        ["block", "token", "places", "pieces", "documents"])
 
 
 def _documents(block: pd.DataFrame) -> pd.DataFrame:
     """Add up a block; its rows hold no more entries than its texts have pre-tokens."""
     whole = block["places"].isna()
-    head = block[whole].iloc[0]
-    total = np.array(head["n_tokens"], np.int64)
+    has_id, doc_ids, n_bytes, n_tokens = np.frombuffer(block.loc[whole, "documents"].iloc[0], np.int64).reshape(4, -1)
+    total = n_tokens.copy()
     for places, found in zip(block.loc[~whole, "places"], block.loc[~whole, "pieces"]):
         total[np.frombuffer(places, np.uint16)] += np.frombuffer(found, np.int64)
-    return pd.DataFrame({"doc_id": pd.array(head["doc_ids"], "Int64"), "n_bytes": head["n_bytes"], "n_tokens": total})
+    return pd.DataFrame({"doc_id": pd.Series(doc_ids, dtype="Int64").where(has_id == 1), "n_bytes": n_bytes, "n_tokens": total})
 
 
 def token_counts(docs: DataFrame, path: str) -> DataFrame:
