@@ -91,17 +91,18 @@ def description(root: Node) -> str | None:
         return None
     pieces: list[str] = []
 
-    def walk(node: Node, in_span: bool) -> None:
-        for child in node.children:
-            if isinstance(child, str):
-                if in_span:
-                    pieces.append(child)
-            elif child.tag == "br":
-                pieces.append("\n")
-            else:
-                walk(child, in_span or child.tag == "span")
-
-    walk(box, False)
+    # A stack of its own copes with any depth of nesting.
+    waiting: list[tuple[Node | str, bool]] = [(child, False) for child in reversed(box.children)]
+    while waiting:
+        item, in_span = waiting.pop()
+        if isinstance(item, str):
+            if in_span:
+                pieces.append(item)
+        elif item.tag == "br":
+            pieces.append("\n")
+        else:
+            inside = in_span or item.tag == "span"
+            waiting.extend((child, inside) for child in reversed(item.children))
     return "".join(pieces)
 
 

@@ -92,20 +92,19 @@ class Node:
 
     def outer_html(self) -> str:
         out: list[str] = []
-        self._write(out)
+        waiting: list[Node | str] = [self]
+        while waiting:
+            item = waiting.pop()
+            if isinstance(item, str):
+                out.append(item)
+                continue
+            attrs = "".join(f' {k}="{v}"' if v is not None else f" {k}" for k, v in item.attrs.items())
+            out.append(f"<{item.tag}{attrs}>")
+            if item.tag not in VOID:
+                waiting.append(f"</{item.tag}>")
+            waiting.extend(reversed(item.children))
         return "".join(out)
 
-    def _write(self, out: list[str]) -> None:
-        attrs = "".join(f' {k}="{v}"' if v is not None else f" {k}" for k, v in self.attrs.items())
-        out.append(f"<{self.tag}{attrs}>")
-        for c in self.children:
-            if isinstance(c, str):
-                out.append(c)
-            else:
-                c._write(out)
-        if self.tag not in VOID:
-            out.append(f"</{self.tag}>")
-
 
 class Index:
     """One walk over a subtree, answering class and tag lookups afterwards."""

@@ -9,6 +9,7 @@ HTML is ever shuffled; joins happen on the extracted records.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -200,10 +201,20 @@ def unpack_sale_attributes(raw_json: Column) -> list[Column]:
     return [c.alias(n) for n, c in sale_attribute_map(raw_json).items()]
 
 
+def valid_json(text: str) -> bool:
+    """True for strict JSON; Spark's reader also takes single quotes and
+    ignores what follows the first object."""
+    try:
+        json.loads(text)
+    except (ValueError, RecursionError):
+        return False
+    return True
+
+
 def _sale(rec: dict) -> Iterable[dict]:
     raw = X.sale_attributes(parse(rec["html"]))
     if raw is not None:
-        yield {"page_id": rec["page_id"], "sale_json": raw}
+        yield {"page_id": rec["page_id"], "sale_json": raw if valid_json(raw) else None}
 
 
 def sale_attribute_unpack(pages: DataFrame) -> DataFrame:
@@ -225,7 +236,7 @@ def spec_column_map() -> dict[str, Column]:
     """Typed specification columns from the raw labelled texts, by name."""
     first_word = F.get(F.split(F.col("engine"), "[ \t\n\u00a0\u2009]+"), 0)
     cols = {c: F.col(c) for c in ("body", "engine")}
-    cols["volume"] = first_word.try_cast("double")
+    cols["volume"] = F.when(first_word.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), first_word.try_cast("double"))
     cols.update({c: F.col(c) for c in ("drive", "color", "vin", "complectation")})
     cols["run"] = tx.all_digits_long("run_text")
     cols.update({c: tx.all_digits_long(f"{c}_text") for c in DISCOUNT_FIELDS})

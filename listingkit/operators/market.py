@@ -88,20 +88,20 @@ def snapshot_completeness(ads: DataFrame, pages: DataFrame, totals: DataFrame) -
         (F.col("advertised_count") - F.col("ads")).alias("shortfall"))
 
 
-def oversized_search_split(roots: DataFrame, captures: DataFrame, links: DataFrame, cap: int,
-                           max_depth: int = 32) -> DataFrame:
+def oversized_search_split(roots: DataFrame, captures: DataFrame, links: DataFrame, cap: int) -> DataFrame:
     """Leaf searches covering each root job's market.
 
     ``roots`` holds job_id and url; ``captures`` one row per url with its
     latest capture's page_id and advertised total; ``links`` the category
     links (page_id, link) of captured pages.  Each level is one join; the
-    loop ends when no search is replaced (or after ``max_depth`` levels,
-    where the remaining oversized searches are kept as ``truncated``).
+    loop ends when no search is replaced.  It always ends, since no search is
+    looked at twice.  An oversized search without subcategories is kept as
+    ``truncated``.
     """
     frontier = roots.select("job_id", "url", F.lit(0).alias("depth"))
     visited = frontier.select("job_id", "url")
     leaves = []
-    for _ in range(max_depth + 1):
+    while True:
         looked = frontier.join(captures, "url", "left")
         oversized = F.col("total_count") > F.lit(cap)
         status = (F.when(F.col("page_id").isNull(), F.lit("missing"))
@@ -128,9 +128,6 @@ def oversized_search_split(roots: DataFrame, captures: DataFrame, links: DataFra
             break
         visited = visited.unionByName(nxt.select("job_id", "url"))
         frontier = nxt
-    else:
-        leaves.append(frontier.join(captures, "url", "left")
-                      .select("job_id", "url", "depth", "total_count", F.lit("truncated").alias("status")))
     out = leaves[0]
     for part in leaves[1:]:
         out = out.unionByName(part)

@@ -40,7 +40,8 @@ def run_competitor_reports(spark: SparkSession, base: str, out: str) -> dict[str
     ads = t.listing_ads.join(fan_out.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
     ranked = L.ranked_rows(ads)
     paths = {k: os.path.join(out, k) for k in ("history", "comparison", "rejects")}
-    H.append_history(ads, ads, t.search_snapshots, paths["history"])
+    # Dates are rewritten whole, so they need the ads of inactive jobs too.
+    H.append_history(ads, t.listing_ads, t.search_snapshots, paths["history"])
     report = R.competitor_report(O.dealer_offers(L.clean_listing(ranked, t.search_snapshots)), fan_out)
     sinks.write_reports(_dated(report, fan_out), paths["comparison"], ["job_id", "capture_date"],
                         ["snapshot_id", "row_no"])

@@ -72,6 +72,7 @@ def details_csv_export(spark: SparkSession, base: str, run_date: dt.date = P.RUN
     written = StructType([StructField(c, StringType()) for c in details.columns if c not in ("job_id", "run_date")]
                          + [StructField("job_id", LongType()), StructField("run_date", DateType())])
     return (spark.read.schema(written).option("header", True).option("sep", ";").option("multiLine", True)
+            .option("escape", '"')
             .csv(path))
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,7 +52,9 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
 def _existing(spark: SparkSession, table: str, batch_id: int, columns: list[str]) -> DataFrame | None:
     try:
         stored = spark.read.parquet(table)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return stored.where(F.col("batch_id") != batch_id).select(*columns)
 
