@@ -143,7 +143,7 @@ def mask_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     Overlapping spans become one mark.  Texts without secrets stay as they
     are, NULL included.  ``n_chars``, if present, follows a changed text.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text")
     spotted = find_secrets(rows, rules)
 
     def join(state: Column, span: Column) -> Column:

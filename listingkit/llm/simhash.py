@@ -170,7 +170,9 @@ def one_of_each(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
     grouped = stored(near_duplicates(docs, shingle, bits), "near-duplicates")
     staying = grouped.where("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
     staying = stored(staying, "staying-documents")
-    once = docs.join(staying.where("n = 1 or doc_id is null"), docs["doc_id"].eqNullSafe(staying["doc_id"]), "left_semi")
+    # The ids grow with the documents, so they are never broadcast; the texts are shuffled once.
+    single = staying.where("n = 1 or doc_id is null").hint("merge")
+    once = docs.join(single, docs["doc_id"].eqNullSafe(single["doc_id"]), "left_semi")
     # Stored apart, so that the usual few are broadcast and the texts stay put.
     twice = stored(staying.where("n > 1 and doc_id is not null").select("doc_id"), "repeated-documents")
     repeated = docs.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"])
