@@ -40,6 +40,10 @@ NEW_CONDITION = "новый"
 PAGE_COLUMNS = ("page_id", "snapshot_id", "source_no", "page_no", "captured_at", "url", "html")
 
 
+# Cards are ranked in buckets of this many numbers: 64 pages.
+SEQ_BUCKET = 1 << 26
+
+
 def card_seq(source_no: Column, page_no: Column, item_no: Column) -> Column:
     """Order of a card within its snapshot: source, then page, then item."""
     return ((F.coalesce(source_no, F.lit(0)).cast("long") * F.lit(1 << 40))

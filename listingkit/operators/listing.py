@@ -9,12 +9,11 @@ specs cleaned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingkit.functions import text as tx
-from listingkit.operators.ranking import (DEFAULT_BUCKET_WIDTH, MAX_ROWS_PER_TASK, Position, largest_group,
-                                          with_plain_positions, with_positions)
+from listingkit.operators.ranking import DEFAULT_BUCKET_WIDTH, Position, with_group_offsets, with_positions
 
 CONFIG = ["mark_model", "complectation", "modification", "year"]
 GROUP = ["snapshot_id", *CONFIG]
@@ -41,38 +40,19 @@ def distinct_ads(ads: DataFrame) -> DataFrame:
 RAW_TRIM = "_raw_trim"
 
 
-def ranked_rows(ads: DataFrame, max_rows_per_task: int | None = MAX_ROWS_PER_TASK,
-                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def ranked_rows(ads: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Distinct stored rows with both search positions.
 
     position_total counts every row of the snapshot, failures included;
     position_actual counts the snapshot's ads sharing the raw configuration
     texts (a missing trim read as ''), and is NULL on failed rows.
-
-    The largest snapshot is measured first: within ``max_rows_per_task``
-    rows, both positions are plain windows over one exchange on the
-    snapshot, which later steps keyed by snapshot reuse; beyond it, the
-    bucketed positions split the snapshot over many tasks.  ``None`` always
-    takes the bucketed path.
     """
     ok = F.col("error").isNull()
-    actual = Position("position_actual", ("snapshot_id", "mark_model", RAW_TRIM, "modification", "year"), ok)
-    small = max_rows_per_task is not None and largest_group(ads, "snapshot_id") <= max_rows_per_task
-    if small:
-        # Every snapshot, copies included, fits one task: one exchange on the
-        # snapshot and one sort by seq give the position among distinct rows
-        # (dense_rank) and mark repeated copies (same seq as the row before).
-        by_seq = Window.partitionBy("snapshot_id").orderBy("seq")
-        rows = (ads.withColumn("position_total", F.dense_rank().over(by_seq).cast("long"))
-                .withColumn("_copy", F.coalesce(F.lag("seq").over(by_seq) == F.col("seq"), F.lit(False)))
-                .where(~F.col("_copy")).drop("_copy")
-                .withColumn(RAW_TRIM, F.coalesce(F.col("complectation"), F.lit(""))))
-        ranked = with_plain_positions(rows, "seq", [actual])
-    else:
-        rows = distinct_ads(ads).withColumn(RAW_TRIM, F.coalesce(F.col("complectation"), F.lit("")))
-        ranked = with_positions(rows, "seq", [Position("position_total", ("snapshot_id",)), actual],
-                                width=bucket_width)
-    return ranked.drop(RAW_TRIM)
+    rows = distinct_ads(ads).withColumn(RAW_TRIM, F.coalesce(F.col("complectation"), F.lit("")))
+    return with_positions(rows, "seq", [
+        Position("position_total", ("snapshot_id",)),
+        Position("position_actual", ("snapshot_id", "mark_model", RAW_TRIM, "modification", "year"), ok),
+    ], width=bucket_width).drop(RAW_TRIM)
 
 
 def clean_listing(ranked: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -95,8 +75,8 @@ def clean_listing(ranked: DataFrame, snapshots: DataFrame) -> DataFrame:
     return cleaned.join(regions, "snapshot_id", "left").select(*LISTING_COLUMNS)
 
 
-def listing_clean(ads: DataFrame, snapshots: DataFrame) -> DataFrame:
-    return clean_listing(ranked_rows(ads), snapshots)
+def listing_clean(ads: DataFrame, snapshots: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    return clean_listing(ranked_rows(ads, bucket_width), snapshots)
 
 
 def extraction_rejects(ranked: DataFrame) -> DataFrame:
@@ -104,27 +84,15 @@ def extraction_rejects(ranked: DataFrame) -> DataFrame:
     return ranked.where(F.col("error").isNotNull()).select("snapshot_id", "seq", "position_total", "error")
 
 
-def listing_row_order(listing: DataFrame, split: bool = False) -> DataFrame:
+def listing_row_order(listing: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Display order of the listing sheet: by configuration, then search order.
 
-    With ``split`` the order is assembled without sorting a whole snapshot in
-    one task: each configuration's offset comes from pre-aggregated counts,
-    and the rank inside a configuration uses bucketed positions.
+    No task sorts a whole snapshot or configuration: each configuration's
+    offset comes from pre-aggregated counts, and the rank inside it from
+    buckets of position_actual.  Raw texts that clean to one configuration
+    share positions; position_total puts those in order.
     """
-    order = [F.col(c).asc_nulls_last() for c in (*CONFIG, "position_actual", "position_total")]
-    if not split:
-        w = Window.partitionBy("snapshot_id").orderBy(*order)
-        return listing.select("snapshot_id", "seq", F.row_number().over(w).cast("long").alias("row_no"))
-    # Rank inside a configuration by (position_actual, position_total), packed
-    # into one integral key; position_total is unique in the snapshot.
-    key = F.col("position_actual") * F.lit(1 << 32) + F.col("position_total")
-    rows = listing.select("snapshot_id", "seq", *CONFIG, key.alias("_key"))
-    within = with_positions(rows, "_key", [Position("_in_cfg", ("snapshot_id", *CONFIG))])
-    counts = listing.groupBy("snapshot_id", *CONFIG).agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy("snapshot_id").orderBy(*[F.col(c).asc_nulls_last() for c in CONFIG])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*[F.col(c).alias(f"_o_{c}") for c in ("snapshot_id", *CONFIG)],
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    cond = [within[c].eqNullSafe(offsets[f"_o_{c}"]) for c in ("snapshot_id", *CONFIG)]
-    return within.join(offsets, cond).select(
-        "snapshot_id", "seq", (F.col("_offset") + F.col("_in_cfg")).cast("long").alias("row_no"))
+    rows = listing.select("snapshot_id", "seq", *CONFIG, "position_actual", "position_total")
+    within = with_positions(rows, "position_actual", [Position("_in_group", ("snapshot_id", *CONFIG))],
+                            width=bucket_width, ties=("position_total",))
+    return with_group_offsets(within, rows, ["snapshot_id"], CONFIG, "row_no").select("snapshot_id", "seq", "row_no")

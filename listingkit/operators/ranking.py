@@ -13,10 +13,7 @@ Several positions over groups that all contain the snapshot share one
 exchange on (snapshot_id, bucket): every window partitioned by a superset
 of those columns is satisfied by it.
 
-When the largest group is known to be small (``largest_group`` measures it
-with one partial aggregation), plain windows over one exchange on the
-snapshot are cheaper and just as safe; ``with_positions`` is the path for
-data where one snapshot is too large for one task.
+The plan is the same at every size, and building it starts no job.
 """
 
 from __future__ import annotations
@@ -28,8 +25,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
 BUCKET = "_rank_bucket"
-# Largest snapshot (in stored rows) that one task may sort on its own.
-MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -42,7 +37,7 @@ class Position:
     where: Column | None = None
 
 
-def _offsets(df: DataFrame, pos: Position, order_col: str, tag: str) -> DataFrame:
+def _offsets(df: DataFrame, pos: Position, tag: str) -> DataFrame:
     rows = df if pos.where is None else df.where(pos.where)
     counts = rows.groupBy(*pos.keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*pos.keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -53,77 +48,48 @@ def _offsets(df: DataFrame, pos: Position, order_col: str, tag: str) -> DataFram
 
 
 def with_positions(df: DataFrame, order_col: str, positions: list[Position],
-                   width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   width: int = DEFAULT_BUCKET_WIDTH, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add each position as a 1-based long column (NULL where its ``where``
-    does not hold).  ``order_col`` is integral and unique per snapshot;
-    NULL key values form groups of their own."""
+    does not hold).  ``order_col`` is integral and, apart from a few rows that
+    ``ties`` put in order, unique per group; NULL key values form groups of
+    their own."""
     out = df.withColumn(BUCKET, F.expr(f"`{order_col}` div {int(width)}"))
     base = out
     for i, pos in enumerate(positions):
         tag = f"p{i}"
-        offs = _offsets(base, pos, order_col, tag)
+        offs = _offsets(base, pos, tag)
         cond = [out[k].eqNullSafe(offs[f"_{tag}_k{j}"]) for j, k in enumerate(pos.keys)]
         cond.append(out[BUCKET] == offs[f"_{tag}_b"])
         out = out.join(offs, cond, "left" if pos.where is not None else "inner")
     for i, pos in enumerate(positions):
         tag = f"p{i}"
         flag = [] if pos.where is None else [pos.where]
-        w = Window.partitionBy(pos.keys[0], BUCKET, *pos.keys[1:], *flag).orderBy(order_col)
+        w = Window.partitionBy(pos.keys[0], BUCKET, *pos.keys[1:], *flag).orderBy(order_col, *ties)
         number = (F.row_number().over(w) + F.col(f"_{tag}_offset")).cast("long")
         out = out.withColumn(pos.out, number if pos.where is None else F.when(pos.where, number))
     helpers = [c for c in out.columns if c == BUCKET or c.startswith("_p") and "_" in c[1:]]
     return out.drop(*helpers)
 
 
-_MEASURED: dict[tuple[str, int, str], int] = {}
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the largest group of ``key`` (0 for no rows).
-
-    One aggregation over the key column alone; only a single number reaches
-    the driver.  The result is remembered per application and plan: it only
-    chooses between plans that give the same rows, so a stale value can cost
-    speed but never change a result.
-    """
-    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key)
-    if memo not in _MEASURED:
-        top = df.groupBy(key).count().agg(F.max("count")).first()[0]
-        _MEASURED[memo] = int(top or 0)
-    return _MEASURED[memo]
-
-
-def with_plain_positions(df: DataFrame, order_col: str, positions: list[Position]) -> DataFrame:
-    """The same positions as ``with_positions`` with plain windows.
-
-    The first position must be over the snapshot alone, so its exchange
-    (on the snapshot column) also serves every later, finer window.
-    """
-    out = df
-    for pos in positions:
-        flag = [] if pos.where is None else [pos.where]
-        w = Window.partitionBy(*pos.keys, *flag).orderBy(order_col)
-        number = F.row_number().over(w).cast("long")
-        out = out.withColumn(pos.out, number if pos.where is None else F.when(pos.where, number))
-    return out
-
-
 def numbered_by_groups(df: DataFrame, sheet: list[str], groups: list[str], within: list[Column],
                        out: str) -> DataFrame:
     """Row numbers per ``sheet`` ordered by ``groups`` (NULLs last), then by
-    ``within``, without sorting a whole sheet in one task.
-
-    Each group's offset comes from pre-aggregated group counts, and the rank
-    inside a group is a window over that group alone.
-    """
+    ``within``, without sorting a whole sheet in one task: the rank inside a
+    group is a window over that group alone."""
     inside = Window.partitionBy(*sheet, *groups).orderBy(*within)
-    ranked = df.withColumn("_in_group", F.row_number().over(inside))
-    counts = df.groupBy(*sheet, *groups).agg(F.count(F.lit(1)).alias("_n"))
+    return with_group_offsets(df.withColumn("_in_group", F.row_number().over(inside)), df, sheet, groups, out)
+
+
+def with_group_offsets(ranked: DataFrame, rows: DataFrame, sheet: list[str], groups: list[str], out: str) -> DataFrame:
+    """Turn ``_in_group``, the rank inside a group, into the row number ``out``
+    in the sheet.  ``rows`` holds the rows of ``ranked``; they are counted per
+    group before the shuffle, and only these counts are put in order."""
+    keys = [*sheet, *groups]
     before = (Window.partitionBy(*sheet).orderBy(*[F.col(g).asc_nulls_last() for g in groups])
               .rowsBetween(Window.unboundedPreceding, -1))
-    keys = [*sheet, *groups]
-    offsets = counts.select(*[F.col(k).alias(f"_g_{i}") for i, k in enumerate(keys)],
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_group_offset"))
+    offsets = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(k).alias(f"_g_{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_group_offset"))
     cond = [ranked[k].eqNullSafe(offsets[f"_g_{i}"]) for i, k in enumerate(keys)]
     return (ranked.join(offsets, cond)
             .withColumn(out, (F.col("_group_offset") + F.col("_in_group")).cast("long"))

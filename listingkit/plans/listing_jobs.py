@@ -15,7 +15,6 @@ from listingkit.operators import jobs as J
 from listingkit.operators import listing as L
 from listingkit.operators import offers as O
 from listingkit.operators import report as R
-from listingkit.operators.ranking import MAX_ROWS_PER_TASK, largest_group
 from listingkit.plans import params as P
 from listingkit.sources.tables import Tables
 
@@ -34,7 +33,7 @@ def extraction_rejects(spark: SparkSession, base: str) -> DataFrame:
 def listing_row_order(spark: SparkSession, base: str) -> DataFrame:
     """Display order of each snapshot's listing sheet."""
     t = Tables(spark, base)
-    return L.listing_row_order(L.listing_clean(t.listing_ads, t.search_snapshots), split=_oversized(t))
+    return L.listing_row_order(L.listing_clean(t.listing_ads, t.search_snapshots))
 
 
 def dealer_offers(spark: SparkSession, base: str) -> DataFrame:
@@ -58,15 +57,16 @@ def distinct_searches(spark: SparkSession, base: str) -> DataFrame:
     return J.distinct_searches(Tables(spark, base).report_jobs)
 
 
-def _oversized(t: Tables) -> bool:
-    """Whether the largest snapshot is too large for one task."""
-    return largest_group(t.listing_ads, "snapshot_id") > MAX_ROWS_PER_TASK
+def _reported_listing(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned listing of the snapshots that a report job uses; the others are never ranked."""
+    t = Tables(spark, base)
+    ads = t.listing_ads.join(client_search_fan_out(spark, base).select("snapshot_id"), "snapshot_id", "left_semi")
+    return L.listing_clean(ads, t.search_snapshots)
 
 
 def competitor_report(spark: SparkSession, base: str) -> DataFrame:
     """Comparison with each active job's client over all snapshots of its search."""
-    t = Tables(spark, base)
-    return R.competitor_report(dealer_offers(spark, base), client_search_fan_out(spark, base), split=_oversized(t))
+    return R.competitor_report(O.dealer_offers(_reported_listing(spark, base)), client_search_fan_out(spark, base))
 
 
 def comparison_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -86,9 +86,7 @@ def dealer_price_ranges(spark: SparkSession, base: str) -> DataFrame:
 
 def price_range_report(spark: SparkSession, base: str) -> DataFrame:
     """Each job's dealer price ranges where its client also sells."""
-    t = Tables(spark, base)
-    return R.price_range_report(dealer_price_ranges(spark, base), client_search_fan_out(spark, base),
-                                split=_oversized(t))
+    return R.price_range_report(O.dealer_price_ranges(_reported_listing(spark, base)), client_search_fan_out(spark, base))
 
 
 def repeat_suppression(spark: SparkSession, base: str) -> DataFrame:
@@ -121,4 +119,4 @@ def task_link_explode(spark: SparkSession, base: str) -> DataFrame:
 def client_rank_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per job and snapshot: configurations the client offers, leads on price, is undercut in."""
     fan_out = client_search_fan_out(spark, base)
-    return R.client_rank_summary(R.competitor_report(dealer_offers(spark, base), fan_out), fan_out)
+    return R.client_rank_summary(competitor_report(spark, base), fan_out)

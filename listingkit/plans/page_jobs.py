@@ -134,14 +134,15 @@ def oversized_search_split(spark: SparkSession, base: str, cap: int = P.SPLIT_CA
     work_dir(spark)
     t = Tables(spark, base)
     roots = J.active_jobs(t.count_jobs).select("job_id", "url")
-    # Category searches and their subcategories are board pages.
-    categories = t.page_captures.where(F.col("url").startswith(PG.BOARD_HOST))
-    ok = PG.ok_pages(categories).select("page_id", "url", "captured_at")
+    # Stored, since every level of the split looks into both.
+    links = E.category_link_extract(t.page_captures).checkpoint()
+    searches = roots.select("url").union(links.select("link"))
+    captured = t.page_captures.join(searches, "url", "left_semi")
+    ok = PG.ok_pages(captured).select("page_id", "url", "captured_at")
     latest = Window.partitionBy("url").orderBy(F.col("captured_at").desc(), F.col("page_id").desc())
     last_ok = ok.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").select("page_id", "url")
-    totals = E.page_totals_extract(categories).select("page_id", F.col("advertised_count").alias("total_count"))
-    captures = last_ok.join(totals, "page_id", "left")
-    links = E.category_link_extract(categories)
+    totals = E.page_totals_extract(captured).select("page_id", F.col("advertised_count").alias("total_count"))
+    captures = last_ok.join(totals, "page_id", "left").checkpoint()
     return M.oversized_search_split(roots, captures, links, cap)
 
 
@@ -198,7 +199,7 @@ def competitor_report_from_pages(spark: SparkSession, base: str) -> DataFrame:
 
     t = Tables(spark, base)
     raw = CD.ads_from_pages(t.page_captures)
-    listing = L.listing_clean(raw, t.search_snapshots)
+    listing = L.listing_clean(raw, t.search_snapshots, CD.SEQ_BUCKET)
     return R.competitor_report(O.dealer_offers(listing), J.fan_out_to_clients(t.report_jobs, t.search_snapshots))
 
 

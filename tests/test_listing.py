@@ -53,10 +53,10 @@ def snapshots(spark, ids=("s1",)):
                                  SEARCH_SNAPSHOTS)
 
 
-def gap(spark, rows, client="Alfa", max_rows_per_task=L.MAX_ROWS_PER_TASK):
+def gap(spark, rows, client="Alfa", bucket_width=L.DEFAULT_BUCKET_WIDTH):
     ads = spark.createDataFrame(rows, LISTING_ADS)
     ids = sorted({r[0] for r in rows})
-    listing = L.clean_listing(L.ranked_rows(ads, max_rows_per_task), snapshots(spark, ids))
+    listing = L.clean_listing(L.ranked_rows(ads, bucket_width), snapshots(spark, ids))
     return O.client_price_gap(O.dealer_offers(listing), client)
 
 
@@ -71,9 +71,8 @@ def test_golden_case(spark):
     assert as_map(gap(spark, GOLDEN)) == EXPECTED
 
 
-def test_golden_case_on_the_bucketed_path(spark):
-    # The split path for oversized snapshots gives the same result.
-    assert as_map(gap(spark, GOLDEN, max_rows_per_task=None)) == EXPECTED
+def test_golden_case_in_many_buckets(spark):
+    assert as_map(gap(spark, GOLDEN, bucket_width=2)) == EXPECTED
 
 
 def test_copies_and_failures(spark):
@@ -108,47 +107,32 @@ def test_ranks_run_one_to_n_and_offers_are_unique(spark):
     assert ranks == [1, 2, 3, 4]
 
 
-def test_split_sheet_order_matches_plain(spark):
-    from tests.conftest import data_dir
-    from listingkit.sources.tables import Tables
-
-    t = Tables(spark, data_dir("sf0.01"))
-    listing = L.listing_clean(t.listing_ads, t.search_snapshots)
-    plain = sorted(L.listing_row_order(listing).collect())
-    split = sorted(L.listing_row_order(listing, split=True).collect())
-    assert plain == split and len(plain) > 1000
-
+def numbers(rows, order):
+    """1, 2, 3 ... by snapshot in the given order, NULLs last."""
+    sheets = {}
+    for row in sorted(rows, key=lambda r: [(v is None, v) for v in (r[c] for c in order)]):
+        sheets.setdefault(row["snapshot_id"], []).append(row["seq"])
+    return {(sheet, seq): i for sheet, seqs in sheets.items() for i, seq in enumerate(seqs, 1)}
 
-def test_split_report_numbering_matches_plain(spark):
-    from collections import Counter
 
-    from tests.compare import rows_of_spark
+def test_sheet_order_equals_a_plain_sort(spark):
     from tests.conftest import data_dir
-    from listingkit.operators import jobs as J
-    from listingkit.operators import report as R
     from listingkit.sources.tables import Tables
 
-    def bag(df):
-        return Counter(rows_of_spark(df)[1])
-
     t = Tables(spark, data_dir("sf0.01"))
     listing = L.listing_clean(t.listing_ads, t.search_snapshots)
-    fan_out = J.fan_out_to_clients(t.report_jobs, t.search_snapshots)
-    offers = O.dealer_offers(listing)
-    assert bag(R.competitor_report(offers, fan_out)) == bag(R.competitor_report(offers, fan_out, split=True))
-    ranges = O.dealer_price_ranges(listing)
-    assert bag(R.price_range_report(ranges, fan_out)) == bag(R.price_range_report(ranges, fan_out, split=True))
-
+    expected = numbers(listing.collect(), [*L.CONFIG, "position_actual", "position_total"])
+    for width in (7, L.DEFAULT_BUCKET_WIDTH):
+        found = L.listing_row_order(listing, width).collect()
+        assert {(r.snapshot_id, r.seq): r.row_no for r in found} == expected and len(found) == len(expected) > 1000
 
-def test_bucketed_positions_with_many_buckets(spark):
-    from collections import Counter
 
-    from tests.compare import rows_of_spark
+def test_positions_equal_a_plain_sort_in_many_buckets(spark):
     from tests.conftest import data_dir
     from listingkit.sources.tables import Tables
 
     ads = Tables(spark, data_dir("sf0.01")).listing_ads
-    plain = L.ranked_rows(ads).select("snapshot_id", "seq", "position_total", "position_actual", "error")
+    expected = numbers({(r.snapshot_id, r.seq): r for r in ads.collect()}.values(), ["seq"])
     # Width 7 splits every snapshot into hundreds of buckets.
-    split = L.ranked_rows(ads, None, bucket_width=7).select(*plain.columns)
-    assert Counter(rows_of_spark(plain)[1]) == Counter(rows_of_spark(split)[1])
+    found = L.ranked_rows(ads, bucket_width=7).collect()
+    assert {(r.snapshot_id, r.seq): r.position_total for r in found} == expected and len(found) == len(expected)

@@ -25,10 +25,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_report_core_has_two_hash_shuffles(spark):
-    plan = plan_of(catalog.JOBS["competitor_report"](spark, data_dir("sf0.01")))
-    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan)
-    assert len(shuffles) <= 2, shuffles
+@pytest.mark.parametrize("name", ["competitor_report", "price_range_report", "listing_row_order", "dealer_offers"])
+def test_planning_a_ranking_starts_no_job_and_never_sorts_whole_ads_by_snapshot(spark, name):
+    spark.sparkContext.setJobGroup(name, name)
+    plan = plan_of(catalog.JOBS[name](spark, data_dir("sf0.01")))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+    # Sorts by the ads' order run within buckets of it.
+    windows = re.findall(r"Window \[row_number\(\) windowspecdefinition\(([^)]*seq#\d+L? ASC)", plan)
+    assert windows and all("_rank_bucket" in w for w in windows)
 
 
 @pytest.mark.parametrize("name", sorted(set(catalog.JOBS) - STATEFUL))
