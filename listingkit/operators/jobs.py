@@ -100,3 +100,29 @@ def task_link_explode(detail_tasks: DataFrame) -> DataFrame:
     return active_jobs(detail_tasks).select(
         "job_id", "name", F.posexplode(F.split(F.col("links"), ", ", -1)).alias("pos", "link")
     ).select("job_id", "name", (F.col("pos") + 1).cast("int").alias("link_no"), "link")
+
+
+#: Lower-case names of the sites whose searches can be read.
+KNOWN_SITES = ("авто.ру", "автору", "авито")
+
+
+def report_job_check(report_jobs: DataFrame, snapshots: DataFrame, ads: DataFrame) -> DataFrame:
+    """Whether each report job can be compared with its client, or what is missing.
+
+    ``ads`` are stored ads; they are reduced to one row per snapshot and
+    dealer before they meet the jobs.
+    """
+    pairs = report_jobs.select("job_id", "client_dealer", *SEARCH_KEY).join(
+        snapshots.select("snapshot_id", "captured_at", *SEARCH_KEY), SEARCH_KEY)
+    captured = pairs.groupBy("job_id").agg(F.count("*").alias("n"), F.max("captured_at").alias("last_captured_at"))
+    dealers = ads.where("error is null").groupBy("snapshot_id", "dealer").agg(
+        F.max(tx.all_digits_long("price_with_discount").isNotNull()).alias("priced"))
+    is_client = F.coalesce(F.col("dealer") == F.col("client_dealer"), F.lit(False))
+    seen = pairs.join(dealers, "snapshot_id").groupBy("job_id").agg(
+        F.max(is_client).alias("has_client"), F.max(is_client & F.col("priced")).alias("has_price"))
+    status = (F.when(~tx.is_yes("active"), "inactive")
+              .when(~F.coalesce(F.lower("site").isin(*KNOWN_SITES), F.lit(False)), "unknown_site")
+              .when(F.col("n").isNull(), "no_snapshot").when(F.col("has_client").isNull(), "no_ads")
+              .when(~F.col("has_client"), "client_absent").when(~F.col("has_price"), "client_unpriced").otherwise("ok"))
+    return report_jobs.join(captured, "job_id", "left").join(seen, "job_id", "left").select(
+        "job_id", status.alias("status"), F.coalesce("n", F.lit(0)).cast("long").alias("snapshots"), "last_captured_at")

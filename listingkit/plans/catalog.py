@@ -74,4 +74,9 @@ JOBS = {
     "localized_market_export": SJ.localized_market_export,
     "client_rank_summary": LJ.client_rank_summary,
     "dealer_discount_depth": HJ.dealer_discount_depth,
+    "days_on_market": HJ.days_on_market,
+    "used_price_check": HJ.used_price_check,
+    "new_undercuts": LJ.new_undercuts,
+    "report_job_check": LJ.report_job_check,
+    "contact_refresh": SJ.contact_refresh,
 }

@@ -104,8 +104,18 @@ def contact_report(spark: SparkSession, base: str) -> DataFrame:
     return C.contact_report(listing_history_scan(spark, base), latest_contact(spark, base))
 
 
-
-
 def dealer_discount_depth(spark: SparkSession, base: str) -> DataFrame:
     """Per snapshot and dealer: how often and how deeply list prices are discounted."""
     return T.dealer_discount_depth(_listing(Tables(spark, base)))
+
+
+def days_on_market(spark: SparkSession, base: str) -> DataFrame:
+    """Per region and model: how long ads stay listed before they disappear."""
+    t = Tables(spark, base)
+    return T.days_on_market(_listing(t), t.search_snapshots)
+
+
+def used_price_check(spark: SparkSession, base: str, band: int = P.MILEAGE_BAND) -> DataFrame:
+    """Every used car's price beside the usual price at similar age and mileage."""
+    t = Tables(spark, base)
+    return T.used_price_check(_listing(t), t.search_snapshots, band)

@@ -15,6 +15,7 @@ from listingkit.operators import jobs as J
 from listingkit.operators import listing as L
 from listingkit.operators import offers as O
 from listingkit.operators import report as R
+from listingkit.operators import trends as T
 from listingkit.plans import params as P
 from listingkit.sources.tables import Tables
 
@@ -120,3 +121,14 @@ def client_rank_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per job and snapshot: configurations the client offers, leads on price, is undercut in."""
     fan_out = client_search_fan_out(spark, base)
     return R.client_rank_summary(competitor_report(spark, base), fan_out)
+
+
+def new_undercuts(spark: SparkSession, base: str) -> DataFrame:
+    """Price alerts: offers that newly undercut a job's client."""
+    return T.new_undercuts(competitor_report(spark, base), client_search_fan_out(spark, base))
+
+
+def report_job_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each report job can be compared with its client, or what stands in the way."""
+    t = Tables(spark, base)
+    return J.report_job_check(t.report_jobs, t.search_snapshots, t.listing_ads)

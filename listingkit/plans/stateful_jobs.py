@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from listingkit.operators import contacts as C
 from listingkit.operators import export as X
 from listingkit.plans import page_jobs as PJ
 from listingkit.plans import params as P
@@ -47,6 +48,11 @@ def incremental_contact_capture(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(log).select("page_id", "link", "phone", "status", "logged_at")
 
 
+def contact_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The current contact of every link after logging the newly captured ad pages."""
+    return C.refreshed_contacts(Tables(spark, base).contact_log, incremental_contact_capture(spark, base))
+
+
 def listing_history_append(spark: SparkSession, base: str) -> DataFrame:
     """The listing history after storing the ad rows month by month of their
     arrival, then rerunning the last month; late rows are merged into their
