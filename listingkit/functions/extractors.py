@@ -74,9 +74,13 @@ def mark_rows(root: Node) -> list[dict]:
     return rows
 
 
+#: Class of the model links on an auto-site make page.
+MODEL_LINK = "ListingPopularMMM__itemName"
+
+
 def model_hrefs(root: Node) -> list[str | None]:
     """Model links of an auto-site make page, in document order."""
-    return [n.get("href") for n in root.find_all(by_class("ListingPopularMMM__itemName"))]
+    return [n.get("href") for n in root.find_all(by_class(MODEL_LINK))]
 
 
 def category_hrefs(root: Node) -> list[str | None]:

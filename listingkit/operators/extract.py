@@ -152,23 +152,18 @@ def category_link_extract(pages: DataFrame) -> DataFrame:
 
 
 def _models(rec: dict) -> Iterable[dict]:
-    yield {"page_id": rec["page_id"], "url": rec["url"], "hrefs": X.model_hrefs(parse(rec["html"]))}
+    hrefs = X.model_hrefs(parse(rec["html"]))
+    if hrefs:
+        yield {"page_id": rec["page_id"], "url": rec["url"], "captured_at": rec["captured_at"],
+               "hrefs": [h for h in hrefs if h is not None]}
 
 
-def model_link_extract(pages: DataFrame) -> DataFrame:
-    """Ordered model searches of auto-site make pages; a make page without
-    model links stands for itself.  Model links take the make search's query
-    and ask for the list view."""
-    from listingkit.functions.links import model_search_link
-
-    chosen = PG.ok_pages(pages).where(F.col("site").isin(*PG.AUTO_SITES) & F.col("url").contains("/cars/")
-                                      & ~F.col("url").contains("/sale/"))
-    raw = map_pages(chosen, _models, schema_of(("page_id", L), ("url", S), ("hrefs", ARR)))
-    exploded = raw.select("page_id", "url", F.posexplode_outer("hrefs").alias("pos", "href"))
-    return exploded.select(
-        "page_id", (F.coalesce(F.col("pos"), F.lit(0)) + 1).cast("int").alias("link_no"),
-        F.when(F.col("pos").isNull(), F.col("url")).otherwise(model_search_link(F.col("href"), F.col("url")))
-        .alias("link"))
+def model_links(pages: DataFrame) -> DataFrame:
+    """page_id, url, captured_at and the ordered model links (``hrefs``) of
+    each make page that lists its models."""
+    listed = PG.ok_pages(pages.where(F.col("html").contains(X.MODEL_LINK)))
+    return map_pages(listed, _models, schema_of(("page_id", L), ("url", S), ("captured_at", T.TimestampNTZType()),
+                                                ("hrefs", ARR)), columns=("page_id", "url", "captured_at", "html"))
 
 
 # -- ad pages ----------------------------------------------------------------
@@ -334,7 +329,7 @@ def goods_extract(pages: DataFrame) -> DataFrame:
 
 def _links(rec: dict) -> Iterable[dict]:
     for i, href in enumerate(X.ad_hrefs(parse(rec["html"]), rec["url"] or ""), start=1):
-        yield {"page_id": rec["page_id"], "link_no": i, "href": href}
+        yield {"page_id": rec["page_id"], "url": rec["url"], "link_no": i, "href": href}
 
 
 def ad_link_extract(pages: DataFrame) -> DataFrame:
@@ -345,9 +340,8 @@ def ad_link_extract(pages: DataFrame) -> DataFrame:
                    | h.contains(X.CARD_TITLE))
     chosen = PG.ok_pages(pages).where((u.contains("cabinet") | u.contains("agency") | u.contains("avtomobili")
                                        | u.contains("/cars/")) & holds_links)
-    raw = map_pages(chosen, _links, schema_of(("page_id", L), ("link_no", I), ("href", S)))
-    board = raw.join(chosen.select("page_id", "url"), "page_id")
+    raw = map_pages(chosen, _links, schema_of(("page_id", L), ("url", S), ("link_no", I), ("href", S)))
     is_board = (F.col("url").startswith(PG.BOARD_HOST) & F.col("url").contains("avtomobili")
                 & ~F.col("url").contains("cabinet") & ~F.col("url").contains("agency"))
-    return board.select("page_id", "link_no",
+    return raw.select("page_id", "link_no",
                         F.when(is_board, PG.absolute_board_link(F.col("href"))).otherwise(F.col("href")).alias("link"))

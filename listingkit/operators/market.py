@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingkit.functions import links
 from listingkit.operators.jobs import active_jobs
+from listingkit.operators.pages import AUTO_SITES, BOARD_SITE
 
 JOB_COLUMNS = ["region", "goods_type", "type_of_vehicle", "body_type", "url"]
 
@@ -49,6 +51,33 @@ def url_prefixes(url: Column) -> Column:
     return F.transform(idx, lambda n: F.array_join(F.slice(parts, 1, n), "&"))
 
 
+def search_capture_plan(searches: DataFrame, model_pages: DataFrame) -> DataFrame:
+    """The URLs to open next for each search, numbered from 1.
+
+    ``searches`` has site, region, mark and search_url; ``model_pages`` the
+    model links (``hrefs``) of captured make pages.  An auto-site search is
+    opened model by model, as listed on the latest page captured for it or
+    for the same address with more parameters; without such a page it is
+    opened as it stands.  A board search asks for local results first.
+    Searches of other sites, or without a URL, have nothing to open.
+    """
+    key = ["site", "region", "mark", "search_url"]
+    site = F.lower("site")
+    starts = searches.select(*key, F.regexp_replace("search_url", r"(?U)^\s+|\s+$", "").alias("start"))
+    # Each address of a page up to one of its parameters, so that pages are found by an equi-join.
+    steps = F.split("url", "(?=[?&])", -1)
+    addresses = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), ""))
+    known = model_pages.select("page_id", "captured_at", "hrefs", F.explode(addresses).alias("start"))
+    latest = starts.join(known, "start", "left").groupBy(*key, "start").agg(
+        F.max_by("hrefs", F.struct("captured_at", "page_id")).alias("hrefs"))
+    as_is = F.array("start")
+    models = F.transform("hrefs", lambda href: links.model_search_link(links.absolute_auto_link(href), F.col("start")))
+    urls = F.when(site.isin(*AUTO_SITES), F.when(F.size("hrefs") > 0, models).otherwise(as_is)).when(
+        site == BOARD_SITE, F.array(links.local_board_search(F.col("start"))))
+    return latest.where("start is not null").select(*key, F.posexplode(urls).alias("_pos", "url")).select(
+        *key, (F.col("_pos") + 1).alias("url_no"), "url")
+
+
 def goods_price_report(goods_jobs: DataFrame, pages: DataFrame, goods: DataFrame) -> DataFrame:
     """Every offer of a goods job's product per capture date, cheapest first
     and unpriced offers first of all.

@@ -50,6 +50,7 @@ JOBS = {
     "contact_extract": PJ.contact_extract,
     "goods_extract": PJ.goods_extract,
     "ad_link_extract": PJ.ad_link_extract,
+    "search_capture_plan": PJ.search_capture_plan,
     "capture_status_summary": PJ.capture_status_summary,
     "snapshot_completeness": PJ.snapshot_completeness,
     "market_size_report": PJ.market_size_report,

@@ -83,6 +83,12 @@ def ad_link_extract(spark: SparkSession, base: str) -> DataFrame:
     return E.ad_link_extract(_pages(spark, base))
 
 
+def search_capture_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The URLs to open next for every active search: its models, or local results first."""
+    t = Tables(spark, base)
+    return M.search_capture_plan(J.distinct_searches(t.report_jobs), E.model_links(t.page_captures))
+
+
 def capture_status_summary(spark: SparkSession, base: str) -> DataFrame:
     """Captured pages per site, day and status."""
     pages = _pages(spark, base)

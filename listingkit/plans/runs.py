@@ -26,9 +26,12 @@ from listingkit.sources import sinks
 from listingkit.sources.tables import Tables
 
 
+def _dates(fan_out: DataFrame) -> DataFrame:
+    return fan_out.select("job_id", "snapshot_id", F.to_date("captured_at").alias("capture_date"))
+
+
 def _dated(report: DataFrame, fan_out: DataFrame) -> DataFrame:
-    dates = fan_out.select("job_id", "snapshot_id", F.to_date("captured_at").alias("capture_date"))
-    return report.join(dates, ["job_id", "snapshot_id"])
+    return report.join(_dates(fan_out), ["job_id", "snapshot_id"])
 
 
 def run_competitor_reports(spark: SparkSession, base: str, out: str) -> dict[str, str]:
@@ -44,8 +47,8 @@ def run_competitor_reports(spark: SparkSession, base: str, out: str) -> dict[str
     H.append_history(ads, t.listing_ads, t.search_snapshots, paths["history"])
     report = R.competitor_report(O.dealer_offers(L.clean_listing(ranked, t.search_snapshots)), fan_out)
     sinks.write_reports(_dated(report, fan_out), paths["comparison"], ["job_id", "capture_date"],
-                        ["snapshot_id", "row_no"])
-    sinks.write_reports(L.extraction_rejects(ranked), paths["rejects"], ["snapshot_id"], ["seq"])
+                        ["snapshot_id", "row_no"], scope=_dates(fan_out))
+    sinks.write_reports(L.extraction_rejects(ranked), paths["rejects"], ["snapshot_id"], ["seq"], scope=fan_out)
     return paths
 
 
@@ -57,7 +60,7 @@ def run_price_range_reports(spark: SparkSession, base: str, out: str) -> dict[st
     ranges = O.dealer_price_ranges(L.listing_clean(ads, t.search_snapshots))
     path = os.path.join(out, "ranges")
     sinks.write_reports(_dated(R.price_range_report(ranges, fan_out), fan_out), path,
-                        ["job_id", "capture_date"], ["snapshot_id", "row_no"])
+                        ["job_id", "capture_date"], ["snapshot_id", "row_no"], scope=_dates(fan_out))
     return {"ranges": path}
 
 

@@ -259,3 +259,32 @@ def test_oversized_split(spark, pages_of):
     rows = sorted((r.job_id, r.url.rsplit("/", 1)[1], r.depth, r.total_count, r.status) for r in got.collect())
     assert rows == [(1, "b", 1, 100, "leaf"), (2, "big", 0, 7000, "truncated"),
                     (3, "missing", 0, None, "missing"), (4, "unknown", 0, None, "unknown")]
+
+
+def test_search_capture_plan(spark, pages_of):
+    search = "https://auto.example/r/cars/aster/new/?sort=x"
+    later = [T0 + dt.timedelta(hours=h) for h in range(6)]
+
+    def models(*hrefs):
+        return "".join(f'<a class="ListingPopularMMM__itemName" href="{h}">m</a>' for h in hrefs)
+
+    pages = pages_of(
+        page(1, search, models("/old/"), site="авто.ру", captured_at=later[0]),
+        page(2, search + "&page=2", models("/m1/new/?from=top", "https://auto.example/m2/?output_type=table", "/m1/new/"),
+             site="авто.ру", captured_at=later[1]),
+        page(3, search + "y", models("/another-search/"), site="авто.ру", captured_at=later[2]),
+        page(4, search, models("/cut-off/"), site="авто.ру", captured_at=later[3], closed=False),
+        page(5, search, "no models", site="авто.ру", captured_at=later[4]))
+    searches = spark.createDataFrame([
+        ("авто.ру", "r", "models", search + " "), ("Автору", None, "as it is", " https://auto.example/r/cars/none/"),
+        ("авито", "r", "local", "https://board.example/cars"), ("авито", "r", "given", "https://board.example/cars?localPriority=0"),
+        ("другой", "r", "unknown site", "https://x.example/"), ("авито", "r", "no url", None),
+    ], "site string, region string, mark string, search_url string")
+    got = sorted((r.mark, r.url_no, r.url) for r in M.search_capture_plan(searches, E.model_links(pages)).collect())
+    assert got == [
+        ("as it is", 1, "https://auto.example/r/cars/none/"),
+        ("given", 1, "https://board.example/cars?localPriority=0"),
+        ("local", 1, "https://board.example/cars?localPriority=1"),
+        ("models", 1, "https://auto.example/m1/new/?sort=x&output_type=list"),
+        ("models", 2, "https://auto.example/m2/?sort=x&output_type=list"),
+        ("models", 3, "https://auto.example/m1/new/?sort=x&output_type=list")]

@@ -18,7 +18,8 @@ EXTRACTION = {"local_page_cutoff", "page_totals_extract", "mark_count_extract",
               "market_size_report", "market_mark_counts", "market_size_trend", "goods_price_report",
               "oversized_search_split", "autoru_card_extract", "autoru_commercial_extract",
               "avito_card_extract", "avito_car_extract", "autoru_detail_extract",
-              "competitor_report_from_pages", "ad_details_report", "localized_market_export"}
+              "competitor_report_from_pages", "ad_details_report", "localized_market_export",
+              "search_capture_plan"}
 
 
 def plan_of(df) -> str:
