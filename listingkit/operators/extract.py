@@ -114,13 +114,15 @@ def page_totals_extract(pages: DataFrame) -> DataFrame:
     raw = map_pages(chosen, _totals, schema_of(("page_id", L), ("count_text", S), ("submit_zero", B),
                                                ("last_page_text", S), ("is_end", B)))
     return raw.select(
-        "page_id",
-        F.coalesce(tx.all_digits_long("count_text"), F.when(F.col("submit_zero"), F.lit(0).cast("long"))
-                   ).alias("advertised_count"),
+        "page_id", _advertised_count("count_text").alias("advertised_count"),
         tx.all_digits_long("last_page_text").cast("int").alias("last_page_no"),
         "is_end")
 
 
+def _advertised_count(text: str) -> Column:
+    return F.coalesce(tx.all_digits_long(text), F.when(F.col("submit_zero"), F.lit(0).cast("long")))
+
+
 def _marks(rec: dict) -> Iterable[dict]:
     for row in X.mark_rows(parse(rec["html"])):
         yield {"page_id": rec["page_id"], **row, "mark": strip(row["mark"])}
@@ -136,6 +138,26 @@ def mark_count_extract(pages: DataFrame) -> DataFrame:
                       tx.first_number(F.coalesce(F.col("count_text"), F.lit(""))).alias("count"))
 
 
+def _category_marks(rec: dict) -> Iterable[dict]:
+    root = parse(rec["html"])
+    totals = X.page_totals(root, rec["url"] or "")
+    for row in X.mark_rows(root):
+        yield {"page_id": rec["page_id"], "url": rec["url"], "captured_at": rec["captured_at"],
+               "total_text": totals["count_text"], "submit_zero": totals["submit_zero"], **row, "mark": strip(row["mark"])}
+
+
+def category_mark_counts(pages: DataFrame) -> DataFrame:
+    """Makes listed on category pages with their counts and the page's
+    advertised total, from one reading of each page."""
+    listed = PG.ok_pages(pages).where(F.col("html").contains("popular-rubricator/links/row"))
+    raw = map_pages(listed, _category_marks,
+                    schema_of(("page_id", L), ("url", S), ("captured_at", T.TimestampNTZType()), ("total_text", S),
+                              ("submit_zero", B), ("row_no", I), ("mark", S), ("count_text", S)),
+                    columns=("page_id", "url", "captured_at", "html"))
+    return raw.select("page_id", "url", "captured_at", _advertised_count("total_text").alias("total_count"),
+                      "row_no", "mark", tx.first_number(F.coalesce(F.col("count_text"), F.lit(""))).alias("count"))
+
+
 def _category(rec: dict) -> Iterable[dict]:
     yield {"page_id": rec["page_id"], "url": rec["url"], "hrefs": X.category_hrefs(parse(rec["html"]))}
 

@@ -29,10 +29,12 @@ def market_size_report(count_jobs: DataFrame, statuses: DataFrame, totals: DataF
         "job_id", "page_id", "captured_at", *JOB_COLUMNS, F.col("advertised_count").alias("total_count"))
 
 
-def market_mark_counts(report: DataFrame, marks: DataFrame) -> DataFrame:
-    """Each make row of a category capture with the category's details and total."""
-    return report.join(marks.select("page_id", "row_no", "mark", "count"), "page_id", "inner").select(
-        *report.columns, "row_no", "mark", "count")
+def market_mark_counts(count_jobs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each make row of an active job's category captures with the category's
+    details and total; ``marks`` has both counts and the page's url."""
+    jobs = active_jobs(count_jobs).select("job_id", *JOB_COLUMNS)
+    return jobs.join(marks, "url", "inner").select(
+        "job_id", "page_id", "captured_at", *JOB_COLUMNS, "total_count", "row_no", "mark", "count")
 
 
 def market_size_trend(report: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def market_mark_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     jobs_urls = J.active_jobs(t.count_jobs).select("url")
     captured = t.page_captures.join(jobs_urls, "url", "left_semi")
-    return M.market_mark_counts(market_size_report(spark, base), E.mark_count_extract(captured))
+    return M.market_mark_counts(t.count_jobs, E.category_mark_counts(captured))
 
 
 def market_size_trend(spark: SparkSession, base: str) -> DataFrame:

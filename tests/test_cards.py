@@ -168,7 +168,7 @@ def test_market_size_chain(spark):
     statuses = PG.with_status(pg).select("page_id", "url", "captured_at", "status")
     report = M.market_size_report(jobs, statuses, E.page_totals_extract(pg))
     assert sorted((r.job_id, r.page_id, r.total_count) for r in report.collect()) == [(1, 1, 1000), (1, 2, 1100)]
-    marks = M.market_mark_counts(report, E.mark_count_extract(pg)).collect()
+    marks = M.market_mark_counts(jobs, E.category_mark_counts(pg)).collect()
     assert sorted((r.page_id, r.row_no, r.mark, r["count"], r.total_count) for r in marks) == [
         (1, 1, "Aster", 600, 1000), (1, 2, "Brenna", 400, 1000)]
     trend = sorted((r.page_id, r.previous_total, r.change) for r in M.market_size_trend(report).collect())
