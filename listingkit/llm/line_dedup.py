@@ -1,7 +1,8 @@
-"""Removal of lines that occur in more than one place of the corpus.
+"""Removal of lines and passages that occur in more than one place of the corpus.
 
-Lines are the units: each is normalised and hashed, equal digests are grouped
-over the whole corpus, and all but the earliest occurrence are removed.
+Each line is normalised and hashed, equal digests are grouped over the whole
+corpus, and all but the earliest occurrence are removed.  Then longer passages
+are removed likewise, wherever in a line they start and end.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingkit.llm.common import stored
+from listingkit.llm.passages import repeated_passages
 from listingkit.session import ship_package
 
 #: Shorter lines repeat by chance in texts that share nothing else.
 LEAST_WORDS = 5
+BLANKS = frozenset(" \t\n\v\f\r")
 
 
 def line_units(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
@@ -73,31 +76,57 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     """Add ``clean_text`` and ``removed`` to ``doc_id, text``, row by row.
 
     ``removed`` lists the spans taken out of the original text (``start, end,
-    kept_doc_id, kept_start``, in text order); with ``clean_text`` it restores
-    the original.  A removed line goes with the line feed after it.  NULL
-    texts stay NULL, and a row without a doc_id stays whole, since its lines
-    have no rank.  Rows repeated under one doc_id are treated as one document.
+    kept_doc_id, kept_start``, in text order, never overlapping).  A removed
+    line goes with the line feed after it, a passage within a line with the
+    blank after it.  NULL texts stay NULL, and a row without a doc_id stays
+    whole, since its lines have no rank.  Rows repeated under one doc_id are
+    treated as one document.
     """
-    span = F.struct("start", "end", "kept_doc_id", "kept_start")
-    spans = repeated_lines(docs, least_words).groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("removed"))
+    span = F.array_sort(F.collect_set(F.struct("start", "end", "kept_doc_id", "kept_start"))).alias("removed")
+    lines_out = stored(repeated_lines(docs, least_words).groupBy("doc_id").agg(span), "removed-lines")
+    passages_out = repeated_passages(docs, lines_out).groupBy("doc_id").agg(span.alias("passages"))
+    spans = stored(lines_out.join(passages_out, "doc_id", "full").select("doc_id", F.array_sort(F.concat(
+        *[F.coalesce(c, F.array().cast(lines_out.schema["removed"].dataType)) for c in ("removed", "passages")])).alias("removed")), "removed-spans")
     joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean = [cut(text.as_py(), removed.as_py()) for text, removed in zip(batch["text"], batch["removed"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(clean, pa.string()), batch["removed"]], ["doc_id", "clean_text", "removed"])
+            removed = [disjoint(spans.as_py()) for spans in batch["removed"]]
+            clean = [cut(text.as_py(), spans) for text, spans in zip(batch["text"], removed)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(clean, pa.string()), pa.array(removed, batch["removed"].type)], ["doc_id", "clean_text", "removed"])
 
     removed = "array<struct<start:int,end:int,kept_doc_id:long,kept_start:int>>"
     return joined.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("removed", F.array().cast(removed)).alias("removed")
                          ).mapInArrow(work, f"doc_id long, clean_text string, removed {removed}")
 
 
+def disjoint(spans: list[dict]) -> list[dict]:
+    """Sorted spans that cover the same text without overlapping: each ends where the next one starts."""
+    out: list[dict] = []
+    for span in spans:
+        if out and span["end"] <= out[-1]["end"]:
+            continue
+        if out and span["start"] < out[-1]["end"]:
+            out[-1]["end"] = span["start"]
+            if out[-1]["start"] == span["start"]:
+                out.pop()
+        out.append(span)
+    return out
+
+
 def cut(text: str | None, spans: list[dict]) -> str | None:
-    """``text`` without the spans and the line feeds that end them."""
+    """``text`` without the spans and the blanks that end them.
+
+    The line feed after a span stays if an earlier part of its line does.
+    """
     if not spans:
         return text
-    kept, at = [], 0
+    kept, at, line_start = [], 0, True
     for span in spans:
-        kept.append(text[at:span["start"]])
-        at = span["end"] + 1
+        if part := text[at:span["start"]]:
+            kept.append(part)
+            line_start = part[-1] == "\n"
+        at = span["end"]
+        if text[at:at + 1] in (BLANKS if line_start else BLANKS - {"\n"}):
+            at += 1
     return "".join(kept) + text[at:]
