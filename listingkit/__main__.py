@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     daily = sub.add_parser("daily", help="write every scheduled report of a run")
     daily.add_argument("tables", help="folder holding the input tables")
     daily.add_argument("out", help="output folder; reruns replace their own partitions")
+    daily.add_argument("--lookup", help="cp1251 CSV file (link, phone) of contacts known before the log")
     daily.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
         from listingkit.plans.runs import run_daily
 
         spark = build_session(master=args.master, app_name="listingkit-daily")
-        for name, path in run_daily(spark, args.tables, args.out).items():
+        for name, path in run_daily(spark, args.tables, args.out, args.lookup).items():
             print(f"{name}: {path}")
         return 0
     spark = build_session(master=args.master, app_name=f"listingkit-{args.job}")

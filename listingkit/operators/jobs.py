@@ -21,6 +21,8 @@ MANY_FILES_SUBJECT = "Сравнительные таблицы"
 # Leading words of file name stems: comparison per client and site, ad details per task.
 COMPARISON_WORD = "Сравнение"
 DETAILS_WORD = "Объявления"
+# Middle words of the contact report's name.
+CONTACT_WORDS = "телефоны объявлений"
 
 
 def active_jobs(jobs: DataFrame, mode: str | None = None) -> DataFrame:
@@ -55,6 +57,11 @@ def _date_text(run_date: dt.date) -> str:
     return run_date.strftime("%d.%m.%Y")
 
 
+def contact_report_name(mark: str, model: str | None, run_date: dt.date) -> str:
+    """``<mark> <model> телефоны объявлений <dd.MM.yyyy>``, without the model if any will do."""
+    return " ".join(filter(None, (mark, model, CONTACT_WORDS, _date_text(run_date))))
+
+
 def report_names(report_jobs: DataFrame, detail_tasks: DataFrame, run_date: dt.date) -> DataFrame:
     """File name stems of every job's report for a run date."""
     day = F.lit(_date_text(run_date))

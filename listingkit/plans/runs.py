@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingkit.operators import contacts as C
 from listingkit.operators import jobs as J
 from listingkit.operators import listing as L
 from listingkit.operators import offers as O
@@ -21,8 +22,10 @@ from listingkit.operators import report as R
 from listingkit.plans import history_jobs as HJ
 from listingkit.plans import page_jobs as PJ
 from listingkit.plans import params as P
+from listingkit.plans import stateful_jobs as SJ
 from listingkit.sources import history as H
 from listingkit.sources import sinks
+from listingkit.sources.lookup import read_lookup
 from listingkit.sources.tables import Tables
 
 
@@ -82,23 +85,31 @@ def run_goods_price_lists(spark: SparkSession, base: str, out: str) -> dict[str,
     return {"goods": path}
 
 
-def run_contact_report(spark: SparkSession, base: str, out: str, run_date: dt.date = P.RUN_DATE) -> dict[str, str]:
-    """The contact report of the standard selection with a fixed schema, and
-    the list of links still to look up, both stamped with the run date."""
-    paths = {"report": os.path.join(out, "contact_report"), "pending": os.path.join(out, "pending_contacts")}
+def run_contact_report(spark: SparkSession, base: str, out: str, run_date: dt.date = P.RUN_DATE,
+                       lookup: str | None = None) -> dict[str, str]:
+    """Log the contacts of captured ad pages, then write the contact report of
+    the standard selection and the list of links still to look up from that
+    log, all stamped with the run date.  ``lookup`` names a cp1251 CSV file of
+    contacts known before the log."""
+    name = J.contact_report_name(P.SCAN_MARK, P.SCAN_MODEL, run_date)
+    paths = {"contact_log": os.path.join(out, "contact_log"), "report": os.path.join(out, "contact_report", name),
+             "pending": os.path.join(out, "pending_contacts")}
     day = F.lit(run_date)
-    sinks.write_reports(HJ.contact_report(spark, base).withColumn("run_date", day), paths["report"],
+    log = C.extended_log(Tables(spark, base).contact_log, SJ.incremental_contact_capture(spark, base),
+                         read_lookup(spark, lookup) if lookup else None).withColumn("run_date", day)
+    sinks.write_reports(log, paths["contact_log"], ["run_date"], ["log_seq"])
+    log = spark.read.schema(log.schema).parquet(paths["contact_log"]).where(F.col("run_date") == day)
+    scan = HJ.listing_history_scan(spark, base)
+    sinks.write_reports(C.contact_report(scan, C.latest_contact(log)).withColumn("run_date", day), paths["report"],
                         ["run_date"], ["snapshot_id", "seq"])
-    sinks.write_reports(HJ.pending_contact_links(spark, base).withColumn("run_date", day), paths["pending"],
+    sinks.write_reports(C.pending_links(scan, log, P.EXCLUDE_DEALER).withColumn("run_date", day), paths["pending"],
                         ["run_date"], ["link"])
     return paths
 
 
-def run_daily(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+def run_daily(spark: SparkSession, base: str, out: str, lookup: str | None = None) -> dict[str, str]:
     """Every scheduled report of a run, into one output folder."""
     paths: dict[str, str] = {}
-    for run in (run_competitor_reports, run_price_range_reports, run_market_size, run_goods_price_lists,
-                run_contact_report):
+    for run in (run_competitor_reports, run_price_range_reports, run_market_size, run_goods_price_lists):
         paths.update(run(spark, base, out))
-    return paths
-
+    return paths | run_contact_report(spark, base, out, lookup=lookup)

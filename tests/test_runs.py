@@ -3,12 +3,15 @@ replace them without adding rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
 from listingkit.plans import listing_jobs as LJ
 from listingkit.plans import page_jobs as PJ
-from listingkit.plans.runs import run_daily
+from listingkit.plans import params as P
+from listingkit.plans.runs import run_contact_report, run_daily
+from listingkit.sources.tables import SCHEMAS, table_path
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
@@ -37,3 +40,31 @@ def test_daily_run_writes_every_report_and_reruns_cleanly(spark, scratch_dir):
     assert first["rejects"] > 0 and first["pending"] > 0 and first["mark_counts"] > 0
     job_dirs = [d for d in os.listdir(paths["comparison"]) if d.startswith("job_id=")]
     assert len(job_dirs) > 1
+
+
+def test_captured_phones_reach_the_contact_report(spark, scratch_dir):
+    # Ads, pages and phone numbers are made up for the test.
+    day = dt.datetime(2026, 3, 1)
+    link = "https://auto.example/cars/new/sale/{}/".format
+    html = ('<html><body><div class="OfferPhone__showPhoneText">x</div>'
+            '<div class="SellerPopup__phoneNumber">+7 000 000-00-01</div></body></html>')
+    rows = {
+        "search_snapshots": [{"snapshot_id": "s", "site": "авто.ру", "region": P.SCAN_REGION, "mark": P.SCAN_MARK, "search_url": "u", "captured_at": day}],
+        "listing_ads": [{"snapshot_id": "s", "seq": i, "mark_model": f"{P.SCAN_MARK} X", "dealer": "d", "link": link(i), "ingested_at": day} for i in range(4)],
+        "page_captures": [{"page_id": 1, "site": "авто.ру", "url": link(0), "captured_at": day, "html": html}],
+        "contact_log": [{"link": link(i), "phone": "old", "log_seq": 7, "logged_at": day} for i in (0, 1)],
+    }
+    for name, made in rows.items():
+        full = [tuple(r.get(c) for c in SCHEMAS[name].names) for r in made]
+        spark.createDataFrame(full, SCHEMAS[name]).coalesce(1).write.parquet(table_path(scratch_dir, name))
+    lookup = os.path.join(scratch_dir, "phones.csv")
+    with open(lookup, "w", encoding="cp1251") as f:
+        f.write(f"link,phone\n{link(1)},older\n{link(2)},автомобиль продан\n")
+    for _ in range(2):
+        paths = run_contact_report(spark, scratch_dir, os.path.join(scratch_dir, "out"), dt.date(2026, 3, 2), lookup)
+        report = {r.seq: (r.phone, r.status) for r in spark.read.parquet(paths["report"]).collect()}
+        assert report == {0: ("+7 000 000-00-01", "ok"), 1: ("old", "ok"), 2: (None, "sold"), 3: (None, None)}
+        assert [r.link for r in spark.read.parquet(paths["pending"]).collect()] == [link(3)]
+        log = spark.read.parquet(paths["contact_log"]).orderBy("log_seq").collect()
+        assert [r.phone for r in log][:2] == ["older", "автомобиль продан"] and log[-1].phone == "+7 000 000-00-01" and len(log) == 5
+    assert os.path.basename(paths["report"]) == f"{P.SCAN_MARK} телефоны объявлений 02.03.2026"
