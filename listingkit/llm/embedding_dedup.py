@@ -32,8 +32,11 @@ ORDERS = 4
 PLANES = 48
 #: Vectors compared with each other at a time.
 BLOCK = 256
-#: The audit compares this many vectors with all others and asks for this recall.
+#: The audit compares at least this many vectors with all others, and more of
+#: them until they have so many links, and asks for this recall.
 AUDITED = 512
+AUDITED_LINKS = 400
+MOST_AUDITED = 1 << 15
 LEAST_RECALL = 0.98
 MOST_ROUNDS = 8
 
@@ -78,8 +81,8 @@ def _batches(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["node", "other", "cosine"])
 
 
-def first_neighbours(nodes: DataFrame, least: float) -> DataFrame:
-    """Compare the vectors that are close together in random orders.
+def first_neighbours(nodes: DataFrame, least: float, turn: int = 0) -> DataFrame:
+    """Compare the vectors that are close together in random orders, others at each turn.
 
     An order sorts vectors by the sides of random planes on which they lie.
     It is cut into blocks of rows, whatever the sizes of labels or groups.
@@ -91,7 +94,7 @@ def first_neighbours(nodes: DataFrame, least: float) -> DataFrame:
             for length in np.unique(size):
                 part = batch.filter(pa.array(size == length))
                 rows = unit(part["vector"])
-                for order in range(ORDERS):
+                for order in range(turn * ORDERS, (turn + 1) * ORDERS):
                     planes = np.random.default_rng([order, length]).standard_normal((length, PLANES))
                     side = (rows @ planes > 0) @ (1 << np.arange(PLANES, dtype=np.int64)[::-1])
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), order)), part["space"], pa.array(side), part["node"], part["vector"]],
@@ -156,14 +159,27 @@ def saturated(graph: DataFrame, least: float) -> DataFrame:
 def recall(graph: DataFrame, nodes: DataFrame, least: float) -> float:
     """The share of a sample's links that the graph holds.
 
-    The sample (``AUDITED`` vectors) is compared with all vectors in blocks,
-    which only return counts.  Saturated nodes are left out: their lists are
-    completed later.
+    The sample grows until it has ``AUDITED_LINKS`` links or holds all vectors.
+    If ``MOST_AUDITED`` vectors have fewer, the share rests on those.  Saturated
+    nodes are left out: their lists are completed later.
     """
-    sample = nodes.join(saturated(graph, least), "node", "left_anti").orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "space", "vector")
+    size = AUDITED
+    while True:
+        asked, known, there = audit(graph, nodes, least, size)
+        if there >= AUDITED_LINKS or asked < size or size >= MOST_AUDITED:
+            return known / there if there else 1.0
+        size = min(MOST_AUDITED, size * 8)
+
+
+def audit(graph: DataFrame, nodes: DataFrame, least: float, size: int) -> tuple[int, int, int]:
+    """How many vectors a sample of ``size`` has, their links in the graph, and all their links.
+
+    The sample is compared with all vectors in blocks, which only return counts.
+    """
+    sample = nodes.join(saturated(graph, least), "node", "left_anti").orderBy(F.xxhash64("node")).limit(size).select("node", "space", "vector")
     asked = sample.collect()
     if not asked:
-        return 1.0
+        return 0, 0, 0
     ids, spaces = np.array([r.node for r in asked]), np.array([r.space for r in asked])
     rows = {n: unit(pa.array([r.vector for r in asked if len(r.vector) == n])) for n in {len(r.vector) for r in asked}}
     places = {n: np.array([i for i, r in enumerate(asked) if len(r.vector) == n]) for n in rows}
@@ -173,8 +189,9 @@ def recall(graph: DataFrame, nodes: DataFrame, least: float) -> float:
         for batch in batches:
             size = np.array(batch["size"])
             for n in rows:
-                part = batch.filter(pa.array(size == n))
-                if len(part):
+                whole = batch.filter(pa.array(size == n))
+                for start in range(0, len(whole), BLOCK):
+                    part = whole.slice(start, BLOCK)
                     near = unit(part["vector"]) @ rows[n].T >= least
                     near &= (np.array(part["space"])[:, None] == spaces[places[n]]) & (np.array(part["node"])[:, None] != ids[places[n]])
                     total += int(near.sum())
@@ -182,7 +199,7 @@ def recall(graph: DataFrame, nodes: DataFrame, least: float) -> float:
 
     there = nodes.select("node", "space", "size", "vector").mapInArrow(work, "n long").agg(F.sum("n")).first()[0]
     known = links_of(graph, least).join(F.broadcast(sample.select("node")), "node", "left_semi").count()
-    return known / there if there else 1.0
+    return len(asked), known, there
 
 
 def complete(members: DataFrame, least: float) -> DataFrame:
@@ -217,6 +234,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     ``component_id`` is the smallest vec_id that links reach.  Equal vectors
     are linked but compared once.  Vectors without a label or direction (NULL,
     empty, all zero, or with NULL or non-finite components) have no links.
+    Raises RuntimeError if too many links stay unfound.
     """
     ship_package(vectors.sparkSession)
     ids = vectors.select(
@@ -230,13 +248,20 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     found = stored(first_neighbours(nodes, least), "neighbours")
     joined = found.where(F.isnan("cosine")).select("node", "other")
     graph = stored(nearest(found), "neighbour-graph")
-    for _ in range(MOST_ROUNDS):
-        found = stored(compare_neighbours(graph, nodes, least), "neighbours")
+    for turn in range(MOST_ROUNDS):
+        found = compare_neighbours(graph, nodes, least)
+        if turn:
+            # The last round left too many links out: neighbours alone don't lead to them.
+            found = found.union(first_neighbours(nodes, least, turn))
+        found = stored(found, "neighbours")
         joined = joined.union(found.where(F.isnan("cosine")).select("node", "other"))
         known = graph.select("node", F.inline("near")).select("node", "other", "cosine")
         graph = stored(nearest(known.union(found)), "neighbour-graph")
-        if recall(graph, nodes, least) >= LEAST_RECALL:
+        reached = recall(graph, nodes, least)
+        if reached >= LEAST_RECALL:
             break
+    else:
+        raise RuntimeError(f"after {MOST_ROUNDS} rounds only {reached:.1%} of the sampled links are found; {LEAST_RECALL:.0%} are required")
 
     links = stored(links_of(graph, least), "vector-links")
     roots = components(links.union(joined))
