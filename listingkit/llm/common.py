@@ -11,6 +11,10 @@ from listingkit.session import run_folder
 BLANKS = r"[ \t-\r]+"
 #: A character that belongs to a word.
 WORD_CHARACTER = r"[^ \t-\r]"
+#: A run of ASCII letters, ASCII digits and characters beyond ASCII.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between terms, once A-Z are lower-cased.
+TERM_GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -33,3 +37,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def words(text: Column) -> Column:
     """The words of a text: runs of characters other than ASCII blanks."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
+
+
+def spaced_terms(text: Column) -> Column:
+    """The terms of a text with A-Z lower-cased.  The first or last one is empty if a gap stands there."""
+    return F.split(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), TERM_GAPS)

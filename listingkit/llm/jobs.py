@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingkit.llm import (embedding_dedup, line_dedup, mixing, pieces, quality, secret_scan, simhash,
-                            token_counts, toxicity, warc)
+from listingkit.llm import (embedding_dedup, line_dedup, mixing, phrase_index, pieces, quality, reverse_search, secret_scan,
+                            simhash, token_counts, toxicity, warc)
 from listingkit.llm.common import read
 from listingkit.session import run_folder
 
@@ -101,3 +101,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.nullif(field("page_id"), F.lit("")).cast("long").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
         F.nullif(field("refers_to"), F.lit("")).cast("long").alias("refers_to"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document comes from benchmark items, and from which."""
+    found = phrase_index.benchmark_hits(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return reverse_search.best_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
