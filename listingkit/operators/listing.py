@@ -9,11 +9,11 @@ specs cleaned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingkit.functions import text as tx
-from listingkit.operators.ranking import DEFAULT_BUCKET_WIDTH, Position, with_group_offsets, with_positions
+from listingkit.operators.ranking import BUCKET, DEFAULT_BUCKET_WIDTH, bucket, numbered_by_groups, rows_before, same
 
 CONFIG = ["mark_model", "complectation", "modification", "year"]
 GROUP = ["snapshot_id", *CONFIG]
@@ -25,34 +25,37 @@ LISTING_COLUMNS = [
 ]
 
 
-def distinct_ads(ads: DataFrame) -> DataFrame:
-    """One row per (snapshot_id, seq).
-
-    Rows sharing both are exact copies, so any of them is the row; the
-    hash aggregation's map-side partial step collapses a large group of
-    copies before the shuffle.
-    """
-    rest = [c for c in ads.columns if c not in ("snapshot_id", "seq")]
-    return ads.groupBy("snapshot_id", "seq").agg(F.max(F.struct(*rest)).alias("_row")).select(
-        "snapshot_id", "seq", *[F.col(f"_row.{c}").alias(c) for c in rest])
-
-
-RAW_TRIM = "_raw_trim"
-
-
 def ranked_rows(ads: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Distinct stored rows with both search positions.
 
+    Rows equal in snapshot_id and seq are copies, so any of them is the row.
     position_total counts every row of the snapshot, failures included;
     position_actual counts the snapshot's ads sharing the raw configuration
     texts (a missing trim read as ''), and is NULL on failed rows.
+
+    One shuffle by snapshot and bucket of ``seq`` serves the removal of
+    copies, the counts and the numbering.
     """
-    ok = F.col("error").isNull()
-    rows = distinct_ads(ads).withColumn(RAW_TRIM, F.coalesce(F.col("complectation"), F.lit("")))
-    return with_positions(rows, "seq", [
-        Position("position_total", ("snapshot_id",)),
-        Position("position_actual", ("snapshot_id", "mark_model", RAW_TRIM, "modification", "year"), ok),
-    ], width=bucket_width).drop(RAW_TRIM)
+    rest = [c for c in ads.columns if c not in ("snapshot_id", "seq")]
+    laid = ads.withColumn(BUCKET, bucket("seq", bucket_width)).repartition("snapshot_id", BUCKET)
+    rows = laid.groupBy("snapshot_id", BUCKET, "seq").agg(F.max(F.struct(*rest)).alias("ad"))
+    texts = F.struct("ad.mark_model", F.coalesce("ad.complectation", F.lit("")).alias("complectation"), "ad.modification", "ad.year")
+    rows = rows.withColumn("texts", F.when(F.col("ad.error").isNull(), texts))
+
+    sizes = rows.groupBy("snapshot_id", BUCKET, "texts").agg(F.count("*").alias("_size"))
+    buckets_before = Window.partitionBy("snapshot_id").orderBy(BUCKET).rangeBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("snapshot_id").alias("_of"), F.col(BUCKET).alias("_in"), F.col("texts").alias("_texts"),
+        F.coalesce(F.sum("_size").over(buckets_before), F.lit(0)).alias("_all_before"),
+        rows_before(["snapshot_id", "texts"], [F.col(BUCKET)]).alias("_before"))
+
+    by_seq = Window.partitionBy("snapshot_id", BUCKET).orderBy("seq")
+    numbered = rows.withColumn("_place", F.row_number().over(by_seq)).withColumn(
+        "_place_of_texts", F.row_number().over(Window.partitionBy("snapshot_id", BUCKET, "texts").orderBy("seq")))
+    placed = numbered.join(offsets, same(numbered, offsets, {"snapshot_id": "_of", BUCKET: "_in", "texts": "_texts"}))
+    return placed.select(
+        "snapshot_id", "seq", "ad.*", (F.col("_all_before") + F.col("_place")).cast("long").alias("position_total"),
+        F.when(F.col("texts").isNotNull(), F.col("_before") + F.col("_place_of_texts")).cast("long").alias("position_actual"))
 
 
 def clean_listing(ranked: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -87,12 +90,11 @@ def extraction_rejects(ranked: DataFrame) -> DataFrame:
 def listing_row_order(listing: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Display order of the listing sheet: by configuration, then search order.
 
-    No task sorts a whole snapshot or configuration: each configuration's
-    offset comes from pre-aggregated counts, and the rank inside it from
-    buckets of position_actual.  Raw texts that clean to one configuration
-    share positions; position_total puts those in order.
+    No task sorts a whole snapshot or configuration: the ads of a configuration
+    are put in order in buckets of position_actual.  Raw texts that clean to
+    one configuration share positions; position_total puts those in order.
     """
-    rows = listing.select("snapshot_id", "seq", *CONFIG, "position_actual", "position_total")
-    within = with_positions(rows, "position_actual", [Position("_in_group", ("snapshot_id", *CONFIG))],
-                            width=bucket_width, ties=("position_total",))
-    return with_group_offsets(within, rows, ["snapshot_id"], CONFIG, "row_no").select("snapshot_id", "seq", "row_no")
+    rows = listing.select("snapshot_id", "seq", *CONFIG, "position_actual", "position_total",
+                          bucket("position_actual", bucket_width).alias(BUCKET))
+    return numbered_by_groups(rows, ["snapshot_id"], [*CONFIG, BUCKET], ["position_actual", "position_total"],
+                              "row_no").select("snapshot_id", "seq", "row_no")

@@ -1,96 +1,55 @@
-"""Skew-proof search positions.
+"""Row numbers that no task has to sort a whole snapshot for.
 
-A search position is a row number within a group (a snapshot, or a vehicle
-configuration inside it) ordered by the ad's ``seq``.  A plain window
-partitioned by the group would sort a whole group in one task, and one
-snapshot may hold a third of all ads.  Instead the order column is cut into
-fixed-width buckets: because ``seq`` is unique within a snapshot, a bucket
-holds at most ``width`` rows whatever the group size.  Per-bucket counts are
-pre-aggregated, turned into running offsets over the (much smaller) bucket
-table, joined back, and the final row numbers run within one bucket.
+A snapshot may hold a third of all ads, so its rows are put in order in parts:
+each part is numbered by itself, and moved up by the rows of the parts before
+it.  Only the parts' sizes, counted where the rows already lie, travel again.
 
-Several positions over groups that all contain the snapshot share one
-exchange on (snapshot_id, bucket): every window partitioned by a superset
-of those columns is satisfied by it.
-
-The plan is the same at every size, and building it starts no job.
+The sizes are counted from the finished rows, not from a few of their columns.
+That way Spark finds that both need the same shuffle, and neither scans nor
+shuffles the ads a second time.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ads are put in order in parts of this many consecutive numbers.
 DEFAULT_BUCKET_WIDTH = 1 << 16
 BUCKET = "_rank_bucket"
 
 
-@dataclass(frozen=True)
-class Position:
-    """A row number named ``out`` within ``keys`` (which start with the
-    snapshot column), counting only rows where ``where`` holds."""
-
-    out: str
-    keys: tuple[str, ...]
-    where: Column | None = None
-
+def bucket(order: str, width: int) -> Column:
+    return F.expr(f"`{order}` div {int(width)}")
 
-def _offsets(df: DataFrame, pos: Position, tag: str) -> DataFrame:
-    rows = df if pos.where is None else df.where(pos.where)
-    counts = rows.groupBy(*pos.keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*pos.keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(
-        *[F.col(k).alias(f"_{tag}_k{i}") for i, k in enumerate(pos.keys)],
-        F.col(BUCKET).alias(f"_{tag}_b"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(f"_{tag}_offset"))
 
+def rows_before(keys: list[str], order: list[Column]) -> Column:
+    """How many rows of its group lie in the parts before this one."""
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_size").over(before), F.lit(0))
 
-def with_positions(df: DataFrame, order_col: str, positions: list[Position],
-                   width: int = DEFAULT_BUCKET_WIDTH, ties: tuple[str, ...] = ()) -> DataFrame:
-    """Add each position as a 1-based long column (NULL where its ``where``
-    does not hold).  ``order_col`` is integral and, apart from a few rows that
-    ``ties`` put in order, unique per group; NULL key values form groups of
-    their own."""
-    out = df.withColumn(BUCKET, F.expr(f"`{order_col}` div {int(width)}"))
-    base = out
-    for i, pos in enumerate(positions):
-        tag = f"p{i}"
-        offs = _offsets(base, pos, tag)
-        cond = [out[k].eqNullSafe(offs[f"_{tag}_k{j}"]) for j, k in enumerate(pos.keys)]
-        cond.append(out[BUCKET] == offs[f"_{tag}_b"])
-        out = out.join(offs, cond, "left" if pos.where is not None else "inner")
-    for i, pos in enumerate(positions):
-        tag = f"p{i}"
-        flag = [] if pos.where is None else [pos.where]
-        w = Window.partitionBy(pos.keys[0], BUCKET, *pos.keys[1:], *flag).orderBy(order_col, *ties)
-        number = (F.row_number().over(w) + F.col(f"_{tag}_offset")).cast("long")
-        out = out.withColumn(pos.out, number if pos.where is None else F.when(pos.where, number))
-    helpers = [c for c in out.columns if c == BUCKET or c.startswith("_p") and "_" in c[1:]]
-    return out.drop(*helpers)
 
+def same(left: DataFrame, right: DataFrame, keys: dict[str, str]) -> Column:
+    """Whether the keys of ``left`` equal those of ``right``; NULL equals NULL."""
+    condition = F.lit(True)
+    for a, b in keys.items():
+        condition = condition & left[a].eqNullSafe(right[b])
+    return condition
 
-def numbered_by_groups(df: DataFrame, sheet: list[str], groups: list[str], within: list[Column],
-                       out: str) -> DataFrame:
-    """Row numbers per ``sheet`` ordered by ``groups`` (NULLs last), then by
-    ``within``, without sorting a whole sheet in one task: the rank inside a
-    group is a window over that group alone."""
-    inside = Window.partitionBy(*sheet, *groups).orderBy(*within)
-    return with_group_offsets(df.withColumn("_in_group", F.row_number().over(inside)), df, sheet, groups, out)
 
+def numbered_by_groups(rows: DataFrame, sheet: list[str], groups: list[str], within: list[str], out: str) -> DataFrame:
+    """Number the rows of each ``sheet`` from 1, by ``groups`` and then by ``within``, NULLs last.
 
-def with_group_offsets(ranked: DataFrame, rows: DataFrame, sheet: list[str], groups: list[str], out: str) -> DataFrame:
-    """Turn ``_in_group``, the rank inside a group, into the row number ``out``
-    in the sheet.  ``rows`` holds the rows of ``ranked``; they are counted per
-    group before the shuffle, and only these counts are put in order."""
+    The rows of a group are gathered in a list, so groups have to be bounded.
+    """
     keys = [*sheet, *groups]
-    before = (Window.partitionBy(*sheet).orderBy(*[F.col(g).asc_nulls_last() for g in groups])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
-        *[F.col(k).alias(f"_g_{i}") for i, k in enumerate(keys)],
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_group_offset"))
-    cond = [ranked[k].eqNullSafe(offsets[f"_g_{i}"]) for i, k in enumerate(keys)]
-    return (ranked.join(offsets, cond)
-            .withColumn(out, (F.col("_group_offset") + F.col("_in_group")).cast("long"))
-            .drop("_in_group", "_group_offset", *[f"_g_{i}" for i in range(len(keys))]))
+    rest = [c for c in rows.columns if c not in keys]
+    place = [part for c in within for part in (F.col(c).isNull(), F.col(c))]
+    ordered = F.sort_array(F.collect_list(F.struct(F.struct(*place).alias("place"), F.struct(*rest).alias("row"))))
+    lists = rows.groupBy(*keys).agg(ordered.alias("_rows"))
+    sizes = lists.select(*keys, F.size("_rows").alias("_size"))
+    offsets = sizes.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                           rows_before(sheet, [F.col(g).asc_nulls_last() for g in groups]).alias("_before"))
+    placed = lists.join(offsets, same(lists, offsets, {k: f"_key{i}" for i, k in enumerate(keys)}))
+    return placed.select(*keys, "_before", F.posexplode("_rows").alias("_place", "_row")).select(
+        *keys, "_row.row.*", (F.col("_before") + F.col("_place") + 1).cast("long").alias(out))

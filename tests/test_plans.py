@@ -36,6 +36,16 @@ def test_planning_a_ranking_starts_no_job_and_never_sorts_whole_ads_by_snapshot(
     assert windows and all("_rank_bucket" in w for w in windows)
 
 
+@pytest.mark.parametrize("name", ["listing_clean", "dealer_offers", "competitor_report", "price_range_report"])
+def test_rankings_scan_the_ads_once(spark, name):
+    df = catalog.JOBS[name](spark, data_dir("sf0.01"))
+    df.collect()
+    executed = plan_of(df).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan.*listing_ads", executed)) == 1
+    shuffles = len(re.findall(r"(?<!\], )Exchange hashpartitioning", executed))
+    assert shuffles <= (2 if name == "listing_clean" else 5)
+
+
 @pytest.mark.parametrize("name", sorted(set(catalog.JOBS) - STATEFUL))
 def test_no_single_partition_and_python_only_in_extraction(spark, name):
     plan = plan_of(catalog.JOBS[name](spark, data_dir("sf0.001")))
