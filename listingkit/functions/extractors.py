@@ -298,3 +298,17 @@ def autoru_detail(root: Node) -> dict:
     out["tags"] = [t.text() for t in root.find_all(by_class("CardDescription__badgesItem"))]
     out["in_stock"] = text_of(root.find(by_class("CardImageGallery__badges")))
     return out
+
+
+def ad_count(root: Node, extractor: str) -> int:
+    """How many ads a search page shows, by the extractor that reads it."""
+    if extractor == "cabinet":
+        return len(root.find_all(by_class("Listing__item")))
+    if extractor == "avito_cars":
+        block = root.find(by_class_part("items-items"))
+        return len(block.find_all(lambda n: n.tag == "a" and n.class_contains("iva-item-sliderLink"))) if block is not None else 0
+    if extractor == "avito_cards":
+        return len({id(item) for serp in root.find_all(by_attr("data-marker", "catalog-serp"))
+                    for item in serp.find_all(by_attr("data-marker", "item"))})
+    box = root.find(by_class(CARD_LIST))
+    return len(box.find_all(by_class(CARD))) if box is not None else 0

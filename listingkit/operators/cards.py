@@ -9,7 +9,7 @@ and report jobs run unchanged on ads extracted from pages.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,9 +45,10 @@ SEQ_BUCKET = 1 << 26
 
 
 def card_seq(source_no: Column, page_no: Column, item_no: Column) -> Column:
-    """Order of a card within its snapshot: source, then page, then item."""
+    """Order of a card within its snapshot: source, then page, then item; a
+    page that could not be read stands before the page's first card."""
     return ((F.coalesce(source_no, F.lit(0)).cast("long") * F.lit(1 << 40))
-            + (F.coalesce(page_no, F.lit(0)).cast("long") * F.lit(1 << 20)) + item_no.cast("long"))
+            + (F.coalesce(page_no, F.lit(0)).cast("long") * F.lit(1 << 20)) + F.coalesce(item_no, F.lit(0)).cast("long"))
 
 
 def _slashes(*parts: Column) -> Column:
@@ -74,9 +75,9 @@ def _auto_reader(commercial: bool):
     return read
 
 
-def autoru_cards(pages: DataFrame, commercial: bool = False) -> DataFrame:
+def autoru_cards(pages: DataFrame, commercial: bool = False, read: Callable[..., DataFrame] = E.map_pages) -> DataFrame:
     """Raw ads of auto-site listing pages (car or commercial layout)."""
-    raw = E.map_pages(pages, _auto_reader(commercial), AUTO_RAW, columns=PAGE_COLUMNS)
+    raw = read(pages, _auto_reader(commercial), AUTO_RAW, columns=PAGE_COLUMNS)
     return compose_auto_cards(raw, F.lit(commercial))
 
 
@@ -126,9 +127,9 @@ def _board_card_reader(rec: dict) -> Iterable[dict]:
         yield {**meta, "card_no": i, **card, "error": error}
 
 
-def avito_cards(pages: DataFrame) -> DataFrame:
+def avito_cards(pages: DataFrame, read: Callable[..., DataFrame] = E.map_pages) -> DataFrame:
     """Raw ads of board commercial-vehicle search pages."""
-    return compose_board_cards(E.map_pages(pages, _board_card_reader, BOARD_CARD_RAW, columns=PAGE_COLUMNS))
+    return compose_board_cards(read(pages, _board_card_reader, BOARD_CARD_RAW, columns=PAGE_COLUMNS))
 
 
 def compose_board_cards(raw: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def compose_board_cards(raw: DataFrame) -> DataFrame:
         content(F.array().cast("array<string>")).alias("services"),
         content(F.array().cast("array<string>")).alias("tags"),
         content(F.when(F.col("link_title").contains("»"),
-                       tx.all_digits_long(after_quote).cast("int"))).alias("photos"),
+                       tx.all_digits_long(after_quote).try_cast("int"))).alias("photos"),
         "error", F.col("captured_at").alias("ingested_at"),
     )
 
@@ -180,10 +181,10 @@ def _board_car_reader(rec: dict) -> Iterable[dict]:
         yield {"page_id": rec["page_id"], "url": rec["url"], **fields}
 
 
-def avito_car_ads(pages: DataFrame) -> DataFrame:
+def avito_car_ads(pages: DataFrame, read: Callable[..., DataFrame] = E.map_pages) -> DataFrame:
     """One raw ad per board car ad page, keyed by the page URL as ``link``."""
-    return compose_board_car_ads(E.map_pages(pages, _board_car_reader, BOARD_CAR_RAW,
-                                             columns=("page_id", "url", "html")))
+    return compose_board_car_ads(read(pages, _board_car_reader, BOARD_CAR_RAW,
+                                      columns=("page_id", "url", "html")))
 
 
 def compose_board_car_ads(raw: DataFrame) -> DataFrame:
@@ -274,10 +275,11 @@ def ads_from_pass_rows(rows: DataFrame) -> DataFrame:
     first_end = F.min(F.when((F.col("kind") == "page") & F.col("is_end"), F.col("page_no"))).over(
         Window.partitionBy("snapshot_id", "source_no"))
     kept = (rows.withColumn("_first_end", first_end)
-            .where((F.col("kind") != "page")
+            .where((F.col("kind").isNull() | (F.col("kind") != "page"))
                    & (F.col("_first_end").isNull() | F.col("page_no").isNull()
                       | (F.col("page_no") <= F.col("_first_end")))))
-    auto = compose_auto_cards(kept.where(F.col("kind") == "auto_card"), F.col("commercial"))
+    # A row without a kind stands for a page that could not be read.
+    auto = compose_auto_cards(kept.where("kind is null or kind = 'auto_card'"), F.coalesce("commercial", F.lit(False)))
     board = compose_board_cards(kept.where(F.col("kind") == "board_card"))
     links = kept.where(F.col("kind") == "board_link").select(
         "snapshot_id", "source_no", "page_no", "link_no", "captured_at",
@@ -292,7 +294,7 @@ def ads_from_pages(pages: DataFrame) -> DataFrame:
     """Raw ads of every routed snapshot, parsing each page exactly once.
 
     The pass output (records only, no HTML) feeds several branches, so it is
-    checkpointed to the shared folder first; no HTML is shuffled.
+    checkpointed to the shared folder first.
     """
     work_dir(pages.sparkSession)
     return ads_from_pass_rows(page_pass(pages).checkpoint(eager=True))
@@ -331,9 +333,9 @@ def _detail_reader(rec: dict) -> Iterable[dict]:
     yield {"page_id": rec["page_id"], "url": rec["url"], "sale_json": X.sale_attributes(root), **cells}
 
 
-def autoru_details(pages: DataFrame) -> DataFrame:
+def autoru_details(pages: DataFrame, read: Callable[..., DataFrame] = E.map_pages) -> DataFrame:
     """Twenty-two fields and the link of each auto-site ad page."""
-    raw = E.map_pages(pages, _detail_reader, DETAIL_RAW)
+    raw = read(pages, _detail_reader, DETAIL_RAW)
     url = F.col("url")
     condition = (F.when(url.contains("new"), F.lit("новая")).when(url.contains("used"), F.lit("с пробегом"))
                  .otherwise(F.lit("")))

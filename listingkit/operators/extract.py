@@ -3,14 +3,15 @@
 Each job is one narrow ``mapInArrow`` stage: the pages are filtered and
 projected natively first (status, URL kind), only the needed columns are
 sent to Python, every page is parsed once, and raw strings come back in
-Arrow batches.  Typing and cleaning then run as native expressions.  No
-HTML is ever shuffled; joins happen on the extracted records.
+Arrow batches.  Typing and cleaning then run as native expressions.
+Pages are dealt over all cores first; joins happen on the extracted records.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,9 +42,15 @@ def schema_of(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 def map_pages(pages: DataFrame, reader: Callable[[dict], Iterable[dict]], schema: T.StructType,
-              columns: tuple[str, ...] = ("page_id", "url", "html")) -> DataFrame:
+              columns: tuple[str, ...] = ("page_id", "url", "html"), failures: bool = False) -> DataFrame:
     """Run ``reader`` on every page row (a dict of ``columns``) and collect the
-    records it yields into a DataFrame of ``schema``."""
+    records it yields into a DataFrame of ``schema``.
+
+    A page on which the reader fails never stops the job.  It gives one row
+    with what is known of the page and the message as ``error`` if the schema
+    has that column, and no row otherwise.  ``failures`` returns the rows of
+    such pages alone.
+    """
     ship_package(pages.sparkSession)
     names = schema.fieldNames()
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
@@ -53,25 +60,36 @@ def map_pages(pages: DataFrame, reader: Callable[[dict], Iterable[dict]], schema
             data = batch.to_pydict()
             out: dict[str, list] = {n: [] for n in names}
             for i in range(batch.num_rows):
-                for rec in reader({c: data[c][i] for c in columns}):
+                page = {c: data[c][i] for c in columns}
+                failed = False
+                try:
+                    records = list(reader(page))
+                except Exception as error:  # whatever a page holds, the others are still read
+                    records, failed = [{**page, "error": f"{type(error).__name__}: {error}"}] if "error" in names else [], True
+                for rec in records if failed or not failures else []:
                     for n in names:
                         out[n].append(rec.get(n))
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    return spread(pages.select(*columns)).mapInArrow(stage, schema)
+    # Reading a page takes far longer than moving it, and page files can be few and large.
+    return pages.select(*columns).repartition("page_id").mapInArrow(stage, schema)
+
 
+FAILURE = schema_of(("page_id", L), ("url", S), ("error", S))
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Pages spread over every core when the input arrives in fewer splits
-    than the cluster runs tasks (a few large files).  Inputs already split
-    at least that finely are left as they are, so their HTML is not
-    shuffled."""
-    if pages.isStreaming:
-        return pages
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= parallelism:
-        return pages
-    return pages.repartition(parallelism)
+
+def page_failures(pages: DataFrame, extractions: dict[str, Callable[..., DataFrame]]) -> DataFrame:
+    """``extraction, page_id, url, error`` for each page on which one of the extractions fails.
+
+    An extraction takes the pages and the function that runs its reader.
+    """
+    found = []
+    for name, extraction in extractions.items():
+        def read(chosen, reader, schema, columns=("page_id", "url", "html")):
+            found.append(map_pages(chosen, reader, FAILURE, columns, failures=True).select(F.lit(name).alias("extraction"), "page_id", "url", "error"))
+            return map_pages(chosen, reader, schema, columns)
+        extraction(pages, read=read)
+    return reduce(DataFrame.unionByName, found)
 
 
 # -- search and category pages ---------------------------------------------
@@ -80,9 +98,9 @@ def _end_flags(rec: dict) -> Iterable[dict]:
     yield {"page_id": rec["page_id"], "is_end": X.is_end_page(parse(rec["html"]))}
 
 
-def end_flags(pages: DataFrame) -> DataFrame:
+def end_flags(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     """page_id and whether the page ends the local results."""
-    return map_pages(pages, _end_flags, schema_of(("page_id", L), ("is_end", B)))
+    return read(pages, _end_flags, schema_of(("page_id", L), ("is_end", B)))
 
 
 def local_page_cutoff(pages: DataFrame) -> DataFrame:
@@ -108,14 +126,14 @@ def _totals(rec: dict) -> Iterable[dict]:
     yield {"page_id": rec["page_id"], **t}
 
 
-def page_totals_extract(pages: DataFrame) -> DataFrame:
+def page_totals_extract(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     """Advertised ad count, last page number and end flag of search and category pages."""
     chosen = PG.ok_pages(pages).where(~F.col("url").contains("/sale/") & ~F.col("url").contains("zapchasti_i_aksessuary"))
-    raw = map_pages(chosen, _totals, schema_of(("page_id", L), ("count_text", S), ("submit_zero", B),
+    raw = read(chosen, _totals, schema_of(("page_id", L), ("count_text", S), ("submit_zero", B),
                                                ("last_page_text", S), ("is_end", B)))
     return raw.select(
         "page_id", _advertised_count("count_text").alias("advertised_count"),
-        tx.all_digits_long("last_page_text").cast("int").alias("last_page_no"),
+        tx.all_digits_long("last_page_text").try_cast("int").alias("last_page_no"),
         "is_end")
 
 
@@ -128,11 +146,11 @@ def _marks(rec: dict) -> Iterable[dict]:
         yield {"page_id": rec["page_id"], **row, "mark": strip(row["mark"])}
 
 
-def mark_count_extract(pages: DataFrame) -> DataFrame:
+def mark_count_extract(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     """One row per make listed with its count on a category page."""
     # Only pages holding a make row can yield rows; others never reach Python.
     listed = PG.ok_pages(pages).where(F.col("html").contains("popular-rubricator/links/row"))
-    raw = map_pages(listed, _marks,
+    raw = read(listed, _marks,
                     schema_of(("page_id", L), ("row_no", I), ("mark", S), ("count_text", S)))
     return raw.select("page_id", "row_no", "mark",
                       tx.first_number(F.coalesce(F.col("count_text"), F.lit(""))).alias("count"))
@@ -146,11 +164,11 @@ def _category_marks(rec: dict) -> Iterable[dict]:
                "total_text": totals["count_text"], "submit_zero": totals["submit_zero"], **row, "mark": strip(row["mark"])}
 
 
-def category_mark_counts(pages: DataFrame) -> DataFrame:
+def category_mark_counts(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     """Makes listed on category pages with their counts and the page's
     advertised total, from one reading of each page."""
     listed = PG.ok_pages(pages).where(F.col("html").contains("popular-rubricator/links/row"))
-    raw = map_pages(listed, _category_marks,
+    raw = read(listed, _category_marks,
                     schema_of(("page_id", L), ("url", S), ("captured_at", T.TimestampNTZType()), ("total_text", S),
                               ("submit_zero", B), ("row_no", I), ("mark", S), ("count_text", S)),
                     columns=("page_id", "url", "captured_at", "html"))
@@ -162,10 +180,10 @@ def _category(rec: dict) -> Iterable[dict]:
     yield {"page_id": rec["page_id"], "url": rec["url"], "hrefs": X.category_hrefs(parse(rec["html"]))}
 
 
-def category_link_extract(pages: DataFrame) -> DataFrame:
+def category_link_extract(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     """Ordered subcategory links of board category pages; a page with none stands for itself."""
     chosen = PG.ok_pages(pages).where(F.col("snapshot_id").isNull() & F.col("url").contains("gruzoviki_i_spetstehnika"))
-    raw = map_pages(chosen, _category, schema_of(("page_id", L), ("url", S), ("hrefs", ARR)))
+    raw = read(chosen, _category, schema_of(("page_id", L), ("url", S), ("hrefs", ARR)))
     exploded = raw.select("page_id", "url", F.posexplode_outer("hrefs").alias("pos", "href"))
     return exploded.select(
         "page_id",
@@ -180,23 +198,40 @@ def _models(rec: dict) -> Iterable[dict]:
                "hrefs": [h for h in hrefs if h is not None]}
 
 
-def model_links(pages: DataFrame) -> DataFrame:
+def model_links(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     """page_id, url, captured_at and the ordered model links (``hrefs``) of
     each make page that lists its models."""
     listed = PG.ok_pages(pages.where(F.col("html").contains(X.MODEL_LINK)))
-    return map_pages(listed, _models, schema_of(("page_id", L), ("url", S), ("captured_at", T.TimestampNTZType()),
+    return read(listed, _models, schema_of(("page_id", L), ("url", S), ("captured_at", T.TimestampNTZType()),
                                                 ("hrefs", ARR)), columns=("page_id", "url", "captured_at", "html"))
 
 
+def _ad_count(rec: dict) -> Iterable[dict]:
+    yield {"extractor": rec["extractor"], "captured_at": rec["captured_at"], "ads": X.ad_count(parse(rec["html"]), rec["extractor"])}
+
+
+def layout_break_watch(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
+    """Per day and extractor: valid search pages, those without any ad, and all ads.
+
+    A rising share of empty pages tells that a site changed its layout.
+    """
+    kind = PG.extractor_expr(F.col("site"), F.col("url"))
+    searched = PG.ok_pages(pages.where("snapshot_id is not null and page_no is not null")).withColumn("extractor", kind).where("extractor is not null")
+    counted = read(searched, _ad_count, schema_of(("extractor", S), ("captured_at", T.TimestampNTZType()), ("ads", L)),
+                   columns=("page_id", "url", "extractor", "captured_at", "html"))
+    return counted.groupBy("extractor", F.to_date("captured_at").alias("capture_date")).agg(
+        F.count("*").alias("pages"), F.count_if(F.col("ads") == 0).alias("empty_pages"), F.sum("ads").alias("ads"))
+
+
 # -- ad pages ----------------------------------------------------------------
 
 def _description(rec: dict) -> Iterable[dict]:
     yield {"page_id": rec["page_id"], "link": rec["url"], "description": X.description(parse(rec["html"]))}
 
 
-def description_extract(pages: DataFrame) -> DataFrame:
+def description_extract(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     chosen = PG.ok_pages(pages).where(F.col("url").contains("/sale/"))
-    return map_pages(chosen, _description, schema_of(("page_id", L), ("link", S), ("description", S)))
+    return read(chosen, _description, schema_of(("page_id", L), ("link", S), ("description", S)))
 
 
 SALE_SCHEMA = T.StructType([T.StructField("sale-data-attributes", T.StructType([
@@ -234,9 +269,9 @@ def _sale(rec: dict) -> Iterable[dict]:
         yield {"page_id": rec["page_id"], "sale_json": raw if valid_json(raw) else None}
 
 
-def sale_attribute_unpack(pages: DataFrame) -> DataFrame:
+def sale_attribute_unpack(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     chosen = PG.ok_pages(pages).where(F.col("url").contains("/sale/") & F.col("html").contains("sale-data-attributes"))
-    raw = map_pages(chosen, _sale, schema_of(("page_id", L), ("sale_json", S)))
+    raw = read(chosen, _sale, schema_of(("page_id", L), ("sale_json", S)))
     return raw.select("page_id", *unpack_sale_attributes(F.col("sale_json")))
 
 
@@ -264,9 +299,9 @@ SPEC_RAW = schema_of(("page_id", L), *[(c, S) for c in SPEC_FIELDS], ("run_text"
                      *[(f"{c}_text", S) for c in DISCOUNT_FIELDS])
 
 
-def ad_spec_columns(pages: DataFrame) -> DataFrame:
+def ad_spec_columns(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     chosen = PG.ok_pages(pages).where(F.col("url").contains("/sale/"))
-    raw = map_pages(chosen, _specs, SPEC_RAW)
+    raw = read(chosen, _specs, SPEC_RAW)
     return raw.select("page_id", *[c.alias(n) for n, c in spec_column_map().items()])
 
 
@@ -276,10 +311,10 @@ def _contact(rec: dict) -> Iterable[dict]:
            "phone_text": strip(c["phone_text"]), "captured_at": rec["captured_at"]}
 
 
-def contact_records(pages: DataFrame) -> DataFrame:
+def contact_records(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     """Phone, sold or failed look-up from captured ad pages, with capture time."""
     chosen = PG.with_status(pages.where(F.col("url").contains("/sale/")))
-    raw = map_pages(chosen, _contact, schema_of(("page_id", L), ("link", S), ("status_in", S),
+    raw = read(chosen, _contact, schema_of(("page_id", L), ("link", S), ("status_in", S),
                                                 ("has_button", B), ("phone_text", S),
                                                 ("captured_at", T.TimestampNTZType())),
                     columns=("page_id", "url", "html", "status", "captured_at"))
@@ -315,7 +350,7 @@ def promotions(place_html: Column) -> Column:
 
 
 def photo_count(more_text: Column, slides: Column) -> Column:
-    return F.when(more_text.isNotNull(), tx.all_digits_long(more_text).cast("int")).otherwise(slides)
+    return F.when(more_text.isNotNull(), tx.all_digits_long(more_text).try_cast("int")).otherwise(slides)
 
 
 def _promotions(rec: dict) -> Iterable[dict]:
@@ -323,11 +358,11 @@ def _promotions(rec: dict) -> Iterable[dict]:
         yield {"page_id": rec["page_id"], "card_no": i, **card}
 
 
-def card_promotions(pages: DataFrame) -> DataFrame:
+def card_promotions(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     routed = PG.ok_pages(pages).where(
         PG.extractor_expr(F.col("site"), F.col("url")).isin("autoru_cards", "autoru_commercial")
         & F.col("snapshot_id").isNotNull() & F.col("html").contains(X.CARD))
-    raw = map_pages(routed, _promotions, schema_of(("page_id", L), ("card_no", I), ("link", S), ("place_html", S),
+    raw = read(routed, _promotions, schema_of(("page_id", L), ("card_no", I), ("link", S), ("place_html", S),
                                                    ("tags", ARR), ("more_text", S), ("slides", I)))
     return raw.select("page_id", "card_no", "link", promotions(F.col("place_html")).alias("services"), "tags",
                       photo_count(F.col("more_text"), F.col("slides")).alias("photos"))
@@ -338,10 +373,10 @@ def _goods(rec: dict) -> Iterable[dict]:
         yield {"page_id": rec["page_id"], "item_no": i, **{k: strip(v) for k, v in item.items()}}
 
 
-def goods_extract(pages: DataFrame) -> DataFrame:
+def goods_extract(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     chosen = PG.ok_pages(pages).where(F.col("url").contains("zapchasti_i_aksessuary")
                                       & F.col("html").contains("data-marker"))
-    raw = map_pages(chosen, _goods, schema_of(("page_id", L), ("item_no", I), ("title", S), ("dealer", S),
+    raw = read(chosen, _goods, schema_of(("page_id", L), ("item_no", I), ("title", S), ("dealer", S),
                                               ("price_text", S), ("geo", S), ("href", S), ("description", S)))
     return raw.select(
         "page_id", "item_no", "title", F.coalesce(F.col("dealer"), F.lit("")).alias("dealer"),
@@ -354,7 +389,7 @@ def _links(rec: dict) -> Iterable[dict]:
         yield {"page_id": rec["page_id"], "url": rec["url"], "link_no": i, "href": href}
 
 
-def ad_link_extract(pages: DataFrame) -> DataFrame:
+def ad_link_extract(pages: DataFrame, read: Callable[..., DataFrame] = map_pages) -> DataFrame:
     """Ordered ad links of cabinet, auto-site listing and board car-search pages."""
     u = F.col("url")
     h = F.col("html")
@@ -362,7 +397,7 @@ def ad_link_extract(pages: DataFrame) -> DataFrame:
                    | h.contains(X.CARD_TITLE))
     chosen = PG.ok_pages(pages).where((u.contains("cabinet") | u.contains("agency") | u.contains("avtomobili")
                                        | u.contains("/cars/")) & holds_links)
-    raw = map_pages(chosen, _links, schema_of(("page_id", L), ("url", S), ("link_no", I), ("href", S)))
+    raw = read(chosen, _links, schema_of(("page_id", L), ("url", S), ("link_no", I), ("href", S)))
     is_board = (F.col("url").startswith(PG.BOARD_HOST) & F.col("url").contains("avtomobili")
                 & ~F.col("url").contains("cabinet") & ~F.col("url").contains("agency"))
     return raw.select("page_id", "link_no",

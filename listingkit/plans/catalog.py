@@ -80,4 +80,9 @@ JOBS = {
     "new_undercuts": LJ.new_undercuts,
     "report_job_check": LJ.report_job_check,
     "contact_refresh": SJ.contact_refresh,
+    "client_rivals": LJ.client_rivals,
+    "client_assortment_gaps": LJ.client_assortment_gaps,
+    "promotion_positions": LJ.promotion_positions,
+    "layout_break_watch": PJ.layout_break_watch,
+    "page_failures": PJ.page_failures,
 }

@@ -15,6 +15,7 @@ from listingkit.operators import jobs as J
 from listingkit.operators import listing as L
 from listingkit.operators import offers as O
 from listingkit.operators import report as R
+from listingkit.operators import rivalry as V
 from listingkit.operators import trends as T
 from listingkit.plans import params as P
 from listingkit.sources.tables import Tables
@@ -132,3 +133,18 @@ def report_job_check(spark: SparkSession, base: str) -> DataFrame:
     """Whether each report job can be compared with its client, or what stands in the way."""
     t = Tables(spark, base)
     return J.report_job_check(t.report_jobs, t.search_snapshots, t.listing_ads)
+
+
+def client_rivals(spark: SparkSession, base: str) -> DataFrame:
+    """The dealers each client competes with: how often, how often cheaper, and by what margin."""
+    return V.client_rivals(competitor_report(spark, base), client_search_fan_out(spark, base))
+
+
+def client_assortment_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Configurations that other dealers sell in a client's search but the client never offered."""
+    return V.client_assortment_gaps(_reported_listing(spark, base), client_search_fan_out(spark, base))
+
+
+def promotion_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Whether ads with paid promotions stand higher in search results than ads without."""
+    return V.promotion_positions(listing_clean(spark, base), Tables(spark, base).search_snapshots)

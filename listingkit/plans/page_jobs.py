@@ -83,6 +83,30 @@ def ad_link_extract(spark: SparkSession, base: str) -> DataFrame:
     return E.ad_link_extract(_pages(spark, base))
 
 
+def layout_break_watch(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and page kind, valid search pages that yield no ads."""
+    return E.layout_break_watch(_pages(spark, base))
+
+
+def page_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Captured pages on which an extraction fails, with its message."""
+    from listingkit.operators import cards as CD
+
+    def cards(kind, extraction):
+        return lambda pages, read: extraction(PG.ok_pages(pages.where(
+            F.col("snapshot_id").isNotNull() & (PG.extractor_expr(F.col("site"), F.col("url")) == kind))), read=read)
+
+    return E.page_failures(_pages(spark, base), {
+        "autoru_card_extract": cards("autoru_cards", CD.autoru_cards),
+        "autoru_commercial_extract": cards("autoru_commercial", lambda pages, read: CD.autoru_cards(pages, True, read)),
+        "avito_card_extract": cards("avito_cards", CD.avito_cards),
+        "avito_car_extract": cards("avito_cars", lambda pages, read: CD.avito_car_ads(pages.where("page_no is null"), read)),
+        "autoru_detail_extract": lambda pages, read: CD.autoru_details(PG.ok_pages(pages.where(F.col("url").contains("/sale/"))), read),
+        "page_totals_extract": E.page_totals_extract, "category_mark_counts": E.category_mark_counts,
+        "category_link_extract": E.category_link_extract, "goods_extract": E.goods_extract, "ad_link_extract": E.ad_link_extract,
+        "contact_extract": E.contact_records})
+
+
 def search_capture_plan(spark: SparkSession, base: str) -> DataFrame:
     """The URLs to open next for every active search: its models, or local results first."""
     t = Tables(spark, base)

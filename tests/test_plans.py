@@ -19,7 +19,7 @@ EXTRACTION = {"local_page_cutoff", "page_totals_extract", "mark_count_extract",
               "oversized_search_split", "autoru_card_extract", "autoru_commercial_extract",
               "avito_card_extract", "avito_car_extract", "autoru_detail_extract",
               "competitor_report_from_pages", "ad_details_report", "localized_market_export",
-              "search_capture_plan"}
+              "search_capture_plan", "layout_break_watch", "page_failures"}
 
 
 def plan_of(df) -> str:
