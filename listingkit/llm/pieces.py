@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,8 @@ from listingkit.session import ship_package
 SPACE = "▁"
 #: Characters of text that are encoded together.
 BATCH_CHARACTERS = 3_000_000
+#: Pairs of neighbours that all words join side by side before long ones are finished.
+ROUNDS = 64
 #: Sorts after every character, and is in no piece.
 _END = 0x110000
 
@@ -136,16 +139,52 @@ def edges(codes: np.ndarray, model: PieceModel) -> np.ndarray:
     return table
 
 
+def join_in_order(start: np.ndarray, size: np.ndarray, table: np.ndarray, word: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
+    """Join the neighbours that are left, the best-scored pair first, by a queue of pairs."""
+    count = len(start)
+    at, sizes, words, rank = start.tolist(), size.tolist(), word[start].tolist(), model.rank.tolist()
+    left, right = list(range(-1, count - 1)), list(range(1, count + 1))
+    queue, order = [], [-1] * count
+
+    def look(i: int) -> None:
+        j, order[i] = right[i], -1
+        if j < count and words[i] == words[j] and sizes[i] + sizes[j] <= model.longest:
+            piece = table.item(at[i], sizes[i] + sizes[j])
+            if piece >= 0:
+                order[i] = rank[piece] * count + i
+                heappush(queue, order[i])
+
+    for i in range(count):
+        look(i)
+    while queue:
+        best = heappop(queue)
+        i = best % count
+        if order[i] != best:
+            continue  # one of the two has been joined to another since
+        j = right[i]
+        sizes[i], sizes[j], order[j], right[i] = sizes[i] + sizes[j], 0, -1, right[j]
+        if right[i] < count:
+            left[right[i]] = i
+        look(i)
+        if left[i] >= 0:
+            look(left[i])
+    size = np.array(sizes, np.int64)
+    return start[size > 0], size[size > 0]
+
+
 def relax(table: np.ndarray, word: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of every token, from single characters upwards.
 
     In each round every word joins its best-scored pair of neighbours, the
-    leftmost of equals, until no neighbours form a piece.
+    leftmost of equals, until no neighbours form a piece.  Long words, which
+    are few, are finished one pair after the other.
     """
     start, size = np.arange(len(word)), np.ones(len(word), np.int64)
     done_start, done_size = [], []
     none = np.iinfo(np.int64).max
-    while len(start):
+    for _ in range(ROUNDS):
+        if not len(start):
+            break
         both = size[:-1] + size[1:]
         fits = (word[start[:-1]] == word[start[1:]]) & (both <= model.longest)
         piece = np.where(fits, table[start[:-1], np.where(fits, both, 0)], -1)
@@ -160,7 +199,8 @@ def relax(table: np.ndarray, word: np.ndarray, model: PieceModel) -> tuple[np.nd
         size[joined] += size[joined + 1]
         going[joined + 1] = False
         start, size = start[going], size[going]
-    start, size = np.concatenate(done_start), np.concatenate(done_size)
+    start, size = join_in_order(start, size, table, word, model)
+    start, size = np.concatenate([*done_start, start]), np.concatenate([*done_size, size])
     order = np.argsort(start)
     return start[order], size[order]
 
