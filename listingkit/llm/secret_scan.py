@@ -8,6 +8,7 @@ expression.  Rules without mandatory trigrams search every document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,8 @@ class SecretRule:
     """A kind of secret.
 
     A match counts if its ``group`` has at least ``least`` characters; a match
-    that is too short is dropped together with the text it covers.
+    that is too short is dropped together with the text it covers.  What
+    matches ``goes_on`` behind the pattern belongs to the secret too.
     """
 
     kind: str
@@ -30,10 +32,11 @@ class SecretRule:
     any_case: bool = False
     group: int = 0
     least: int = 1
+    goes_on: str = ""
 
     @property
     def expression(self) -> str:
-        return f"(?i){self.pattern}" if self.any_case else self.pattern
+        return ("(?i)" if self.any_case else "") + self.pattern + self.goes_on
 
 
 BASE_RULES = (
@@ -43,9 +46,12 @@ BASE_RULES = (
     SecretRule("hex", "[0-9a-f]{24,}"),
 )
 
+#: A private key up to its END line or, if that is missing, its lines of base64.
+KEY_BODY = r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----|(?:\s+[A-Za-z0-9+/=]{16,}+)*+)"
+
 #: Published key formats of common services.
 SERVICE_RULES = (
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", goes_on=KEY_BODY),
     SecretRule("github", "gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", "AIza[A-Za-z0-9_-]{35}"),
@@ -54,6 +60,8 @@ SERVICE_RULES = (
 
 RULES = BASE_RULES + SERVICE_RULES
 MASK = "[SECRET]"
+#: Matches of a text that are gathered at a time.
+BLOCK = 256
 
 
 def postings(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
@@ -84,6 +92,22 @@ def candidates(index: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataF
     return held.select("doc_id", kinds.alias("rules")).where(F.size("rules") > 0)
 
 
+def gathered(items: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """The list ``found`` that ``step`` builds up over the items, and where it is then: a list of ``at, found``.
+
+    Spark copies a list whenever it grows, so long ones are built in blocks.
+    """
+    def block(known: Column, done: Column, number: Column) -> Column:
+        at = F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
+        first = F.struct(at.alias("at"), F.array().cast(kind).alias("found"))
+        return F.concat(done, F.array(F.aggregate(F.slice(known, number * BLOCK + 1, F.lit(BLOCK)), first, step)))
+
+    numbers = lambda known: F.sequence(F.lit(0), F.floor((F.size(known) - 1) / BLOCK).cast("int"))
+    none = F.array().cast(f"array<struct<at:int,found:{kind}>>")
+    # The items are worked out once, as the element of a list.
+    return F.transform(F.array(items), lambda known: F.aggregate(numbers(known), none, lambda done, number: block(known, done, number)))[0]
+
+
 def _spans(rule: SecretRule, order: int, text: Column, matches: Column) -> Column:
     """Structs ``start, order, end, kind`` of a rule's matches, in code points.
 
@@ -98,11 +122,9 @@ def _spans(rule: SecretRule, order: int, text: Column, matches: Column) -> Colum
         start = state["at"] + this["gap"]
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), (start + this["size"]).alias("end"), F.lit(rule.kind).alias("kind"))
         return F.struct((start + this["size"]).alias("at"),
-                        F.when(this["counts"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+                        F.when(this["counts"], F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    none = F.array().cast(SPANS)
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(steps, first, step)["spans"]).otherwise(none)
+    return F.when(F.size(matches) > 0, F.flatten(gathered(steps, SPANS, step)["found"])).otherwise(F.array().cast(SPANS))
 
 
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
@@ -151,10 +173,12 @@ def mask_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
         part = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
-            F.when((span["start"] < state["at"]), state["parts"]).otherwise(
-                F.concat(state["parts"], F.array(F.concat(part, F.lit(MASK))))).alias("parts"))
+            F.when((span["start"] < state["at"]), state["found"]).otherwise(
+                F.concat(state["found"], F.array(F.concat(part, F.lit(MASK))))).alias("found"))
 
-    state = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), join)
+    blocks = gathered(F.col("secrets"), "array<string>", join)
+    state = F.transform(F.array(blocks), lambda done: F.struct(
+        F.get(done, F.size(done) - 1)["at"].alias("at"), F.flatten(done["found"]).alias("parts")))[0]
     joined = spotted.withColumn("state", F.when(F.size("secrets") > 0, state))
     clean = F.when(F.col("state").isNull(), F.col("text")).otherwise(F.concat(
         F.array_join("state.parts", ""), F.substring(F.col("text"), F.col("state.at") + 1, F.length("text"))))
