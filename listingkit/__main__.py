@@ -30,7 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     daily = sub.add_parser("daily", help="write every scheduled report of a run")
     daily.add_argument("tables", help="folder holding the input tables")
-    daily.add_argument("out", help="output folder; reruns replace their own partitions")
+    daily.add_argument("out", help="output folder; holds the progress of earlier runs too")
+    daily.add_argument("--on-request", action="store_true", help="write the reports of on-request jobs from the stored history instead")
     daily.add_argument("--lookup", help="cp1251 CSV file (link, phone) of contacts known before the log")
     daily.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -40,11 +41,11 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
     if args.command == "daily":
-        from listingkit.plans.runs import run_daily
+        from listingkit.plans.runs import run_daily, run_on_request
 
         spark = build_session(master=args.master, app_name="listingkit-daily")
-        for name, path in run_daily(spark, args.tables, args.out, args.lookup).items():
-            print(f"{name}: {path}")
+        run = run_on_request(spark, args.tables, args.out) if args.on_request else run_daily(spark, args.tables, args.out, args.lookup)
+        print(f"published edition {run.edition}")
         return 0
     spark = build_session(master=args.master, app_name=f"listingkit-{args.job}")
     df = JOBS[args.job](spark, args.tables)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from listingkit.plans import history_jobs as HJ
 from listingkit.plans import listing_jobs as LJ
 from listingkit.plans import page_jobs as PJ
+from listingkit.plans import runs as RU
 from listingkit.plans import stateful_jobs as SJ
 
 JOBS = {
@@ -85,4 +86,5 @@ JOBS = {
     "promotion_positions": LJ.promotion_positions,
     "layout_break_watch": PJ.layout_break_watch,
     "page_failures": PJ.page_failures,
+    "scheduled_report_run": RU.scheduled_report_run,
 }

@@ -45,7 +45,7 @@ def incremental_contact_capture(spark: SparkSession, base: str) -> DataFrame:
     log = os.path.join(folder, "contact_log")
     S.capture_contacts(spark, table_path(base, "page_captures"), log, os.path.join(folder, "checkpoint"),
                   single_file=True).awaitTermination()
-    return spark.read.parquet(log).select("page_id", "link", "phone", "status", "logged_at")
+    return S.captured_contacts(spark, log).drop("batch_id")
 
 
 def contact_refresh(spark: SparkSession, base: str) -> DataFrame:

@@ -19,8 +19,8 @@ from listingkit.operators import listing as L
 HISTORY_COLUMNS = [*L.LISTING_COLUMNS, "capture_date", "captured_at"]
 
 
-def dated_listing(ads: DataFrame, snapshots: DataFrame) -> DataFrame:
-    listing = L.listing_clean(ads, snapshots)
+def dated(listing: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The listing with the time and date at which each snapshot was captured."""
     snaps = snapshots.select("snapshot_id", "captured_at")
     return (listing.join(snaps, "snapshot_id", "left")
             .withColumn("capture_date", F.to_date("captured_at")).select(*HISTORY_COLUMNS))
@@ -33,7 +33,7 @@ def append_history(new_rows: DataFrame, stored_rows: DataFrame, snapshots: DataF
     touched = new_rows.select("snapshot_id").distinct().join(snaps, "snapshot_id").select("capture_date").distinct()
     day_snaps = snaps.join(touched, "capture_date", "left_semi").select("snapshot_id")
     rows = stored_rows.join(day_snaps, "snapshot_id", "left_semi")
-    (dated_listing(rows, snapshots)
+    (dated(L.listing_clean(rows, snapshots), snapshots)
      # Range partitioning splits a large date (or snapshot) over many writers.
      .repartitionByRange("capture_date", "snapshot_id", "seq")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -1,57 +1,10 @@
-"""Report outputs: one ordered file set per job and date, replaced on rerun.
-
-Outputs are partitioned by their keys (job and capture date); a rerun
-overwrites only the partitions it produces (dynamic partition overwrite).
-Rows are range-partitioned on the keys and the row order, so each key's
-rows come out sorted and a large key is split over several writers.
-"""
+"""CSV files for readers outside Spark."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingkit.session import work_dir
-
-
-def write_reports(df: DataFrame, path: str, keys: list[str], order: list[str], fmt: str = "parquet",
-                  scope: DataFrame | None = None) -> None:
-    """Write the rows of ``df`` by ``keys``, replacing stored rows of the same keys.
-
-    ``scope`` lists the keys that the run covers.  A stored report among them
-    that is empty now is replaced by one row holding nothing but its keys;
-    ``read_reports`` leaves such rows out.
-    """
-    if scope is not None:
-        df = _with_emptied(df, path, keys, fmt, scope)
-    (df.repartitionByRange(*keys, *order)
-     .sortWithinPartitions(*keys, *order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).format(fmt).save(path))
-
-
-def _with_emptied(df: DataFrame, path: str, keys: list[str], fmt: str, scope: DataFrame) -> DataFrame:
-    """``df`` and a row for each stored key in scope that it has no rows for."""
-    work_dir(df.sparkSession)
-    try:
-        stored = df.sparkSession.read.format(fmt).load(path)
-    except AnalysisException as error:
-        # Nothing stored yet, or only empty reports.
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return df
-    rows = df.checkpoint()
-    typed = [F.col(k).cast(df.schema[k].dataType).alias(k) for k in keys]
-    emptied = stored.select(*typed).distinct().join(scope, keys, "left_semi").join(rows, keys, "left_anti")
-    # Computed before the write, which replaces what it reads.
-    return rows.unionByName(emptied.checkpoint(), allowMissingColumns=True)
-
-
-def read_reports(spark: SparkSession, path: str, order: list[str], fmt: str = "parquet") -> DataFrame:
-    """The rows written by ``write_reports`` with the same ``order``."""
-    return spark.read.format(fmt).load(path).where(F.col(order[-1]).isNotNull())
-
 
 def decimal_comma(c: str) -> F.Column:
     """A double as text with a decimal comma."""

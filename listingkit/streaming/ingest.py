@@ -116,8 +116,23 @@ def raw_ads_from_records(spark: SparkSession, out: str) -> DataFrame:
 def capture_contacts(spark: SparkSession, source: str, log_table: str, checkpoint: str,
                      max_files: int | None = None, single_file: bool = False) -> StreamingQuery:
     """Stream captured ad pages into the contact log: one row per page with
-    the page's capture time as the log time."""
-    pages = file_stream(spark, source, PAGE_CAPTURES, max_files, single_file)
-    rows = E.contact_records(pages).withColumnRenamed("captured_at", "logged_at")
-    return (rows.writeStream.format("parquet").option("path", log_table)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    the page's capture time as the log time, in a folder per batch."""
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(E.contact_records(batch).withColumnRenamed("captured_at", "logged_at"), log_table, batch_id)
+
+    return (file_stream(spark, source, PAGE_CAPTURES, max_files, single_file).writeStream
+            .foreachBatch(log).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+CAPTURED = "page_id long, link string, phone string, status string, logged_at timestamp_ntz, batch_id long"
+
+
+def captured_contacts(spark: SparkSession, log_table: str) -> DataFrame:
+    """The rows logged so far, with their ``batch_id``."""
+    try:
+        return spark.read.schema(CAPTURED).parquet(log_table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], CAPTURED)

@@ -11,7 +11,7 @@ from listingkit.plans import catalog
 from tests.conftest import data_dir
 
 STATEFUL = {"listing_stream_ingest", "incremental_page_ingest", "incremental_contact_capture",
-            "listing_history_append", "details_csv_export", "contact_refresh"}
+            "listing_history_append", "details_csv_export", "contact_refresh", "scheduled_report_run"}
 EXTRACTION = {"local_page_cutoff", "page_totals_extract", "mark_count_extract", "category_link_extract",
               "description_extract", "sale_attribute_unpack", "ad_spec_columns", "card_promotions",
               "contact_extract", "goods_extract", "ad_link_extract", "snapshot_completeness",

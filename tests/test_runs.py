@@ -1,5 +1,8 @@
-"""Scheduled runs write ordered outputs per job and date, and reruns
-replace them without adding rows."""
+"""Scheduled runs take up what is new, publish their results at once, and
+leave everything else as it was.
+
+Ads, pages and phone numbers are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -7,64 +10,167 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from listingkit.operators import contacts as C
+from listingkit.operators import link_filter
+from listingkit.plans import history_jobs as HJ
 from listingkit.plans import listing_jobs as LJ
 from listingkit.plans import page_jobs as PJ
 from listingkit.plans import params as P
-from listingkit.plans.runs import run_contact_report, run_daily
+from listingkit.plans import runs
+from listingkit.sources.editions import Editions
 from listingkit.sources.tables import SCHEMAS, table_path
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
+DAY = dt.datetime(2026, 3, 1)
+CONTACT = ('<html><body><div class="OfferPhone__showPhoneText">x</div>'
+           '<div class="SellerPopup__phoneNumber">{}</div></body></html>').format
+
 
 def bag(df, columns):
     return Counter(rows_of_spark(df.select(*columns))[1])
 
 
-def test_daily_run_writes_every_report_and_reruns_cleanly(spark, scratch_dir):
-    base = data_dir("sf0.01")
-    out = os.path.join(scratch_dir, "out")
-    paths = run_daily(spark, base, out)
-    first = {k: spark.read.parquet(p).count() for k, p in paths.items()}
-    run_daily(spark, base, out)
-    again = {k: spark.read.parquet(p).count() for k, p in paths.items()}
-    assert first == again
-    report = LJ.competitor_report(spark, base)
-    written = spark.read.parquet(paths["comparison"])
-    assert bag(written, report.columns) == bag(report, report.columns)
-    ranges = LJ.price_range_report(spark, base)
-    assert bag(spark.read.parquet(paths["ranges"]), ranges.columns) == bag(ranges, ranges.columns)
-    goods = PJ.goods_price_report(spark, base)
-    assert bag(spark.read.parquet(paths["goods"]), goods.columns) == bag(goods, goods.columns)
-    totals = PJ.market_size_report(spark, base)
-    assert bag(spark.read.parquet(paths["totals"]), totals.columns) == bag(totals, totals.columns)
-    assert first["rejects"] > 0 and first["pending"] > 0 and first["mark_counts"] > 0
-    job_dirs = [d for d in os.listdir(paths["comparison"]) if d.startswith("job_id=")]
-    assert len(job_dirs) > 1
-
-
-def test_captured_phones_reach_the_contact_report(spark, scratch_dir):
-    # Ads, pages and phone numbers are made up for the test.
-    day = dt.datetime(2026, 3, 1)
-    link = "https://auto.example/cars/new/sale/{}/".format
-    html = ('<html><body><div class="OfferPhone__showPhoneText">x</div>'
-            '<div class="SellerPopup__phoneNumber">+7 000 000-00-01</div></body></html>')
-    rows = {
-        "search_snapshots": [{"snapshot_id": "s", "site": "авто.ру", "region": P.SCAN_REGION, "mark": P.SCAN_MARK, "search_url": "u", "captured_at": day}],
-        "listing_ads": [{"snapshot_id": "s", "seq": i, "mark_model": f"{P.SCAN_MARK} X", "dealer": "d", "link": link(i), "ingested_at": day} for i in range(4)],
-        "page_captures": [{"page_id": 1, "site": "авто.ру", "url": link(0), "captured_at": day, "html": html}],
-        "contact_log": [{"link": link(i), "phone": "old", "log_seq": 7, "logged_at": day} for i in (0, 1)],
-    }
-    for name, made in rows.items():
+def link(i):
+    return f"https://auto.example/cars/new/sale/{i}/"
+
+
+def ad(snapshot, i, stored, **more):
+    return {"snapshot_id": snapshot, "seq": i, "mark_model": f"{P.SCAN_MARK} X", "dealer": "d", "link": link(i), "ingested_at": stored, **more}
+
+
+def add(spark, base, **tables):
+    """Append rows to input tables; columns left out are NULL."""
+    for name, made in tables.items():
         full = [tuple(r.get(c) for c in SCHEMAS[name].names) for r in made]
-        spark.createDataFrame(full, SCHEMAS[name]).coalesce(1).write.parquet(table_path(scratch_dir, name))
-    lookup = os.path.join(scratch_dir, "phones.csv")
+        spark.createDataFrame(full, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(table_path(base, name))
+
+
+@pytest.fixture()
+def base(spark, scratch_dir):
+    search = {"site": "авто.ру", "region": P.SCAN_REGION, "mark": P.SCAN_MARK, "search_url": "u"}
+    job = {**search, "active": "да", "client": "Client", "client_dealer": "d"}
+    add(spark, scratch_dir,
+        search_snapshots=[{**search, "snapshot_id": s, "captured_at": DAY + dt.timedelta(days=i)} for i, s in enumerate("abc")],
+        listing_ads=[ad("a", i, DAY) for i in range(3)] + [ad("b", 3, DAY, error="timeout")],
+        page_captures=[{"page_id": 1, "site": "авто.ру", "url": link(0), "captured_at": DAY, "html": CONTACT("+7 000 000-00-01")}],
+        contact_log=[{"link": link(i), "phone": "old", "log_seq": 7 + i, "logged_at": DAY} for i in (0, 1)],
+        report_jobs=[{**job, "job_id": 1, "mode": "schedule", "emails": "x@mail.example"}, {**job, "job_id": 2, "mode": "on_request", "emails": "x@mail.example"}],
+        count_jobs=[], detail_tasks=[], goods_jobs=[{"job_id": 1, "name": "oil", "url": "https://board.example/zapchasti_i_aksessuary"}])
+    return scratch_dir
+
+
+def test_daily_run_writes_what_the_jobs_return(spark, scratch_dir):
+    sample, out = data_dir("sf0.01"), os.path.join(scratch_dir, "out")
+    run = runs.run_daily(spark, sample, out)
+    scheduled = run.read("report_files").select("job_id").distinct()
+    for name, job in {"comparisons": LJ.competitor_report, "price_ranges": LJ.price_range_report}.items():
+        expected = job(spark, sample).join(scheduled, "job_id", "left_semi")
+        assert bag(run.read(name).join(scheduled, "job_id", "left_semi"), expected.columns) == bag(expected, expected.columns)
+    for name, job in {"history": LJ.listing_clean, "goods_price_lists": PJ.goods_price_report, "market_totals": PJ.market_size_report,
+                      "market_mark_counts": PJ.market_mark_counts}.items():
+        expected = job(spark, sample)
+        assert bag(run.read(name), expected.columns) == bag(expected, expected.columns) != Counter()
+    assert {"Марка, модель", "Разница цены со скидками", "row_no"} <= set(run.read("comparison_files").columns)
+    details = [f for _, _, files in os.walk(run.path("ad_details")) for f in files if f.endswith(".csv")]
+    assert details
+    pending = HJ.pending_contact_links(spark, sample)
+    again = runs.run_daily(spark, sample, out)
+    assert again.written("history").count() == 0
+    assert bag(again.read("report_files"), ["job_id", "run_date", "comparison_rows"]) == bag(run.read("report_files"), ["job_id", "run_date", "comparison_rows"])
+    assert again.read("pending_contacts").count() <= pending.count()
+
+
+def test_later_runs_handle_only_what_is_new(spark, base):
+    out = os.path.join(base, "out")
+    lookup = os.path.join(base, "phones.csv")
     with open(lookup, "w", encoding="cp1251") as f:
         f.write(f"link,phone\n{link(1)},older\n{link(2)},автомобиль продан\n")
-    for _ in range(2):
-        paths = run_contact_report(spark, scratch_dir, os.path.join(scratch_dir, "out"), dt.date(2026, 3, 2), lookup)
-        report = {r.seq: (r.phone, r.status) for r in spark.read.parquet(paths["report"]).collect()}
-        assert report == {0: ("+7 000 000-00-01", "ok"), 1: ("old", "ok"), 2: (None, "sold"), 3: (None, None)}
-        assert [r.link for r in spark.read.parquet(paths["pending"]).collect()] == [link(3)]
-        log = spark.read.parquet(paths["contact_log"]).orderBy("log_seq").collect()
-        assert [r.phone for r in log][:2] == ["older", "автомобиль продан"] and log[-1].phone == "+7 000 000-00-01" and len(log) == 5
-    assert os.path.basename(paths["report"]) == f"{P.SCAN_MARK} телефоны объявлений 02.03.2026"
+    first = runs.run_daily(spark, base, out, lookup)
+    phones = lambda run: {r.seq: (r.phone, r.status) for r in run.read("contact_report").collect()}
+    assert phones(first) == {0: ("+7 000 000-00-01", "ok"), 1: ("old", "ok"), 2: (None, "sold")}
+    assert first.read("pending_contacts").count() == 0
+    assert first.read("contact_report").first().file == f"{P.SCAN_MARK} телефоны объявлений 02.03.2026"
+    assert spark.conf.get("spark.sql.legacy.javaCharsets", "false") == "false"
+
+    later = DAY + dt.timedelta(days=3)
+    add(spark, base, listing_ads=[ad("c", i, later) for i in (5, 6)], contact_log=[{"link": link(1), "phone": "new", "log_seq": 20, "logged_at": later}],
+        page_captures=[{"page_id": 2, "site": "авто.ру", "url": link(5), "captured_at": later, "html": CONTACT("+7 000 000-00-05")}])
+    second = runs.run_daily(spark, base, out)
+    captured = spark.read.parquet(os.path.join(out, "contact_capture", "log"))
+    assert sorted((r.batch_id, r.page_id) for r in captured.collect()) == [(0, 1), (1, 2)]
+    assert {r.snapshot_id for r in second.written("history").collect()} == {"c"}
+    assert second.written("contacts").count() == 2
+    assert phones(second) == {**phones(first), 1: ("new", "ok"), 5: ("+7 000 000-00-05", "ok"), 6: (None, None)}
+    assert [r.link for r in second.read("pending_contacts").collect()] == [link(6)]
+    assert {(r.run_date.day, r.job_id, r.listing_rows, r.ready) for r in second.read("report_files").collect()} == {(1, 1, 3, True), (3, 1, 2, True)}
+
+    asked = runs.run_on_request(spark, base, out, (dt.date(2026, 3, 3),))
+    assert {(r.run_date.day, r.job_id) for r in asked.read("report_files").collect()} == {(1, 1), (3, 1), (3, 2)}
+
+
+def test_contacts_of_many_runs_are_merged(spark, base, monkeypatch):
+    monkeypatch.setattr(runs, "CONTACT_RUNS", 2)
+    for i in range(4):
+        run = Editions(spark, os.path.join(base, "out"))
+        runs.store_listings(run, t := runs.Tables(spark, base))
+        runs.write_contacts(run, t, P.RUN_DATE)
+        run.publish()
+        held = run.read("contacts")
+        assert held.select("run").distinct().count() <= 2
+        assert {(r.link, r.phone) for r in C.last_entries(held.drop("run")).collect()} == {
+            (link(0), "+7 000 000-00-01"), (link(1), f"new{i - 1}" if i else "old")}
+        add(spark, base, contact_log=[{"link": link(1), "phone": f"new{i}", "log_seq": 20 + i, "logged_at": DAY}])
+
+
+def test_a_run_that_stops_halfway_changes_nothing(spark, base, monkeypatch):
+    out = os.path.join(base, "out")
+    before = runs.run_daily(spark, base, out)
+    held = {name: bag(before.read(name), before.read(name).columns) for name in ("history", "comparisons", "report_files")}
+    add(spark, base, listing_ads=[ad("a", i, DAY + dt.timedelta(days=3)) for i in range(10, 14)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(runs, "write_contacts", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            runs.run_daily(spark, base, out)
+    reader = Editions(spark, out)
+    assert {name: bag(reader.read(name), reader.read(name).columns) for name in held} == held
+    runs.run_daily(spark, base, out)
+    assert reader.read("history").count() == 7
+
+
+def test_parts_that_became_empty_are_empty(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z")], "job_id long, v string")
+    read = lambda: sorted((str(r.job_id), r.v) for r in Editions(spark, scratch_dir).read("t").collect())
+    for kept, covers, expected in [("true", None, [("1", "x"), ("2", "y"), ("None", "z")]), ("false", rows.where("job_id = 1"), [("2", "y"), ("None", "z")]),
+                                   ("job_id = 1", None, [("1", "x")]), ("false", None, [])]:
+        edition = Editions(spark, scratch_dir)
+        edition.write("t", rows.where(kept), ["job_id"], ["v"], covers)
+        edition.publish()
+        assert read() == expected
+    assert Editions(spark, scratch_dir).read("other") is None
+
+
+def test_selections_scan_only_their_dates(spark, base):
+    run = Editions(spark, os.path.join(base, "out"))
+    runs.store_listings(run, runs.Tables(spark, base))
+    run.publish()
+    chosen = C.selected_ads(run.read("history"), DAY.date(), DAY.date(), P.SCAN_REGION, P.SCAN_MARK)
+    assert chosen.count() == 3
+    assert "capture_date" in chosen._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_link_filters_never_miss_a_known_link(spark):
+    links = spark.range(30000).select(F.concat(F.lit("https://auto.example/"), F.col("id")).alias("link"))
+    known = links.where("link < 'https://auto.example/2'")
+    halves = [known.where(F.crc32("link") % 2 == half) for half in (0, 1)]
+    found = link_filter.merged(*[link_filter.link_filter(half) for half in halves])
+    marked = link_filter.may_be_known(links, found)
+    assert known.join(marked.where("not may_be_known"), "link").count() == 0
+    assert marked.where("may_be_known").count() < known.count() * 1.05
+    assert found.count() <= link_filter.BITMAPS

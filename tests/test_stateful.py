@@ -91,31 +91,6 @@ def test_history_merges_late_rows_and_reruns_replace(spark, scratch_dir):
     assert dates == {("a", dt.date(2026, 3, 2)), ("b", dt.date(2026, 3, 3))}
 
 
-def test_report_rerun_replaces_its_partition(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "reports")
-    rows = [(1, dt.date(2026, 3, 2), 1, "x"), (1, dt.date(2026, 3, 2), 2, "y"), (2, dt.date(2026, 3, 2), 1, "z")]
-    df = spark.createDataFrame(rows, "job_id long, capture_date date, row_no long, v string")
-    sinks.write_reports(df, path, ["job_id", "capture_date"], ["row_no"])
-    rerun = spark.createDataFrame([(1, dt.date(2026, 3, 2), 1, "x2")], df.schema)
-    sinks.write_reports(rerun, path, ["job_id", "capture_date"], ["row_no"])
-    got = sorted((r.job_id, r.row_no, r.v) for r in spark.read.parquet(path).collect())
-    assert got == [(1, 1, "x2"), (2, 1, "z")]
-
-
-def test_report_that_became_empty_loses_its_old_rows(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "reports")
-    rows = [(1, dt.date(2026, 3, 2), 1, "x"), (2, dt.date(2026, 3, 2), 1, "y"), (3, dt.date(2026, 3, 2), 1, "z")]
-    df = spark.createDataFrame(rows, "job_id long, capture_date date, row_no long, v string")
-    scope = df.where("job_id < 3").select("job_id", "capture_date")
-    keys = ["job_id", "capture_date"]
-    sinks.write_reports(df, path, keys, ["row_no"], scope=scope)
-    assert spark.read.parquet(path).count() == 3
-    for _ in range(2):
-        sinks.write_reports(df.where("job_id = 1"), path, keys, ["row_no"], scope=scope)
-        got = sorted((r.job_id, r.v) for r in sinks.read_reports(spark, path, ["row_no"]).collect())
-        assert got == [(1, "x"), (3, "z")]
-
-
 def test_details_csv_round_trip(spark, scratch_dir):
     path = os.path.join(scratch_dir, "csv")
     df = spark.createDataFrame([(1, dt.date(2026, 3, 2), 1, 1.5, "первая\nвторая", ["a", "b"])],
