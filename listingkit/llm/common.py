@@ -42,3 +42,19 @@ def words(text: Column) -> Column:
 def spaced_terms(text: Column) -> Column:
     """The terms of a text with A-Z lower-cased.  The first or last one is empty if a gap stands there."""
     return F.split(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), TERM_GAPS)
+
+
+#: A group with more than this share of all rows is joined apart.
+LARGE_SHARE = 1 / 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the groups (with ``n``, their number of rows) to their rows.
+
+    There are fewer than 1/``LARGE_SHARE`` large groups, so every task gets
+    them, and their rows stay where they are.
+    """
+    large = F.col("n") > rows.count() * LARGE_SHARE
+    common = F.broadcast(groups.where(large))
+    rest = rows.join(common.select(*keys), keys, "left_anti")
+    return rows.join(common, keys).unionByName(rest.join(groups.where(~large), keys))

@@ -1,8 +1,8 @@
 """Removal of lines and passages that occur in more than one place of the corpus.
 
 Each line is normalised and hashed, equal digests are grouped over the whole
-corpus, and all but the earliest occurrence are removed.  Then longer passages
-are removed likewise, wherever in a line they start and end.
+corpus, and all but the earliest occurrence are removed, unless a line is short
+and stands alone.  Then longer passages are removed likewise, wherever in a line they start and end.
 """
 
 from __future__ import annotations
@@ -11,20 +11,21 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingkit.llm.common import stored
+from listingkit.llm.common import join_groups, stored
 from listingkit.llm.passages import repeated_passages
 from listingkit.session import ship_package
 
-#: Shorter lines repeat by chance in texts that share nothing else.
-LEAST_WORDS = 5
+#: Repeated lines in a row go if they have so many characters together.  A
+#: shorter one is a common phrase or a heading, found in texts that share nothing else.
+LEAST_CHARACTERS = 120
 BLANKS = frozenset(" \t\n\v\f\r")
 
 
-def line_units(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of each line with enough words.
+def line_units(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and digest of each line with a word.
 
     Offsets count code points and leave out the line feed.  Digests ignore
     letter case and the amount of white space.
@@ -32,47 +33,52 @@ def line_units(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
     start = 0
     for line in text.split("\n"):
         words = line.casefold().split()
-        if len(words) >= least_words:
+        if words:
             yield start, start + len(line), blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
         start += len(line) + 1
 
 
-def lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id, start, end, digest`` of every line that takes part."""
+def lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line, start, end, digest`` of every line with a word, ``line`` being its number."""
     ship_package(docs.sparkSession)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, starts, ends, digests = [], [], [], []
+            doc_ids, numbers, starts, ends, digests = [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                for start, end, digest in line_units(text.as_py(), least_words):
+                for number, (start, end, digest) in enumerate(line_units(text.as_py())):
                     doc_ids.append(doc_id)
+                    numbers.append(number)
                     starts.append(start)
                     ends.append(end)
                     digests.append(digest)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())],
-                ["doc_id", "start", "end", "digest"])
+                [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())],
+                ["doc_id", "line", "start", "end", "digest"])
 
     held = docs.where("doc_id is not null and text is not null")
-    return held.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, "doc_id long, start int, end int, digest binary")
+    return held.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, "doc_id long, line int, start int, end int, digest binary")
 
 
-def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
     """``doc_id, start, end, kept_doc_id, kept_start`` of each line to remove.
 
-    The earliest occurrence, by doc_id and then by offset, stays.  Counting
-    combines before the shuffle, and only digests found twice are joined back
-    to their occurrences, so a line of any frequency can be spread over tasks.
+    The earliest occurrence, by doc_id and then by offset, stays.  Of the
+    others those go that make up ``least_characters`` with the repeated lines
+    next to them.  Counting combines before the shuffle, and only digests
+    found twice are joined back to their occurrences.
     """
-    units = stored(lines(docs, least_words), "lines")
+    units = stored(lines(docs), "lines")
     first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    found = units.join(first.select("digest", "kept"), "digest")
-    return found.where(F.struct("doc_id", "start") != F.col("kept")).select(
+    found = join_groups(units, stored(first, "repeated-digests"), ["digest"])
+    repeats = found.where(F.struct("doc_id", "start") != F.col("kept"))
+    in_a_row = F.col("line") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("line"))
+    together = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("doc_id", "row"))
+    return repeats.withColumn("row", in_a_row).withColumn("together", together).where(F.col("together") >= least_characters).select(
         "doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
 
 
-def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def without_repeats(docs: DataFrame, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
     """Add ``clean_text`` and ``removed`` to ``doc_id, text``, row by row.
 
     ``removed`` lists the spans taken out of the original text (``start, end,
@@ -83,7 +89,7 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     treated as one document.
     """
     span = F.array_sort(F.collect_set(F.struct("start", "end", "kept_doc_id", "kept_start"))).alias("removed")
-    lines_out = stored(repeated_lines(docs, least_words).groupBy("doc_id").agg(span), "removed-lines")
+    lines_out = stored(repeated_lines(docs, least_characters).groupBy("doc_id").agg(span), "removed-lines")
     passages_out = repeated_passages(docs, lines_out).groupBy("doc_id").agg(span.alias("passages"))
     spans = stored(lines_out.join(passages_out, "doc_id", "full").select("doc_id", F.array_sort(F.concat(
         *[F.coalesce(c, F.array().cast(lines_out.schema["removed"].dataType)) for c in ("removed", "passages")])).alias("removed")), "removed-spans")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingkit.llm.common import stored
+from listingkit.llm.common import join_groups, stored
 from listingkit.llm.simhash import whole_groups
 from listingkit.session import ship_package
 
@@ -148,6 +148,6 @@ def repeated_passages(docs: DataFrame, removed: DataFrame) -> DataFrame:
     known = stored(places.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "repeated-anchors")
     units = stored(windows(held.join(known.join(removed, "doc_id", "left"), "doc_id")), "windows")
     first = units.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place", "start")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    found = units.join(first.drop("n"), ["high", "low"]).select(
+    found = join_groups(units, stored(first, "repeated-windows"), ["high", "low"]).select(
         *units.columns, F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.place").alias("kept_place"), F.col("kept.start").alias("kept_start"))
     return joined_windows(found.where((F.col("doc_id") != F.col("kept_doc_id")) | (F.col("place") >= F.col("kept_place") + WINDOW)))
