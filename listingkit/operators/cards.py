@@ -225,8 +225,12 @@ PASS_SCHEMA = E.schema_of(
 
 
 def _page_pass(rec: dict) -> Iterable[dict]:
-    root = parse(rec["html"])
     meta = {k: rec[k] for k in ("page_id", "snapshot_id", "source_no", "page_no", "captured_at")}
+    if rec["status"] != "ok" and not any(marker in rec["html"] for marker in (*X.END_MARKERS, *X.NEXT_BUTTONS)):
+        # Nothing on the page can end the results, so it need not be parsed.
+        yield {"kind": "page", **meta, "is_end": False}
+        return
+    root = parse(rec["html"])
     yield {"kind": "page", **meta, "is_end": X.is_end_page(root)}
     if rec["status"] != "ok":
         return

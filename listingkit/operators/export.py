@@ -96,9 +96,8 @@ def column_widths(report: DataFrame, by: list[str]) -> DataFrame:
     value plus two, or the fixed width of link, price, stock and position
     columns."""
     cols = [f for f in report.schema.fields if f.name not in by]
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column"), F.length(_as_text(f)).alias("len")) for f in cols])
-    longest = (report.select(*by, F.explode(pairs).alias("p"))
-               .groupBy(*by, F.col("p.column").alias("column")).agg(F.max("p.len").alias("longest")))
+    longest = report.groupBy(*by).agg(*[F.max(F.length(_as_text(f))).alias(f.name) for f in cols]).unpivot(
+        by, [f.name for f in cols], "column", "longest")
     fixed = F.lit(None).cast("int")
     for f in cols:
         w = fixed_width(f.name)

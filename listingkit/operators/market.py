@@ -138,7 +138,8 @@ def oversized_search_split(roots: DataFrame, captures: DataFrame, links: DataFra
         status = (F.when(F.col("page_id").isNull(), F.lit("missing"))
                   .when(F.col("total_count").isNull(), F.lit("unknown"))
                   .when(~oversized, F.lit("leaf")))
-        looked = looked.withColumn("status", status).cache()
+        # Stored in the shared checkpoint folder, since both the leaves and the next level come from it.
+        looked = looked.withColumn("status", status).checkpoint()
         leaves.append(looked.where(F.col("status").isNotNull())
                       .select("job_id", "url", "depth", "total_count", "status"))
         big = looked.where(F.col("status").isNull())
