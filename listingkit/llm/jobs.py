@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from listingkit.llm import (embedding_dedup, line_dedup, mixing, phrase_index, pieces, quality, reverse_search, secret_scan,
                             simhash, token_counts, toxicity, warc)
-from listingkit.llm.common import read
+from listingkit.llm.common import read, stored
 from listingkit.session import run_folder
 
 TOKEN_LIMIT = 512
 SHINGLE_WORDS = 4
 FINGERPRINT_BITS = 4
 LEAST_COSINE = 0.98
+#: The policy that decides what stays in the corpus.
+QUALITY_POLICY = "v2"
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,6 +65,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"), F.col("ledger.failed").alias("failed_rules"))
 
 
+def quality_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule of the pipeline's quality policy: documents it fails, fails alone, and that would stay without it."""
+    ledgers = stored(quality.rule_ledger(read(spark, folder, "documents")).select("doc_id", "ledger"), "quality-ledger")
+    return quality.ablation(ledgers, QUALITY_POLICY)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts per kind, and where they are."""
     found = secret_scan.find_secrets(read(spark, folder, "documents"))

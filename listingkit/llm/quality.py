@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from listingkit.llm.common import WORD_CHARACTER, words
 
 SYMBOLS = r"[#*$%&|<>]"
+#: Characters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,16 @@ RULES = (
     Rule("symbols", lambda m: 100 * m("n_symbols") > 5 * m("word_chars")),
     Rule("repeated_lines", lambda m: 100 * m("n_dup_lines") > 50 * m("n_lines")),
     Rule("word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 25 * m("n_words"))),
+    # The next two also judge scripts without blanks between words: two of their characters count as a word.
+    Rule("little_text", lambda m: 2 * m("n_words") + m("n_unspaced") < 100),
+    Rule("spaced_word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") - m("n_unspaced") > 25 * m("n_words"))),
 )
 
 #: Versioned policies: the rules that reject a document.
 POLICIES = {
     "base": ("few_words", "repeated_phrases"),
     "v1": ("few_words", "repeated_phrases", "symbols", "repeated_lines", "word_length"),
+    "v2": ("little_text", "repeated_phrases", "symbols", "repeated_lines", "spaced_word_length"),
 }
 
 
@@ -53,7 +59,8 @@ def rule_ledger(docs: DataFrame, text: str = "text", ledger: str = "ledger") ->
     """Add the struct column ``ledger``: ``failed`` (bitmask) and measurements.
 
     ``n_words`` and ``word_chars`` count words and the characters in them,
-    ``n_symbols`` markup-like characters, ``n_lines`` lines with a word,
+    ``n_symbols`` markup-like characters, ``n_unspaced`` those of scripts
+    without blanks between words, ``n_lines`` lines with a word,
     ``n_dup_lines`` those equal to an earlier one, and ``n_repeat_words`` the
     words inside three-word windows that occur more than once in the text.
 
@@ -70,6 +77,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", ledger: str = "ledger") ->
         words(F.col("body")).alias("words"),
         F.filter(F.split("body", "\n"), lambda line: line.rlike(WORD_CHARACTER)).alias("lines"),
         F.regexp_count("body", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.regexp_count("body", F.lit(UNSPACED)).cast("long").alias("n_unspaced"),
     ).select("*", F.length(F.bin(F.size("words"))).alias("bits"))
 
     # A window is one long: the upper bits of its hash, then its position in
@@ -90,7 +98,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", ledger: str = "ledger") ->
     covered = F.transform("starts", lambda at, i: F.least(
         F.lit(3).cast("long"), F.coalesce(F.get("starts", i + 1) - at, F.lit(3).cast("long"))))
     measured = starts.select(
-        "row", "n_symbols",
+        "row", "n_symbols", "n_unspaced",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
@@ -101,7 +109,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", ledger: str = "ledger") ->
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    entry = F.struct(failed.cast("long").alias("failed"), "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+    entry = F.struct(failed.cast("long").alias("failed"), "n_words", "word_chars", "n_symbols", "n_unspaced", "n_lines", "n_dup_lines", "n_repeat_words")
     # As the output of a generator, the ledger is computed once: a filter on it
     # would otherwise be pushed down together with copies of its expressions.
     return measured.select("row", F.explode_outer(F.array(entry)).alias("entry")).select(*kept, F.col("entry").alias(ledger))
