@@ -17,7 +17,7 @@ from listingkit.llm.common import read, stored
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects."""
     judged = quality.rule_ledger(docs, ledger="quality_ledger")
-    return judged.where(quality.passes("v1", "quality_ledger")).select(*docs.columns)
+    return judged.where(quality.passes(jobs.QUALITY_POLICY, "quality_ledger")).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
