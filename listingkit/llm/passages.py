@@ -144,8 +144,8 @@ def repeated_passages(docs: DataFrame, removed: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     held = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     places = stored(anchors(held), "anchors")
-    repeated = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    known = stored(places.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "repeated-anchors")
+    repeated = stored(places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "common-anchors")
+    known = stored(join_groups(places, repeated, ["anchor"]).groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "repeated-anchors")
     units = stored(windows(held.join(known.join(removed, "doc_id", "left"), "doc_id")), "windows")
     first = units.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place", "start")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     found = join_groups(units, stored(first, "repeated-windows"), ["high", "low"]).select(
