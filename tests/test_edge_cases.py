@@ -13,7 +13,8 @@ from listingkit.functions.html import parse
 from listingkit.operators import market
 from listingkit.operators.extract import spec_column_map, valid_json
 from listingkit.operators.trends import client_gap_history
-from listingkit.plans.runs import run_competitor_reports
+from listingkit.plans.runs import store_listings
+from listingkit.sources.editions import Editions
 from listingkit.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -58,8 +59,10 @@ def test_a_day_counts_by_its_latest_snapshot_with_rows(spark):
 
 def test_history_keeps_the_ads_of_inactive_jobs(spark, scratch_dir):
     base = data_dir("sf0.001")
-    paths = run_competitor_reports(spark, base, os.path.join(scratch_dir, "out"))
-    tables, stored = Tables(spark, base), spark.read.parquet(paths["history"])
+    run, tables = Editions(spark, os.path.join(scratch_dir, "out")), Tables(spark, base)
+    store_listings(run, tables)
+    run.publish()
+    stored = run.read("history")
     dates = [r[0] for r in stored.select("capture_date").distinct().collect()]
     good = tables.listing_ads.where("error is null").select("snapshot_id").distinct()
     of_dates = tables.search_snapshots.where(F.to_date("captured_at").isin(dates)).join(good, "snapshot_id")
