@@ -147,10 +147,6 @@ def sale_attributes(root: Node) -> str | None:
     return node.get("data-bem") if node is not None else None
 
 
-def has_sale_attributes(root: Node) -> bool:
-    return root.find(lambda n: n.get("id") == "sale-data-attributes" and "data-bem" in n.attrs) is not None
-
-
 def spec_cells(root: Node) -> dict:
     """Raw texts of the ad page's labelled rows and discount list."""
     out: dict = {}
@@ -194,12 +190,6 @@ def contact(root: Node) -> dict:
     return {"has_button": button is not None, "phone_text": text_of(number)}
 
 
-def _cell_texts(column: Node | None) -> list[str]:
-    if column is None:
-        return []
-    return [c.text() for c in column.find_all(by_class(SPEC_CELL))]
-
-
 def autoru_cards(root: Node, commercial: bool) -> list[dict]:
     """Raw fields of each result card of an auto-site listing page."""
     box = root.find(by_class(CARD_LIST))
