@@ -91,3 +91,18 @@ def test_numbers_too_large_are_null(spark):
     assert {r.photos for r in E.card_promotions(pages(spark, AUTO, CARD)).collect()} == {None}
     assert {r.photos for r in CD.autoru_cards(pages(spark, AUTO, CARD)).collect()} == {None}
     assert {r.photos for r in CD.avito_cards(pages(spark, *CASES["board_cards"][1:])).collect()} == {None}
+
+
+def test_extractions_share_one_reading_of_a_page(spark):
+    seen = spark.sparkContext.accumulator(0)
+    whole = E.tree
+
+    def counted(page):
+        seen.add("tree" not in page)
+        return whole(page)
+
+    readers = {n: (lambda page: [page["page_id"] for _ in [counted(page)]]) for n in ("a", "b", "c")}
+    found = E.page_failures(pages(spark, AUTO, CARD), {
+        n: lambda captured, read, reader=reader: read(captured, reader, E.schema_of(("page_id", E.L))) for n, reader in readers.items()})
+    assert found.collect() == []
+    assert seen.value == 3
