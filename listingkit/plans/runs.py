@@ -73,21 +73,24 @@ def write_comparisons(run: Editions, t: Tables, listing: DataFrame, dates: DataF
     covered = dated.select("run_date", "job_id").distinct()
     keys = ["run_date", "job_id"]
 
-    report = R.competitor_report(O.dealer_offers(listing), fan_out).join(dated, ["job_id", "snapshot_id"])
+    # Ads of searches that no job follows are left out before anything is moved.
+    # Jobs times dates are few next to ads, so these lists go to the ads.
+    followed = listing.join(F.broadcast(fan_out.select("snapshot_id").distinct()), "snapshot_id", "left_semi")
+    report = R.competitor_report(O.dealer_offers(followed), fan_out).join(dated, ["job_id", "snapshot_id"])
     compared = run.write("comparisons", report, keys, ["snapshot_id", "row_no"], covered)
-    ranges = R.price_range_report(O.dealer_price_ranges(listing), fan_out).join(dated, ["job_id", "snapshot_id"])
+    ranges = R.price_range_report(O.dealer_price_ranges(followed), fan_out).join(dated, ["job_id", "snapshot_id"])
     run.write("price_ranges", ranges, keys, ["snapshot_id", "row_no"], covered)
 
-    with_ads = fan_out.join(listing.select("snapshot_id").distinct(), "snapshot_id", "left_semi").withColumn("run_date", F.to_date("captured_at"))
+    with_ads = fan_out.join(followed.select("snapshot_id").distinct(), "snapshot_id", "left_semi").withColumn("run_date", F.to_date("captured_at"))
     latest = with_ads.groupBy(*keys).agg(F.max_by("snapshot_id", F.struct("captured_at", "snapshot_id")).alias("snapshot_id"))
-    chosen = latest.checkpoint()
-    order = L.listing_row_order(listing.join(chosen, "snapshot_id", "left_semi"))
-    sheets = {"listing_files": listing.drop("capture_date", "captured_at").join(order, ["snapshot_id", "seq"]).join(chosen, "snapshot_id"),
+    chosen = F.broadcast(latest.checkpoint())
+    shown = listing.join(chosen, "snapshot_id", "left_semi")
+    sheets = {"listing_files": shown.drop("capture_date", "captured_at").join(L.listing_row_order(shown), ["snapshot_id", "seq"]).join(chosen, "snapshot_id"),
               "comparison_files": compared.join(chosen, ["job_id", "snapshot_id", "run_date"])}
     counts = {}
     for name, sheet in sheets.items():
-        shown = X.localize(sheet.drop("seq", "snapshot_id"), X.REPORT_LABELS)
-        typed = shown.withColumns({c: F.col(c).cast(sheet.schema[c].dataType) for c in (*keys, "row_no")})
+        texts = X.localize(sheet.drop("seq", "snapshot_id"), X.REPORT_LABELS)
+        typed = texts.withColumns({c: F.col(c).cast(sheet.schema[c].dataType) for c in (*keys, "row_no")})
         counts[name] = run.write(name, typed, keys, ["row_no"], covered).groupBy(*keys).agg(F.count("*").alias(name))
 
     expected = jobs.groupBy("emails").agg(F.count("*").alias("expected"))

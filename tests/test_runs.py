@@ -63,6 +63,22 @@ def base(spark, scratch_dir):
     return scratch_dir
 
 
+def test_only_ads_of_followed_searches_are_compared(spark, base, scratch_dir, monkeypatch):
+    other = {"site": "авито", "region": P.SCAN_REGION, "mark": P.SCAN_MARK, "search_url": "no job", "snapshot_id": "z", "captured_at": DAY}
+    add(spark, base, search_snapshots=[other], listing_ads=[ad("z", 1, DAY)])
+    compared, whole = [], runs.O.dealer_offers
+
+    def noting(listing):
+        compared.extend(r.snapshot_id for r in listing.select("snapshot_id").distinct().collect())
+        return whole(listing)
+
+    monkeypatch.setattr(runs.O, "dealer_offers", noting)
+    run, t = Editions(spark, os.path.join(scratch_dir, "followed")), runs.Tables(spark, base)
+    dates = runs.store_listings(run, t)
+    runs.write_comparisons(run, t, run.written("history"), dates, "schedule")
+    assert compared == ["a"]
+
+
 def test_daily_run_writes_what_the_jobs_return(spark, scratch_dir):
     sample, out = data_dir("sf0.01"), os.path.join(scratch_dir, "out")
     run = runs.run_daily(spark, sample, out)
