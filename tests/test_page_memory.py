@@ -11,12 +11,15 @@ import pyarrow as pa
 import pytest
 
 from listingkit.functions.html import Node, parse
+from listingkit.operators import cards as CD
 from listingkit.operators import extract as E
 
 CARD = '<div class="ListingItem"><a class="ListingItemTitle__link" href="/a">M</a></div>'
 PAGE_COLUMNS = ("page_id", "url", "html")
+PASS_COLUMNS = (*CD.PAGE_COLUMNS, "extractor", "status")
 READERS = {
     "card_promotions": (E._promotions, E.schema_of(("page_id", E.L), ("link", E.S)), PAGE_COLUMNS, CARD),
+    "layout_break_watch": (E._ad_count, E.schema_of(("ads", E.L)), (*PAGE_COLUMNS, "extractor", "captured_at"), CARD),
 }
 
 
