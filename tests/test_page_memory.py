@@ -22,6 +22,7 @@ READERS = {
     "layout_break_watch": (E._ad_count, E.schema_of(("ads", E.L)), (*PAGE_COLUMNS, "extractor", "captured_at"), CARD),
     "incremental_page_ingest": (CD._page_pass, CD.PASS_SCHEMA, PASS_COLUMNS, CARD),
     "page_totals_extract": (E._totals, E.schema_of(("page_id", E.L), ("is_end", E.B)), PAGE_COLUMNS, CARD),
+    "ad_link_extract": (E._links, E.schema_of(("page_id", E.L), ("href", E.S)), PAGE_COLUMNS, CARD),
 }
 
 
