@@ -24,6 +24,7 @@ READERS = {
     "page_totals_extract": (E._totals, E.schema_of(("page_id", E.L), ("is_end", E.B)), PAGE_COLUMNS, CARD),
     "ad_link_extract": (E._links, E.schema_of(("page_id", E.L), ("href", E.S)), PAGE_COLUMNS, CARD),
     "competitor_report_from_pages": (lambda page: CD._page_pass({**page, "status": "ok", "extractor": "autoru_cards"}), CD.PASS_SCHEMA, PASS_COLUMNS, CARD),
+    "snapshot_completeness": (lambda page: E._totals({**page, "url": "https://board.example/"}), E.schema_of(("page_id", E.L), ("count_text", E.S)), PAGE_COLUMNS, CARD),
 }
 
 
