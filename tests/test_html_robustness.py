@@ -6,10 +6,14 @@ The fragments below are made up for the test.
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from listingkit.functions import extractors as X
+from listingkit.functions import html
 from listingkit.functions.html import parse
 
 FRAGMENTS = [
@@ -55,6 +59,16 @@ def test_readers_survive_broken_pages(parts, cut):
     X.autoru_detail(root)
 
 
+@settings(max_examples=300, deadline=None)
+@given(parts=st.lists(st.sampled_from([*FRAGMENTS, '<p title="a>b">', "<P Class='x'>", "<title>", "</title>", "</ p>"]), max_size=40), cut=st.integers(0, 2000))
+def test_plain_tags_are_read_as_the_tokenizer_reads_them(parts, cut):
+    text = "".join(parts)[:cut]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(html, "PLAIN_TAG", re.compile("(?!)"))
+        expected = parse(text).outer_html()
+    assert parse(text).outer_html() == expected
+
+
 def test_empty_and_missing_pages():
     for html in (None, "", "   ", "<", "</div></div>"):
         root = parse(html)
