@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-
+from listingkit.functions import extractors as X
+from listingkit.functions.html import parse
 from listingkit.operators import cards as CD
 from listingkit.operators import export as EX
 from listingkit.operators import extract as E
@@ -25,6 +26,12 @@ def pages(spark, *rows):
     return spark.createDataFrame(list(rows), PAGE_CAPTURES)
 
 
+def test_a_class_written_twice_gives_one_card():
+    card = '<div class="ListingItem ListingItem"><a class="ListingItemTitle__link" href="/a">Van</a></div>'
+    root = parse(doc(f'<div class="ListingCars_outputType_list">{card}</div>'))
+    assert [c["link"] for c in X.autoru_cards(root, False)] == ["/a"]
+
+
 def test_commercial_cards_join_first_column_cells(spark):
     card = ('<div class="ListingItem"><a class="Link ListingItemTitle__link" href="https://auto.example/cars/used/x/1/">Van</a>'
             '<div class="ListingItemTechSummaryDesktop__column"><div class="ListingItemTechSummaryDesktop__cell">2.2 л</div>'

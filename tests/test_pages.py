@@ -38,6 +38,13 @@ def by_id(df, key="page_id"):
     return {r[key]: r for r in df.collect()}
 
 
+def test_white_space_of_any_length_may_follow_a_complete_page(spark):
+    endings = {"</html>": True, "</HTML>\r\n": True, "</html>" + " \n" * PG.END_BYTES: True, "</html>" + "\t" * (PG.END_BYTES - 3): True,
+               "</html" + " " * PG.END_BYTES: False, "</html>" + "я" * PG.END_BYTES: False, "": False, None: None}
+    rows = spark.createDataFrame([(e,) for e in endings], "html string")
+    assert {r.html: r.complete for r in rows.select("html", PG.is_complete(rows.html).alias("complete")).collect()} == endings
+
+
 def test_page_status_rules(pages_of):
     df = pages_of(
         page(1, "https://board.example/a", "ok"),
